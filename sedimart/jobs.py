@@ -512,3 +512,53 @@ def point_in_time_fact_lookup(spark: SparkSession, d: str) -> DataFrame:
 def dimension_as_of(spark: SparkSession, d: str, instant: str = AS_OF) -> DataFrame:
     return H.dimension_as_of(replayed_dimension(spark, d), instant)
 
+
+
+# --- streaming ------------------------------------------------------------------------
+
+def _landing(spark: SparkSession, d: str, purpose: str):
+    from sedimart.streaming import jobs as SJ
+    root = new_storage_root(spark, purpose)
+    cf, of, dim = _inputs(spark, d)
+    SJ.stage_by_run(cf, f"{root}/landing/customer_feed")
+    SJ.stage_by_run(of, f"{root}/landing/order_feed")
+    return SJ, root, dim
+
+
+def streaming_order_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """Order extracts streamed into run partitions, exactly once."""
+    SJ, root, _ = _landing(spark, d, "ingest")
+    stream = SJ.read_stream(spark, f"{root}/landing/order_feed", S.ORDER_FEED, files_per_trigger=4)
+    return SJ.ingest_orders(spark, stream, f"{root}/bronze/orders", f"{root}/chk/ingest")
+
+
+def streaming_latest_orders(spark: SparkSession, d: str) -> DataFrame:
+    """Latest state of every order, upserted from the order stream."""
+    SJ, root, _ = _landing(spark, d, "latest")
+    stream = SJ.read_stream(spark, f"{root}/landing/order_feed", S.ORDER_FEED, files_per_trigger=4)
+    return SJ.latest_orders(spark, stream, root, f"{root}/chk/latest")
+
+
+def streaming_customer_scd2(spark: SparkSession, d: str) -> DataFrame:
+    """Customer extracts streamed run by run into the type-2 dimension."""
+    SJ, root, dim = _landing(spark, d, "scd2stream")
+    wh = C.Warehouse(spark, f"{root}/warehouse")
+    wh.create_tables([C.DIM_CUSTOMER])
+    wh.load_dimension(dim)
+    log = SJ.create_run_log(spark, wh)
+    stream = SJ.read_stream(spark, f"{root}/landing/customer_feed", S.CUSTOMER_FEED, files_per_trigger=1)
+    return SJ.customer_scd2(spark, stream, wh, f"{root}/chk/scd2", log)
+
+
+def streaming_sales_mart(spark: SparkSession, d: str) -> DataFrame:
+    """Gold rows per run maintained from the customer and order streams."""
+    SJ, root, dim = _landing(spark, d, "martstream")
+    orders = SJ.read_stream(spark, f"{root}/landing/order_feed", S.ORDER_FEED, files_per_trigger=4)
+    SJ.ingest_orders(spark, orders, f"{root}/bronze/orders", f"{root}/chk/ingest")
+    wh = C.Warehouse(spark, f"{root}/warehouse")
+    wh.create_tables([C.DIM_CUSTOMER, C.SALES_MART])
+    wh.load_dimension(dim)
+    log = SJ.create_run_log(spark, wh)
+    customers = SJ.read_stream(spark, f"{root}/landing/customer_feed", S.CUSTOMER_FEED,
+                               files_per_trigger=1)
+    return SJ.sales_mart_runs(spark, customers, f"{root}/bronze/orders", wh, f"{root}/chk/mart", log)

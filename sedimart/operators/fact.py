@@ -80,3 +80,39 @@ def mart_from_fact(fact: DataFrame, dim: DataFrame) -> DataFrame:
 def grouped_count(df: DataFrame, keys: list[str], name: str = "num_rows") -> DataFrame:
     """Rows per distinct key tuple, a null value forming its own group."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias(name))
+
+
+# Reference SQL (DuckDB dialect).
+
+GROUPED_COUNT_SQL = """
+SELECT run_id, item_name, CAST(count(*) AS BIGINT) AS num_rows FROM order_feed GROUP BY run_id, item_name
+"""
+
+FIRST_RUN_ORDERS_SQL = """
+SELECT order_id, customer_id, item_id, item_name, delivered_on, datetime_order_placed
+FROM order_feed WHERE run_id = '2025-01-06-02-00'
+"""
+
+
+def _with_merged(select: str) -> str:
+    from sedimart.operators.scd2 import MERGED_DIMENSION_SQL
+    return f"WITH dim AS ({MERGED_DIMENSION_SQL}), o AS ({FIRST_RUN_ORDERS_SQL}) {select}"
+
+
+FACT_KEY_LOOKUP_SQL = _with_merged("""
+SELECT o.*, c.customer_sur_id FROM o LEFT JOIN dim c ON c."current" AND o.customer_id = c.id
+""")
+
+DIMENSION_ENRICH_SQL = _with_merged("""
+, f AS (SELECT o.*, c.customer_sur_id FROM o LEFT JOIN dim c ON c."current" AND o.customer_id = c.id)
+SELECT f.order_id, f.customer_sur_id, f.delivered_on, c.state_id
+FROM f LEFT JOIN dim c ON c."current" AND f.customer_sur_id = c.customer_sur_id
+""".replace("\n, f AS", ", f AS", 1))
+
+SALES_MART_SQL = _with_merged("""
+, f AS (SELECT o.*, c.customer_sur_id FROM o LEFT JOIN dim c ON c."current" AND o.customer_id = c.id),
+e AS (SELECT f.delivered_on, c.state_id
+      FROM f LEFT JOIN dim c ON c."current" AND f.customer_sur_id = c.customer_sur_id)
+SELECT CAST(delivered_on AS DATE) AS deliver_date, state_id, CAST(count(*) AS BIGINT) AS num_orders
+FROM e GROUP BY 1, 2
+""")

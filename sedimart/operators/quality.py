@@ -138,3 +138,23 @@ def stamp_results(spark: SparkSession, results: DataFrame, run_id: str, layer: s
     return results.select(
         F.lit(run_id).alias("run_id"), F.lit(layer).alias("layer"), *RESULT_COLUMNS,
         F.current_timestamp().alias("validated_at"))
+
+
+# Reference SQL (DuckDB dialect) for the per-run rules over the extracts.
+
+EXPECT_NOT_NULL_SQL = """
+SELECT run_id, CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) FILTER (WHERE id IS NULL) AS BIGINT) AS missing_count,
+       CAST(count(*) FILTER (WHERE id IS NULL) AS BIGINT) AS unexpected_count,
+       count(*) FILTER (WHERE id IS NULL) = 0 AS success
+FROM customer_feed GROUP BY run_id
+"""
+
+EXPECT_UNIQUE_SQL = """
+WITH per AS (SELECT run_id, order_id, count(*) AS n FROM order_feed GROUP BY run_id, order_id)
+SELECT run_id, CAST(sum(n) AS BIGINT) AS element_count,
+       CAST(coalesce(sum(n) FILTER (WHERE order_id IS NULL), 0) AS BIGINT) AS missing_count,
+       CAST(coalesce(sum(n) FILTER (WHERE order_id IS NOT NULL AND n > 1), 0) AS BIGINT) AS unexpected_count,
+       coalesce(sum(n) FILTER (WHERE order_id IS NOT NULL AND n > 1), 0) = 0 AS success
+FROM per GROUP BY run_id
+"""

@@ -223,7 +223,7 @@ def dimension_changes(batch: DataFrame, dim: DataFrame, run_id: str,
 
 def apply_batch(dim: DataFrame, batch: DataFrame, run_id: str,
                 check: BatchCheck | None = None) -> DataFrame:
-    """The dimension after merging one batch (lazy; the caller materialises it).
+    """The dimension after merging one batch; the caller materialises the result.
 
     Raises :class:`BatchRejected` for a batch with a null id, a null time or
     a repeated id, before anything is computed from the dimension.
@@ -235,6 +235,80 @@ def apply_batch(dim: DataFrame, batch: DataFrame, run_id: str,
         raise BatchRejected(
             f"customer batch of run {run_id!r} rejected: {', '.join(check.reasons())}")
     small = check.rows <= BROADCAST_BATCH_ROWS
-    changes = dimension_changes(batch, dim, run_id, broadcast=small)
+    # The change rows feed both sides of the upsert; materialise them once in
+    # the shared checkpoint folder (batch-sized, and a cut in lineage).
+    changes = dimension_changes(batch, dim, run_id, broadcast=small).checkpoint(eager=True)
     return upsert_rows(dim.select(S.names(S.DIMENSION)), changes, ["customer_sur_id"],
                        broadcast_source=small)
+
+
+# Reference SQL (DuckDB dialect) for one batch, the first run's, against the
+# stored dimension. ``FIRST_RUN_BATCH`` is the batch; the merge assumes a fit
+# batch (no null id or time, no repeated id).
+
+FIRST_RUN = "2025-01-06-02-00"
+
+FIRST_RUN_BATCH_SQL = f"""
+SELECT id, first_name, last_name, state_id, datetime_created, datetime_updated
+FROM customer_feed WHERE run_id = '{FIRST_RUN}'
+"""
+
+OPEN_VERSION_SQL = f"""
+SELECT id, md5(CAST(id AS VARCHAR) || CAST(datetime_updated AS VARCHAR)) AS customer_sur_id,
+       first_name, last_name, state_id, datetime_created, datetime_updated, true AS "current",
+       datetime_updated AS valid_from, TIMESTAMP '2099-01-01 12:00:00' AS valid_to
+FROM ({FIRST_RUN_BATCH_SQL}) s
+"""
+
+CURRENT_ROWS_SQL = """SELECT * FROM dim_customer_base WHERE "current" """
+
+UNMATCHED_SQL = f"""
+SELECT * FROM ({OPEN_VERSION_SQL}) s
+WHERE NOT EXISTS (SELECT 1 FROM dim_customer_base c
+                  WHERE c."current" AND c.id = s.id AND c.datetime_updated < s.datetime_updated)
+"""
+
+NEW_VERSIONS_SQL = f"""
+SELECT s.* FROM ({OPEN_VERSION_SQL}) s
+JOIN dim_customer_base c ON c."current" AND c.id = s.id AND c.datetime_updated < s.datetime_updated
+"""
+
+EXPIRED_SQL = f"""
+SELECT c.id, c.customer_sur_id, c.first_name, c.last_name, c.state_id, c.datetime_created,
+       s.datetime_updated, false AS "current", c.valid_from, s.datetime_updated AS valid_to
+FROM dim_customer_base c
+JOIN ({FIRST_RUN_BATCH_SQL}) s ON c."current" AND c.id = s.id AND c.datetime_updated < s.datetime_updated
+"""
+
+CHANGE_SET_SQL = f"""
+{UNMATCHED_SQL} UNION ALL {NEW_VERSIONS_SQL} UNION ALL {EXPIRED_SQL}
+"""
+
+MERGED_DIMENSION_SQL = f"""
+WITH b AS ({FIRST_RUN_BATCH_SQL}),
+cur AS (SELECT id, max(datetime_updated) AS t FROM dim_customer_base WHERE "current" GROUP BY id),
+lab AS (SELECT b.*, CASE WHEN cur.t IS NULL THEN 'new_id'
+                         WHEN b.datetime_updated > cur.t THEN 'new_version'
+                         WHEN b.datetime_updated = cur.t THEN 'overwrite' ELSE 'stale' END AS kind
+        FROM b LEFT JOIN cur ON b.id = cur.id),
+opened AS (SELECT id, md5(CAST(id AS VARCHAR) || CAST(datetime_updated AS VARCHAR)) AS customer_sur_id,
+                  first_name, last_name, state_id, datetime_created, datetime_updated, true AS "current",
+                  datetime_updated AS valid_from, TIMESTAMP '2099-01-01 12:00:00' AS valid_to,
+                  '{FIRST_RUN}' AS "partition"
+           FROM lab WHERE kind <> 'stale'),
+closed AS (SELECT d.id, d.customer_sur_id, d.first_name, d.last_name, d.state_id, d.datetime_created,
+                  l.datetime_updated, false, d.valid_from, l.datetime_updated, '{FIRST_RUN}'
+           FROM dim_customer_base d JOIN lab l ON d.id = l.id AND l.kind = 'new_version'
+           WHERE d."current"),
+changes AS (SELECT * FROM opened UNION ALL SELECT * FROM closed)
+SELECT * FROM dim_customer_base WHERE customer_sur_id NOT IN (SELECT customer_sur_id FROM changes)
+UNION ALL SELECT * FROM changes
+"""
+
+BATCH_REJECTS_SQL = """
+WITH r AS (SELECT run_id, id, datetime_updated,
+                  count(*) OVER (PARTITION BY run_id, id) AS n FROM customer_feed)
+SELECT run_id, id, datetime_updated, 'null_id' AS reason FROM r WHERE id IS NULL
+UNION ALL SELECT run_id, id, datetime_updated, 'null_updated' FROM r WHERE datetime_updated IS NULL
+UNION ALL SELECT run_id, id, datetime_updated, 'repeated_id' FROM r WHERE id IS NOT NULL AND n > 1
+"""

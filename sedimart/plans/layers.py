@@ -162,8 +162,8 @@ class SalesMartJob(LayeredJob):
 
     def _partition(self, name: str, run_id: str, required: bool = True) -> DataFrame:
         table = self.wh.table(name)
-        present = self.spark.sql(f"SHOW PARTITIONS {table}").where(
-            F.col("partition") == F.lit(f"partition={run_id}")).count() > 0
+        # Partition specs come from the catalog, one short row per run.
+        present = f"partition={run_id}" in {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
         if not present and required:
             raise MissingInput(f"{name} has no partition for run {run_id!r}")
         return self.wh.read(name).where(F.col("partition") == F.lit(run_id))

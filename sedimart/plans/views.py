@@ -46,3 +46,38 @@ def table_counts(named: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) over the stored gold history.
+
+PROJECT_RENAME_SQL = """
+SELECT state_id, deliver_date AS delivery_date, num_orders FROM mart_history
+"""
+
+LATEST_PARTITION_SQL = """
+SELECT * FROM mart_history WHERE "partition" = (SELECT max("partition") FROM mart_history)
+"""
+
+INTERFACE_VIEW_SQL = """
+SELECT state_id, deliver_date AS delivery_date, num_orders FROM mart_history
+WHERE "partition" = (SELECT max("partition") FROM mart_history)
+"""
+
+LIST_PARTITIONS_SQL = """
+SELECT "partition", CAST(count(*) AS BIGINT) AS num_rows FROM mart_history GROUP BY "partition"
+"""
+
+MAX_PARTITION_SQL = """
+SELECT 'customer_feed' AS table_name, max(run_id) AS newest_run FROM customer_feed
+UNION ALL SELECT 'order_feed', max(run_id) FROM order_feed
+UNION ALL SELECT 'dim_customer_base', max("partition") FROM dim_customer_base
+UNION ALL SELECT 'mart_history', max("partition") FROM mart_history
+"""
+
+TABLE_COUNTS_SQL = """
+SELECT 'interface_view' AS name, CAST(count(*) AS BIGINT) AS row_count FROM mart_history
+  WHERE "partition" = (SELECT max("partition") FROM mart_history)
+UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer_base
+UNION ALL SELECT 'dim_customer_current', count(*) FROM dim_customer_base WHERE "current"
+UNION ALL SELECT 'order_feed', count(*) FROM order_feed
+"""
