@@ -44,11 +44,14 @@ def is_well_formed_run_id(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     matches = c.rlike(_RUN_ID_PATTERN)
-    part = [F.regexp_extract(c, _RUN_ID_PATTERN, i).cast("int") for i in range(1, 6)]
+    part = [F.regexp_extract(c, _RUN_ID_PATTERN, i).try_cast("int") for i in range(1, 6)]
     year, month, day, hour, minute = part
     month_ok = month.between(1, 12)
-    days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    # Guarded inputs: make_date never sees an impossible month or year.
+    safe_year = F.when(year.between(1, 9999), year).otherwise(F.lit(2000))
+    safe_month = F.when(month_ok, month).otherwise(F.lit(1))
+    days_in_month = F.dayofmonth(F.last_day(F.make_date(safe_year, safe_month, F.lit(1))))
     return F.when(
-        matches & month_ok & hour.between(0, 23) & minute.between(0, 59),
+        matches & year.between(1, 9999) & month_ok & hour.between(0, 23) & minute.between(0, 59),
         day.between(F.lit(1), days_in_month),
     ).otherwise(F.lit(False))

@@ -22,7 +22,8 @@ from sedimart.operators import scd2
 from sedimart.plans import catalog as C
 from sedimart.plans import views as V
 from sedimart.plans.layers import SalesMartJob, replay_customer_runs
-from sedimart.plans.publish import audit_stamp, merge_into, replace_partition
+from sedimart.plans.publish import (audit_stamp, merge_into, replace_partition,
+                                    switch_table_location)
 from sedimart.session import new_storage_root
 from sedimart.sources import feeds
 from sedimart.sources import schemas as S
@@ -329,7 +330,10 @@ def merged_dimension(spark: SparkSession, d: str, run_id: str = FIRST_RUN) -> Da
     wh = C.Warehouse(spark, new_storage_root(spark, "scd2"))
     wh.create_tables([C.DIM_CUSTOMER])
     wh.load_dimension(dim)
-    replay_customer_runs(spark, wh, cf, [run_id]).collect()
+    batch = feeds.customer_batch(cf, run_id)
+    # Raises BatchRejected, leaving the stored dimension as it was.
+    rows = scd2.apply_batch(wh.read(C.DIM_CUSTOMER), batch, run_id)
+    switch_table_location(spark, wh.table(C.DIM_CUSTOMER), rows, wh.location(C.DIM_CUSTOMER))
     merged = wh.read(C.DIM_CUSTOMER)
     check = Q.evaluate_suite(merged, C.DIM_CUSTOMER, [Q.Rule(Q.NOT_NULL, "id")]).collect()
     if not all(r.success for r in check):
