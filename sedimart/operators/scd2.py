@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sedimart.functions.keys import far_future, surrogate_key
+from sedimart.session import new_storage_root
 from sedimart.sources import schemas as S
 
 # Batches up to this many rows are broadcast into the merge, so the
@@ -235,9 +236,12 @@ def apply_batch(dim: DataFrame, batch: DataFrame, run_id: str,
         raise BatchRejected(
             f"customer batch of run {run_id!r} rejected: {', '.join(check.reasons())}")
     small = check.rows <= BROADCAST_BATCH_ROWS
-    # The change rows feed both sides of the upsert; materialise them once in
-    # the shared checkpoint folder (batch-sized, and a cut in lineage).
-    changes = dimension_changes(batch, dim, run_id, broadcast=small).checkpoint(eager=True)
+    # The change rows feed both sides of the upsert: write them once (they
+    # are batch-sized) below the shared checkpoint folder and read them back,
+    # which also cuts the lineage a lost executor would have to replay.
+    staged = new_storage_root(dim.sparkSession, "changes")
+    dimension_changes(batch, dim, run_id, broadcast=small).write.parquet(staged)
+    changes = S.bind(dim.sparkSession.read.parquet(staged), S.DIMENSION)
     return upsert_rows(dim.select(S.names(S.DIMENSION)), changes, ["customer_sur_id"],
                        broadcast_source=small)
 
