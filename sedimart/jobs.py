@@ -550,7 +550,7 @@ def streaming_customer_scd2(spark: SparkSession, d: str) -> DataFrame:
     wh.create_tables([C.DIM_CUSTOMER])
     wh.load_dimension(dim)
     log = SJ.create_run_log(spark, wh)
-    stream = SJ.read_stream(spark, f"{root}/landing/customer_feed", S.CUSTOMER_FEED, files_per_trigger=1)
+    stream = SJ.read_stream(spark, f"{root}/landing/customer_feed", S.CUSTOMER_FEED)
     return SJ.customer_scd2(spark, stream, wh, f"{root}/chk/scd2", log)
 
 
@@ -563,6 +563,5 @@ def streaming_sales_mart(spark: SparkSession, d: str) -> DataFrame:
     wh.create_tables([C.DIM_CUSTOMER, C.SALES_MART])
     wh.load_dimension(dim)
     log = SJ.create_run_log(spark, wh)
-    customers = SJ.read_stream(spark, f"{root}/landing/customer_feed", S.CUSTOMER_FEED,
-                               files_per_trigger=1)
+    customers = SJ.read_stream(spark, f"{root}/landing/customer_feed", S.CUSTOMER_FEED)
     return SJ.sales_mart_runs(spark, customers, f"{root}/bronze/orders", wh, f"{root}/chk/mart", log)

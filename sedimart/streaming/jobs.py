@@ -24,8 +24,8 @@ from sedimart.sources import schemas as S
 
 
 def stage_by_run(feed: DataFrame, location: str) -> str:
-    """Write a feed as one Parquet folder per run id, the layout a landing zone has."""
-    feed.repartition("run_id").write.partitionBy("run_id").parquet(location)
+    """Add a feed's rows to a landing zone laid out as one Parquet folder per run id."""
+    feed.repartition("run_id").write.mode("append").partitionBy("run_id").parquet(location)
     return location
 
 
@@ -117,9 +117,12 @@ def customer_scd2(spark: SparkSession, stream: DataFrame, wh: C.Warehouse, check
                   log_table: str) -> DataFrame:
     """Apply streamed customer rows to the dimension, one merge per run, in run order.
 
-    A micro-batch may carry one or several runs; each run is merged once and
-    logged (applied, or skipped with its reason). Runs already in the log are
-    not merged again, so a replayed micro-batch after a restart is harmless.
+    A micro-batch carries whole runs (every file available when it starts);
+    its runs are merged in ascending run order, each once, and logged
+    (applied, or skipped with its reason). Runs already in the log are not
+    merged again, so a replayed micro-batch after a restart is harmless and
+    a restart resumes at the first run not yet applied. File sources order
+    files by arrival, not by run id, which is why runs are ordered here.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
