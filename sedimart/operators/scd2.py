@@ -31,7 +31,7 @@ class BatchRejected(ValueError):
     """A customer batch that cannot be merged: null ids, null times or repeated ids."""
 
 
-def open_version(batch: DataFrame) -> DataFrame:
+def open_version(batch: DataFrame, *extra: Column) -> DataFrame:
     """Each batch row as an open version: current, valid from its update time on."""
     return batch.select(
         F.col("id"),
@@ -40,6 +40,7 @@ def open_version(batch: DataFrame) -> DataFrame:
         F.lit(True).alias("current"),
         F.col("datetime_updated").alias("valid_from"),
         far_future().alias("valid_to"),
+        *extra,
     )
 
 
@@ -176,25 +177,34 @@ def batch_rejects(feed: DataFrame) -> DataFrame:
 
 
 def classify(batch: DataFrame, dim: DataFrame, broadcast: bool) -> DataFrame:
-    """Label each row of a checked batch against the current versions of its id.
+    """Label each row of a checked batch against the stored rows of its id.
 
     ``t`` is the greatest ``datetime_updated`` among the id's current rows:
     no current row gives ``new_id``; a later time ``new_version``; an equal
-    time ``overwrite``; an earlier time ``stale``.
+    time ``overwrite``; an earlier time ``stale``. ``key_exists`` tells
+    whether a stored row already has the row's version key, so the upsert
+    knows, without another pass over the dimension, which rows update in
+    place and which are inserted. The dimension is scanned once, joined to
+    the (broadcast, when small) batch keys, and only the few matching rows
+    are shuffled to the per-id aggregate.
     """
-    ids = batch.select("id")
+    keys = batch.select("id", surrogate_key("id", "datetime_updated").alias("__ks"))
     if broadcast:
-        ids = F.broadcast(ids)
-    latest = (current_rows(dim).join(ids, "id", "left_semi")
-              .groupBy("id").agg(F.max("datetime_updated").alias("t")))
+        keys = F.broadcast(keys)
+    per_id = (dim.join(keys, "id")
+              .groupBy("id")
+              .agg(F.max(F.when(F.col("current"), F.col("datetime_updated"))).alias("t"),
+                   F.bool_or(F.col("customer_sur_id") == F.col("__ks")).alias("key_exists")))
     if broadcast:
-        latest = F.broadcast(latest)
+        per_id = F.broadcast(per_id)
     ts = F.col("datetime_updated")
     kind = (F.when(F.col("t").isNull(), F.lit("new_id"))
             .when(ts > F.col("t"), F.lit("new_version"))
             .when(ts == F.col("t"), F.lit("overwrite"))
             .otherwise(F.lit("stale")))
-    return batch.join(latest, "id", "left").withColumn("kind", kind)
+    return (batch.join(per_id, "id", "left")
+            .withColumn("kind", kind)
+            .withColumn("key_exists", F.coalesce(F.col("key_exists"), F.lit(False))))
 
 
 def dimension_changes(batch: DataFrame, dim: DataFrame, run_id: str,
@@ -204,10 +214,11 @@ def dimension_changes(batch: DataFrame, dim: DataFrame, run_id: str,
     Open versions for new ids, newer rows and same-time corrections (the
     latter match the current row's key and overwrite it), plus every current
     row of an id that got a newer version, closed at the new time. Stale rows
-    produce nothing. All rows carry ``partition = run_id``.
+    produce nothing. All rows carry ``partition = run_id``, and ``__insert``
+    marks rows whose key is not stored yet.
     """
     labelled = classify(batch, dim, broadcast).where(F.col("kind") != "stale")
-    opened = open_version(labelled.drop("t", "kind"))
+    opened = open_version(labelled, (~F.col("key_exists")).alias("__insert"))
     newer = labelled.where(F.col("kind") == "new_version").select(
         "id", F.col("datetime_updated").alias("new_ts"))
     if broadcast:
@@ -216,10 +227,11 @@ def dimension_changes(batch: DataFrame, dim: DataFrame, run_id: str,
               .select(F.col("id"), F.col("c.customer_sur_id"), F.col("c.first_name"),
                       F.col("c.last_name"), F.col("c.state_id"), F.col("c.datetime_created"),
                       F.col("s.new_ts").alias("datetime_updated"), F.lit(False).alias("current"),
-                      F.col("c.valid_from"), F.col("s.new_ts").alias("valid_to")))
+                      F.col("c.valid_from"), F.col("s.new_ts").alias("valid_to"),
+                      F.lit(False).alias("__insert")))
     return (opened.unionByName(closed)
             .withColumn("partition", F.lit(run_id))
-            .select(S.names(S.DIMENSION)))
+            .select(*S.names(S.DIMENSION), "__insert"))
 
 
 def apply_batch(dim: DataFrame, batch: DataFrame, run_id: str,
@@ -227,23 +239,33 @@ def apply_batch(dim: DataFrame, batch: DataFrame, run_id: str,
     """The dimension after merging one batch; the caller materialises the result.
 
     Raises :class:`BatchRejected` for a batch with a null id, a null time or
-    a repeated id, before anything is computed from the dimension.
+    a repeated id, before anything is computed from the dimension. Stored
+    rows whose key has a change row take it (a hash join against the change
+    rows, broadcast when the batch is small, so the dimension is not
+    shuffled); change rows with a new key are appended. Nothing is deleted.
     """
-    from sedimart.plans.publish import upsert_rows  # publish depends on nothing here
-
     check = check or check_batch(batch)
     if not check.fit:
         raise BatchRejected(
             f"customer batch of run {run_id!r} rejected: {', '.join(check.reasons())}")
     small = check.rows <= BROADCAST_BATCH_ROWS
-    # The change rows feed both sides of the upsert: write them once (they
-    # are batch-sized) below the shared checkpoint folder and read them back,
+    spark = dim.sparkSession
+    # The change rows feed both sides of the merge: write them once (they are
+    # batch-sized) below the shared checkpoint folder and read them back,
     # which also cuts the lineage a lost executor would have to replay.
-    staged = new_storage_root(dim.sparkSession, "changes")
+    staged = new_storage_root(spark, "changes")
     dimension_changes(batch, dim, run_id, broadcast=small).write.parquet(staged)
-    changes = S.bind(dim.sparkSession.read.parquet(staged), S.DIMENSION)
-    return upsert_rows(dim.select(S.names(S.DIMENSION)), changes, ["customer_sur_id"],
-                       broadcast_source=small)
+    changes = spark.read.parquet(staged)
+    cols = S.names(S.DIMENSION)
+    updates = changes.where(~F.col("__insert")).select(
+        *[F.col(c).alias(f"__u_{c}") for c in cols])
+    if small:
+        updates = F.broadcast(updates)
+    hit = F.col("__u_customer_sur_id").isNotNull()
+    kept = (dim.select(cols).join(updates, F.col("customer_sur_id") == F.col("__u_customer_sur_id"), "left")
+            .select([F.when(hit, F.col(f"__u_{c}")).otherwise(F.col(c)).alias(c) for c in cols]))
+    inserts = S.bind(changes.where(F.col("__insert")), S.DIMENSION)
+    return S.bind(kept, S.DIMENSION).unionByName(inserts)
 
 
 # Reference SQL (DuckDB dialect) for one batch, the first run's, against the

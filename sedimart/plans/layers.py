@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sedimart.operators import quality as Q
 from sedimart.operators.fact import key_lookup, mart_from_fact
-from sedimart.operators.scd2 import BatchRejected, apply_batch, check_batch
+from sedimart.operators.scd2 import BatchCheck, BatchRejected, apply_batch, check_batch
 from sedimart.plans import catalog as C
 from sedimart.plans.publish import (append_rows, audit_stamp, merge_into,
                                     replace_partition, switch_table_location)
@@ -159,6 +159,7 @@ class SalesMartJob(LayeredJob):
         super().__init__(spark, warehouse)
         self.customer_feed = customer_feed
         self.order_feed = order_feed
+        self.batch_checks: dict[str, BatchCheck] = {}
 
     def _partition(self, name: str, run_id: str, required: bool = True) -> DataFrame:
         table = self.wh.table(name)
@@ -181,7 +182,7 @@ class SalesMartJob(LayeredJob):
         orders = self._partition(C.ORDERS, run_id).select(S.names(S.ORDER_SOURCE))
         batch = customers.persist()
         try:
-            check = check_batch(batch)
+            check = self.batch_checks.get(run_id) or check_batch(batch)
             merged = apply_batch(self.wh.read(C.DIM_CUSTOMER), batch, run_id, check)
             # Stage the merged dimension: complete before the table switches to it,
             # and a cut in lineage for the checks and the fact below.
@@ -203,28 +204,81 @@ class SalesMartJob(LayeredJob):
         return [Dataset(C.SALES_MART, mart_from_fact(fact, dim), REPLACE, SUITES[C.SALES_MART],
                         ["deliver_date", "state_id", "partition"])]
 
+    def bronze_all(self, runs: list[str]) -> dict[str, dict[str, int] | None]:
+        """Bronze of many runs in one pass: same suites, results and partitions as run by run.
+
+        Bronze depends on nothing but its own run's extracts, so the suites are
+        evaluated grouped by run (one aggregation per rule), every result is
+        stored, and the partitions of the passing runs are replaced in one
+        dynamic-overwrite write per table. Returns the written row counts per
+        passing run, None for a failed run.
+        """
+        run_col = F.col("run_id")
+        feeds_by_name = {C.CUSTOMER: (self.customer_feed, S.CUSTOMER_SOURCE),
+                         C.ORDERS: (self.order_feed, S.ORDER_SOURCE)}
+        parts = [Q.evaluate_suite(feed.where(run_col.isin(runs)), name, SUITES[name], by=["run_id"])
+                 for name, (feed, _) in feeds_by_name.items()]
+        found = {(r.run_id, r.dataset): r for r in parts[0].unionByName(parts[1]).collect()}
+        now = now_utc()
+        rows, outcome = [], {}
+        for run_id in runs:
+            counts, passed = {}, True
+            for name in feeds_by_name:
+                rule = SUITES[name][0]
+                r = found.get((run_id, name))
+                n, missing, unexpected = (r.element_count, r.missing_count, r.unexpected_count) if r else (0, 0, 0)
+                rows.append((run_id, "bronze", name, rule.rule, rule.column, n, missing, unexpected,
+                             unexpected == 0, now))
+                counts[name] = n
+                passed = passed and unexpected == 0
+            outcome[run_id] = counts if passed else None
+        append_rows(self.spark, self.wh.table(C.VALIDATION_RESULTS),
+                    self.spark.createDataFrame(rows, S.VALIDATION_RESULT))
+        passing = [r for r, c in outcome.items() if c is not None]
+        if passing:
+            for name, (feed, schema) in feeds_by_name.items():
+                batch = feed.where(run_col.isin(passing)).select(
+                    *S.names(schema), F.lit(now).cast("timestamp").alias("etl_inserted"),
+                    run_col.alias("partition"))
+                cols = [f.name for f in self.spark.table(self.wh.table(name)).schema.fields]
+                (batch.select(cols).write.option("partitionOverwriteMode", "dynamic")
+                 .insertInto(self.wh.table(name), overwrite=True))
+        return outcome
+
     def run_all(self, run_ids: list[str] | None = None) -> DataFrame:
         """Every run of the feeds in ascending order; one status row per run.
 
         A failed layer ends its run (its results stored, nothing of it
-        written); the next run still proceeds.
+        written); the next run still proceeds. Bronze, which depends on no
+        earlier run, is done for all runs in one pass; silver and gold follow
+        run by run against the tables the earlier runs left.
         """
+        from sedimart.operators.history import run_verdicts
+
         runs = run_ids or feeds.run_ids(self.customer_feed, self.order_feed)
         order_rows = {r.run_id: r.n for r in self.order_feed.groupBy("run_id")
                       .agg(F.count(F.lit(1)).alias("n")).collect()}
+        # One row per run: every batch's merge check at once.
+        self.batch_checks = {
+            r.run_id: BatchCheck(r.batch_rows, r.null_ids, r.null_updated, r.repeated_id_rows)
+            for r in run_verdicts(self.customer_feed.where(F.col("run_id").isin(runs))).collect()}
+        bronze = self.bronze_all(runs)
         out = []
         for run_id in runs:
             status, fact_rows, mart_rows = "published", None, None
-            for layer in self.LAYERS:
-                try:
-                    outcome = self.run_layer(layer, run_id)
-                except (Q.QualityGateFailed, BatchRejected, MissingInput):
-                    status = f"{layer}_failed"
-                    break
-                if layer == "silver":
-                    fact_rows = outcome.rows_written.get(C.FCT_ORDERS)
-                if layer == "gold":
-                    mart_rows = outcome.rows_written.get(C.SALES_MART)
+            if bronze[run_id] is None:
+                status = "bronze_failed"
+            else:
+                for layer in ("silver", "gold"):
+                    try:
+                        outcome = self.run_layer(layer, run_id)
+                    except (Q.QualityGateFailed, BatchRejected, MissingInput):
+                        status = f"{layer}_failed"
+                        break
+                    if layer == "silver":
+                        fact_rows = outcome.rows_written.get(C.FCT_ORDERS)
+                    else:
+                        mart_rows = outcome.rows_written.get(C.SALES_MART)
             out.append((run_id, status, int(order_rows.get(run_id, 0)), fact_rows, mart_rows))
         return self.spark.createDataFrame(
             out, "run_id string, status string, order_rows bigint, fact_rows bigint, mart_rows bigint")
