@@ -82,7 +82,7 @@ def grouped_count(df: DataFrame, keys: list[str], name: str = "num_rows") -> Dat
     return df.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias(name))
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 
 GROUPED_COUNT_SQL = """
 SELECT run_id, item_name, CAST(count(*) AS BIGINT) AS num_rows FROM order_feed GROUP BY run_id, item_name

@@ -140,7 +140,7 @@ def stamp_results(spark: SparkSession, results: DataFrame, run_id: str, layer: s
         F.current_timestamp().alias("validated_at"))
 
 
-# Reference SQL (DuckDB dialect) for the per-run rules over the extracts.
+# Expected-result SQL (DuckDB dialect) for the per-run rules over the extracts.
 
 EXPECT_NOT_NULL_SQL = """
 SELECT run_id, CAST(count(*) AS BIGINT) AS element_count,

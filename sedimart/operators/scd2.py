@@ -268,7 +268,7 @@ def apply_batch(dim: DataFrame, batch: DataFrame, run_id: str,
     return S.bind(kept, S.DIMENSION).unionByName(inserts)
 
 
-# Reference SQL (DuckDB dialect) for one batch, the first run's, against the
+# Expected-result SQL (DuckDB dialect) for one batch, the first run's, against the
 # stored dimension. ``FIRST_RUN_BATCH`` is the batch; the merge assumes a fit
 # batch (no null id or time, no repeated id).
 

@@ -48,7 +48,7 @@ def table_counts(named: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB dialect) over the stored gold history.
+# Expected-result SQL (DuckDB dialect) over the stored gold history.
 
 PROJECT_RENAME_SQL = """
 SELECT state_id, deliver_date AS delivery_date, num_orders FROM mart_history
