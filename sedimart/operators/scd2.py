@@ -177,34 +177,44 @@ def batch_rejects(feed: DataFrame) -> DataFrame:
 
 
 def classify(batch: DataFrame, dim: DataFrame, broadcast: bool) -> DataFrame:
-    """Label each row of a checked batch against the stored rows of its id.
-
-    ``t`` is the greatest ``datetime_updated`` among the id's current rows:
-    no current row gives ``new_id``; a later time ``new_version``; an equal
-    time ``overwrite``; an earlier time ``stale``. ``key_exists`` tells
-    whether a stored row already has the row's version key, so the upsert
-    knows, without another pass over the dimension, which rows update in
-    place and which are inserted. The dimension is scanned once, joined to
-    the (broadcast, when small) batch keys, and only the few matching rows
-    are shuffled to the per-id aggregate.
+    """Stored rows of the batch's ids next to the batch rows, labelled per id.
+
+    Only the dimension rows whose id is in the batch take part: a semi-join
+    against the batch ids, map-side when those are broadcast, so the
+    dimension itself is never shuffled. The union with the batch is shuffled
+    once on ``id``, and one window over each id gives, on every row: ``s_ts``
+    (the batch row's update time), ``t`` (the greatest update time among the
+    id's current rows), ``key_exists`` (a stored row already has the batch
+    row's version key) and ``kind``: no current row gives ``new_id``; a later
+    time ``new_version``; an equal time ``overwrite``; an earlier time
+    ``stale``.
     """
-    keys = batch.select("id", surrogate_key("id", "datetime_updated").alias("__ks"))
+    ids = batch.select("id")
     if broadcast:
-        keys = F.broadcast(keys)
-    per_id = (dim.join(keys, "id")
-              .groupBy("id")
-              .agg(F.max(F.when(F.col("current"), F.col("datetime_updated"))).alias("t"),
-                   F.bool_or(F.col("customer_sur_id") == F.col("__ks")).alias("key_exists")))
-    if broadcast:
-        per_id = F.broadcast(per_id)
-    ts = F.col("datetime_updated")
+        ids = F.broadcast(ids)
+    stored = dim.join(ids, "id", "left_semi").select(
+        F.lit(False).alias("__batch"), *S.names(S.DIMENSION))
+    incoming = batch.select(
+        F.lit(True).alias("__batch"), "id", F.lit(None).cast("string").alias("customer_sur_id"),
+        "first_name", "last_name", "state_id", "datetime_created", "datetime_updated",
+        F.lit(None).cast("boolean").alias("current"), F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"), F.lit(None).cast("string").alias("partition"))
+    by_id = Window.partitionBy("id")
+    is_batch = F.col("__batch")
+    rows = stored.unionByName(incoming).withColumn(
+        "s_ts", F.max(F.when(is_batch, F.col("datetime_updated"))).over(by_id))
+    ks = surrogate_key(F.col("id"), F.col("s_ts"))
+    rows = rows.withColumns({
+        "t": F.max(F.when(~is_batch & F.col("current"), F.col("datetime_updated"))).over(by_id),
+        "key_exists": F.coalesce(F.bool_or(~is_batch & (F.col("customer_sur_id") == ks)).over(by_id),
+                                 F.lit(False)),
+    })
+    s_ts = F.col("s_ts")
     kind = (F.when(F.col("t").isNull(), F.lit("new_id"))
-            .when(ts > F.col("t"), F.lit("new_version"))
-            .when(ts == F.col("t"), F.lit("overwrite"))
+            .when(s_ts > F.col("t"), F.lit("new_version"))
+            .when(s_ts == F.col("t"), F.lit("overwrite"))
             .otherwise(F.lit("stale")))
-    return (batch.join(per_id, "id", "left")
-            .withColumn("kind", kind)
-            .withColumn("key_exists", F.coalesce(F.col("key_exists"), F.lit(False))))
+    return rows.withColumn("kind", kind)
 
 
 def dimension_changes(batch: DataFrame, dim: DataFrame, run_id: str,
@@ -215,20 +225,15 @@ def dimension_changes(batch: DataFrame, dim: DataFrame, run_id: str,
     latter match the current row's key and overwrite it), plus every current
     row of an id that got a newer version, closed at the new time. Stale rows
     produce nothing. All rows carry ``partition = run_id``, and ``__insert``
-    marks rows whose key is not stored yet.
+    marks rows whose key is not stored yet. One shuffle of batch-sized data.
     """
-    labelled = classify(batch, dim, broadcast).where(F.col("kind") != "stale")
-    opened = open_version(labelled, (~F.col("key_exists")).alias("__insert"))
-    newer = labelled.where(F.col("kind") == "new_version").select(
-        "id", F.col("datetime_updated").alias("new_ts"))
-    if broadcast:
-        newer = F.broadcast(newer)
-    closed = (current_rows(dim).alias("c").join(newer.alias("s"), "id")
-              .select(F.col("id"), F.col("c.customer_sur_id"), F.col("c.first_name"),
-                      F.col("c.last_name"), F.col("c.state_id"), F.col("c.datetime_created"),
-                      F.col("s.new_ts").alias("datetime_updated"), F.lit(False).alias("current"),
-                      F.col("c.valid_from"), F.col("s.new_ts").alias("valid_to"),
-                      F.lit(False).alias("__insert")))
+    rows = classify(batch, dim, broadcast)
+    opened = open_version(rows.where(F.col("__batch") & (F.col("kind") != "stale")),
+                          (~F.col("key_exists")).alias("__insert"))
+    closed = rows.where(~F.col("__batch") & F.col("current") & (F.col("kind") == "new_version")).select(
+        "id", "customer_sur_id", "first_name", "last_name", "state_id", "datetime_created",
+        F.col("s_ts").alias("datetime_updated"), F.lit(False).alias("current"), "valid_from",
+        F.col("s_ts").alias("valid_to"), F.lit(False).alias("__insert"))
     return (opened.unionByName(closed)
             .withColumn("partition", F.lit(run_id))
             .select(*S.names(S.DIMENSION), "__insert"))

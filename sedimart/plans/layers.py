@@ -292,12 +292,17 @@ def replay_customer_runs(spark: SparkSession, wh: C.Warehouse, customer_feed: Da
     dimension table is switched to the merged rows after each applied run.
     Returns the replay log: run_id, applied, reason.
     """
+    from sedimart.operators.history import run_verdicts
+
     runs = run_ids or feeds.run_ids(customer_feed)
+    # Every batch's check in one aggregation (one row per run).
+    checks = {r.run_id: BatchCheck(r.batch_rows, r.null_ids, r.null_updated, r.repeated_id_rows)
+              for r in run_verdicts(customer_feed.where(F.col("run_id").isin(runs))).collect()}
     log = []
     for run_id in runs:
         batch = feeds.customer_batch(customer_feed, run_id).persist()
         try:
-            check = check_batch(batch)
+            check = checks.get(run_id) or check_batch(batch)
             if not check.fit:
                 log.append((run_id, False, ",".join(check.reasons())))
                 continue
