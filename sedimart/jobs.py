@@ -41,8 +41,14 @@ def _inputs(spark: SparkSession, d: str):
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame used several times into the shared checkpoint folder."""
-    return df.checkpoint(eager=True)
+    """Materialise a DataFrame used several times as a table in the shared checkpoint folder.
+
+    One write and a read back: it cuts lineage like ``checkpoint()`` without
+    evaluating the plan a second time to write it.
+    """
+    path = new_storage_root(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def dimension_after_run(spark: SparkSession, d: str, run_id: str = FIRST_RUN) -> DataFrame:
