@@ -254,8 +254,7 @@ def upserted_current_customers(spark: SparkSession, d: str, run_id: str = FIRST_
               f"state_id string, datetime_updated timestamp_ntz) USING parquet "
               f"LOCATION '{root}/customers/v-initial'")
     scd2.current_rows(dim).select(cols).write.insertInto(table)
-    merge_into(spark, table, feeds.customer_batch(cf, run_id).select(cols), ["id"],
-               f"{root}/customers", broadcast_source=True)
+    merge_into(spark, table, feeds.customer_batch(cf, run_id).select(cols), ["id"], f"{root}/customers")
     return spark.table(table).select(cols)
 
 

@@ -22,9 +22,11 @@ from sedimart.session import new_storage_root
 from sedimart.sources import schemas as S
 
 # Batches up to this many rows are broadcast into the merge, so the
-# dimension is scanned in place instead of shuffled. Larger batches take the
-# shuffle join. One batch row costs well under 1 KB in a broadcast.
-BROADCAST_BATCH_ROWS = 2_000_000
+# dimension is scanned in place instead of shuffled; larger batches take the
+# shuffle joins. The largest broadcast is the change rows that update stored
+# rows (at most two per batch row, about 200 bytes each), so this bounds it
+# near 200 MB.
+BROADCAST_BATCH_ROWS = 500_000
 
 
 class BatchRejected(ValueError):
