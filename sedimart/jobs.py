@@ -21,7 +21,7 @@ from sedimart.operators import reports as REP
 from sedimart.operators import scd2
 from sedimart.plans import catalog as C
 from sedimart.plans import views as V
-from sedimart.plans.layers import SalesMartJob, replay_customer_runs
+from sedimart.plans.layers import MissingInput, SalesMartJob, replay_customer_runs
 from sedimart.plans.publish import (audit_stamp, merge_into, replace_partition,
                                     switch_table_location)
 from sedimart.session import new_storage_root
@@ -315,17 +315,29 @@ def layered_validation_log(spark: SparkSession, d: str) -> DataFrame:
     return wh.read(C.VALIDATION_RESULTS).drop("validated_at")
 
 
+def _run_until_failure(job: SalesMartJob, run_id: str, layers: tuple[str, ...]) -> str:
+    """Run layers in order; a failed gate ends the run (its results stored, nothing written)."""
+    for layer in layers:
+        try:
+            job.run_layer(layer, run_id)
+        except (Q.QualityGateFailed, scd2.BatchRejected, MissingInput):
+            return f"{layer}_failed"
+    return "published"
+
+
 def backfill_run(spark: SparkSession, d: str, run_id: str = FIRST_RUN) -> DataFrame:
+    """Every run, then ``run_id`` again: its fact relinked to the versions current now."""
     wh, job = _seeded(spark, d, "backfill")
     job.run_all()
-    job.run(run_id)
+    _run_until_failure(job, run_id, job.LAYERS)
     return wh.read(C.FCT_ORDERS).where(F.col("partition") == run_id).select(S.names(S.FACT))
 
 
 def restart_after_stop(spark: SparkSession, d: str, run_id: str = FIRST_RUN) -> DataFrame:
+    """A run stopped after silver, rerun whole under the same id; the dimension after it."""
     wh, job = _seeded(spark, d, "restart")
-    job.run(run_id, ("bronze", "silver"))  # first attempt stops before gold
-    job.run(run_id)
+    _run_until_failure(job, run_id, ("bronze", "silver"))  # first attempt stops before gold
+    _run_until_failure(job, run_id, job.LAYERS)
     return wh.read(C.DIM_CUSTOMER)
 
 
