@@ -168,14 +168,25 @@ def check_batch(batch: DataFrame) -> BatchCheck:
 
 
 def batch_rejects(feed: DataFrame) -> DataFrame:
-    """Feed rows that make their run's batch unfit, one row per row and reason."""
-    w = F.count(F.lit(1)).over(Window.partitionBy("run_id", "id"))
-    rows = feed.select("run_id", "id", "datetime_updated", w.alias("n"))
-    reasons = F.array_compact(F.array(
-        F.when(F.col("id").isNull(), F.lit("null_id")),
+    """Feed rows that make their run's batch unfit, one row per row and reason.
+
+    Null ids need no grouping. Repeated ids come from a per-(run, id) count,
+    combined map-side and joined back, so a hot id is never buffered whole in
+    one task.
+    """
+    keyed = feed.where(F.col("id").isNotNull())
+    repeated = (keyed.groupBy("run_id", "id").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).drop("n").withColumn("__repeated", F.lit(True)))
+    keyed = keyed.join(repeated, ["run_id", "id"], "left")
+    keyed_reasons = F.array_compact(F.array(
         F.when(F.col("datetime_updated").isNull(), F.lit("null_updated")),
-        F.when(F.col("id").isNotNull() & (F.col("n") > 1), F.lit("repeated_id"))))
-    return rows.select("run_id", "id", "datetime_updated", F.explode(reasons).alias("reason"))
+        F.when(F.col("__repeated"), F.lit("repeated_id"))))
+    unkeyed = feed.where(F.col("id").isNull())
+    unkeyed_reasons = F.array_compact(F.array(
+        F.lit("null_id"), F.when(F.col("datetime_updated").isNull(), F.lit("null_updated"))))
+    return (keyed.select("run_id", "id", "datetime_updated", F.explode(keyed_reasons).alias("reason"))
+            .unionByName(unkeyed.select("run_id", "id", "datetime_updated",
+                                        F.explode(unkeyed_reasons).alias("reason"))))
 
 
 def classify(batch: DataFrame, dim: DataFrame, broadcast: bool) -> DataFrame:
