@@ -24,8 +24,12 @@ from sedimart.sources import schemas as S
 
 
 def stage_by_run(feed: DataFrame, location: str) -> str:
-    """Add a feed's rows to a landing zone laid out as one Parquet folder per run id."""
-    feed.repartition("run_id").write.mode("append").partitionBy("run_id").parquet(location)
+    """Add a feed's rows to a landing zone laid out as one Parquet folder per run id.
+
+    Every task writes its own files into the run folders, so a large run is
+    spread over many files rather than funnelled through one task.
+    """
+    feed.write.mode("append").partitionBy("run_id").parquet(location)
     return location
 
 
