@@ -24,7 +24,8 @@ from sedimart.operators.fact import key_lookup, mart_from_fact
 from sedimart.operators.scd2 import BatchCheck, BatchRejected, apply_batch, check_batch
 from sedimart.plans import catalog as C
 from sedimart.plans.publish import (append_rows, audit_stamp, merge_into,
-                                    replace_partition, switch_table_location)
+                                    overwrite_present_partitions, replace_partition,
+                                    switch_table_location)
 from sedimart.sources import feeds
 from sedimart.sources import schemas as S
 
@@ -240,9 +241,7 @@ class SalesMartJob(LayeredJob):
                 batch = feed.where(run_col.isin(passing)).select(
                     *S.names(schema), F.lit(now).cast("timestamp").alias("etl_inserted"),
                     run_col.alias("partition"))
-                cols = [f.name for f in self.spark.table(self.wh.table(name)).schema.fields]
-                (batch.select(cols).write.option("partitionOverwriteMode", "dynamic")
-                 .insertInto(self.wh.table(name), overwrite=True))
+                overwrite_present_partitions(self.spark, self.wh.table(name), batch)
         return outcome
 
     def run_all(self, run_ids: list[str] | None = None) -> DataFrame:

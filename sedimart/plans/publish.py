@@ -60,6 +60,22 @@ def replace_partition(spark: SparkSession, table: str, batch: DataFrame, run_id:
         spark.catalog.dropTempView(view)
 
 
+def overwrite_present_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Replace exactly the partitions that ``rows`` hold (dynamic partition overwrite).
+
+    ``insertInto`` takes the overwrite mode from the session, so it is
+    switched to dynamic for this one write and restored afterwards.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        target_cols = [f.name for f in spark.table(table).schema.fields]
+        rows.select(target_cols).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+
+
 def append_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Append rows to a catalog table, by column name."""
     target_cols = [f.name for f in spark.table(table).schema.fields]

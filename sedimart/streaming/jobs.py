@@ -18,7 +18,8 @@ from pyspark.sql.window import Window
 from sedimart.operators.fact import sales_mart
 from sedimart.operators.scd2 import apply_batch, check_batch
 from sedimart.plans import catalog as C
-from sedimart.plans.publish import replace_partition, switch_table_location
+from sedimart.plans.publish import (overwrite_present_partitions, replace_partition,
+                                    switch_table_location)
 from sedimart.sources import feeds
 from sedimart.sources import schemas as S
 
@@ -83,29 +84,43 @@ def _rank_latest(rows: DataFrame) -> DataFrame:
     return rows.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
-def latest_orders(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
+STATE_BUCKETS = 64
+
+
+def latest_orders(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
+                  buckets: int = STATE_BUCKETS) -> DataFrame:
     """Upsert streamed orders on order_id, keeping the latest delivery of each.
 
-    The state is a Parquet table: each micro-batch is reduced to one row per
-    order, unioned with the stored rows of those orders only, reduced again,
-    and written as a new version whose location the next batch reads. The
-    choice is order-independent, so any micro-batch sizes give one result.
+    The state is a Parquet table partitioned by a hash bucket of order_id.
+    Each micro-batch is reduced to one row per order, merged with the stored
+    rows of the buckets it touches only (partition pruning), staged, and
+    those buckets alone are replaced from the staged copy (dynamic partition
+    overwrite), so the work per batch follows the batch, not the state. The
+    choice of row is order-independent, so any micro-batch sizes give one
+    result, and replaying a batch after a restart changes nothing.
     """
-    state = {"location": None}
     db = f"latest_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{root}/{db}'")
     table = f"`{db}`.`latest_orders`"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                     for f in S.ORDER_FEED.fields)
-    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet LOCATION '{root}/{db}/v-initial'")
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in S.ORDER_FEED.fields)
+    spark.sql(f"CREATE TABLE {table} ({cols}, `bucket` int) USING parquet PARTITIONED BY (`bucket`) "
+              f"LOCATION '{root}/{db}/latest_orders'")
+    bucket_of = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        incoming = _rank_latest(batch.where(F.col("order_id").isNotNull()).select(LATEST_ORDER_COLUMNS))
-        current = spark.table(table).select(LATEST_ORDER_COLUMNS)
-        touched = current.join(incoming.select("order_id"), "order_id", "left_semi")
-        kept = current.join(incoming.select("order_id"), "order_id", "left_anti")
-        merged = kept.unionByName(_rank_latest(touched.unionByName(incoming)))
-        state["location"] = switch_table_location(spark, table, merged, f"{root}/{db}/latest")
+        incoming = (_rank_latest(batch.where(F.col("order_id").isNotNull()).select(LATEST_ORDER_COLUMNS))
+                    .withColumn("bucket", bucket_of))
+        # One row per touched bucket: at most ``buckets`` values.
+        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        stored = spark.table(table).where(F.col("bucket").isin(touched))
+        merged = (_rank_latest(stored.select(LATEST_ORDER_COLUMNS)
+                               .unionByName(incoming.select(LATEST_ORDER_COLUMNS)))
+                  .withColumn("bucket", bucket_of))
+        staged = f"{root}/{db}/staged/batch={batch_id}-{uuid.uuid4().hex[:8]}"
+        merged.write.parquet(staged)
+        overwrite_present_partitions(spark, table, spark.read.parquet(staged))
 
     _run(stream.writeStream.foreachBatch(write), checkpoint)
     return spark.table(table).select(LATEST_ORDER_COLUMNS)

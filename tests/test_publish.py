@@ -93,3 +93,15 @@ def test_upsert_ambiguous_leaves_target_unchanged(spark):
     with pytest.raises(AmbiguousMerge):
         merge_into(spark, table, src, ["k"], root)
     assert [tuple(r) for r in spark.table(table).collect()] == [("a", "1")]
+
+
+def test_overwrite_present_partitions_leaves_others(spark):
+    from sedimart.plans.publish import overwrite_present_partitions
+    wh = C.Warehouse(spark, new_storage_root(spark, "test-dynamic"))
+    wh.create_tables([C.ORDERS])
+    write(spark, wh, ["a"], "2024-01-01-00-00")
+    write(spark, wh, ["b"], "2024-02-01-00-00")
+    rows = audit_stamp(orders(spark, ["c", "d"]), "2024-02-01-00-00", dt.datetime.now())
+    overwrite_present_partitions(spark, wh.table(C.ORDERS), rows)
+    assert stored(wh) == [("a", "2024-01-01-00-00"), ("c", "2024-02-01-00-00"), ("d", "2024-02-01-00-00")]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "static"
