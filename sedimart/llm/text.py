@@ -24,6 +24,8 @@ _VALUES[65:91] = _VALUES[97:123]
 # Bytes inside a word when words are whatever stands between white space.
 SPACED = np.ones(256, bool)
 SPACED[[0x20, *range(0x09, 0x0E)]] = False
+# The same when words are runs of digits, letters and anything beyond ASCII.
+LETTERS = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
 
 def text_slices(batch: pa.RecordBatch, column: str,
@@ -63,10 +65,12 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _power_table(max(2 * SLICE_BYTES, 1 << int(size).bit_length()))
 
 
-def word_hashes(texts: pa.Array, inside: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, inside: np.ndarray = SPACED,
+                first: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of every text.
 
-    ``inside`` says for each byte whether it belongs to a word. Returns the
+    ``inside`` says for each byte whether it belongs to a word. With ``first``,
+    only so many bytes of each word are hashed. Returns the
     hashes in text order and, for text ``i``, its share ``bounds[i]:bounds[i+1]``.
     Null texts have no words.
     """
@@ -86,6 +90,8 @@ def word_hashes(texts: pa.Array, inside: np.ndarray = SPACED) -> tuple[np.ndarra
     after[offsets[offsets > 0] - 1] = False
     starts = np.flatnonzero(word & ~before)
     ends = np.flatnonzero(word & ~after) + 1
+    if first:
+        ends = np.minimum(ends, starts + first)
     powers, inverses = _powers(size)
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(_VALUES[data] * powers[:size], out=sums[1:])
