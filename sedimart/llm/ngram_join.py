@@ -99,8 +99,8 @@ def _similar(overlap: Column, left: Column, right: Column, percent: int) -> Colu
     return 100 * overlap >= percent * (left + right - overlap)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose overlap makes them similar."""
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = 80) -> DataFrame:
+    """The ``left``, ``right`` pairs of sets (``doc_id``, ``shingles``) that are similar enough."""
     one = sets.select(F.col("doc_id").alias("left"), F.col("shingles").alias("ours"))
     two = sets.select(F.col("doc_id").alias("right"), F.col("shingles").alias("theirs"))
     overlap = F.size(F.array_intersect("ours", "theirs"))
@@ -161,7 +161,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     fits = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     spokes = (prefix.join(centres, "shingle").filter(fits & (F.col("doc_id") != F.col("right")))
               .select(F.col("doc_id").alias("left"), "right").distinct())
-    links = written(_verified(spokes, sets, percent), "links")
+    links = written(similar_pairs(spokes, sets, percent), "links")
     grouped = connected_components(links)
 
     # What a block still holds in several components, compared across them.
@@ -179,7 +179,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
               .filter(possible & (F.col("component") != F.col("x_component")))
               .select(F.least("doc_id", "x_doc_id").alias("left"),
                       F.greatest("doc_id", "x_doc_id").alias("right")).distinct())
-    bridges = _verified(across, sets, percent)
+    bridges = similar_pairs(across, sets, percent)
     final = connected_components(links.union(bridges)).withColumnRenamed("node", "class_id")
 
     copies = filled.join(classes, ["set_key", "n_shingles"]).select("doc_id", "class_id")
