@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, functions as F
 from sedimart.llm.components import connected_components
 from sedimart.llm.ngram_join import similar_pairs
 from sedimart.llm.storage import written
-from sedimart.llm.text import mix, shingle_hashes, text_slices, word_hashes
+from sedimart.llm.text import (line_bounds, mix, shingle_hashes, text_slices, window_hashes,
+                                word_hashes)
 
 # Any repeated passage of WINDOW + STRETCH - 1 words is found; one of fewer than
 # WINDOW words never is.
@@ -34,63 +35,56 @@ def tuned_bands(similarity: float, recall: float = 0.98, rows: int = 3) -> int:
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity ** rows)))
 
 
-def _lines(text: str, first: int) -> Iterator[tuple[int, int]]:
-    """Word ranges of the paragraphs with at least WINDOW words."""
-    for line in text.encode().split(b"\n"):
-        size = len(line.split())
-        if size >= WINDOW:
-            yield first, first + size
-        first += size
-
-
-def _whole(words: np.ndarray) -> int:
-    """A hash of a word sequence."""
-    places = mix(np.arange(1, len(words) + 1, dtype=np.uint64))
-    return int(mix(words * (places | np.uint64(1))).sum(dtype=np.uint64).view(np.int64))
-
-
-def _stretch_minima(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the windows that are smallest in some stretch."""
-    count = len(words) - WINDOW + 1
-    if count < 1:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    odd = np.uint64(0xD6E8FEB86659FD93)
-    rolled = np.zeros(count, np.uint64)
-    for k in range(WINDOW):
-        rolled = rolled * odd + words[k:k + count]
-    rolled = mix(rolled)
-    stretches = np.lib.stride_tricks.sliding_window_view(rolled, min(STRETCH, count))
-    places = np.unique(stretches.argmin(1) + np.arange(len(stretches)))
-    return places, rolled[places]
-
-
-def _collisions(bands: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    seeds = np.random.default_rng(13).integers(0, 2**63, bands * rows, dtype=np.uint64)
+def _window_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows that are smallest in some stretch of their text."""
+    for batch in batches:
+        for part in text_slices(batch, "text"):
+            words, bounds = word_hashes(part.column("text"))
+            if len(words) < WINDOW:
+                continue
+            hashes = window_hashes(words, WINDOW)
+            places = np.arange(len(hashes))
+            owner = np.searchsorted(bounds, places, "right") - 1
+            # Windows that reach into the next text count as largest. There are
+            # more of them between two texts than a stretch is long.
+            none = np.uint64(2**64 - 1)
+            hashes[places + WINDOW > bounds[owner + 1]] = none
+            edge = np.full(STRETCH - 1, none)
+            padded = np.concatenate([edge, hashes, edge])
+            smallest = np.lib.stride_tricks.sliding_window_view(padded, STRETCH).argmin(1)
+            chosen = np.unique(smallest + np.arange(len(smallest))) - (STRETCH - 1)
+            chosen = chosen[(chosen >= 0) & (chosen < len(hashes))]
+            chosen = chosen[hashes[chosen] != none]
+            yield pa.record_batch({
+                "key": hashes[chosen].view(np.int64),
+                "doc_id": part.column("doc_id").take(pa.array(owner[chosen])),
+                "start": chosen - bounds[owner[chosen]]})
+
+
+def _paragraphs(bands: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Paragraphs of at least WINDOW words, with a content hash and a key per band."""
+    factors = np.random.default_rng(13).integers(0, 2**63, bands * rows, dtype=np.uint64) | np.uint64(1)
     salts = mix(np.arange(1, bands + 1, dtype=np.uint64))
 
     def run(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
                 words, bounds = word_hashes(part.column("text"))
-                keys, docs, starts, ends, paragraphs = [], [], [], [], []
-
-                def add(key, doc, start, end, paragraph):
-                    keys.append(key.view(np.int64))
-                    for column, value in ((docs, doc), (starts, start), (ends, end), (paragraphs, paragraph)):
-                        column.append(np.broadcast_to(np.int64(value) if np.isscalar(value) else value, len(key)))
-
-                for i, (doc, text) in enumerate(zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist())):
-                    first = int(bounds[i])
-                    places, hashes = _stretch_minima(words[first:bounds[i + 1]])
-                    add(hashes, doc, places, places + WINDOW, 0)
-                    for start, end in _lines(text or "", first):
-                        shingles, = shingle_hashes(words[start:end], np.array([0, end - start]), SHINGLE)
-                        minima = mix(shingles[:, None] ^ seeds).min(0).reshape(bands, rows)
-                        add(mix(mix(minima).sum(1, dtype=np.uint64) ^ salts), doc, start - first, end - first,
-                            _whole(words[start:end]) or 1)
-                if keys:
-                    yield pa.record_batch({name: np.concatenate(column) for name, column in (
-                        ("key", keys), ("doc_id", docs), ("start", starts), ("end", ends), ("paragraph", paragraphs))})
+                lines = line_bounds(part.column("text"))
+                long = np.flatnonzero(np.diff(lines) >= WINDOW)
+                if not len(long):
+                    continue
+                starts, ends = lines[long], lines[long + 1]
+                shingles = np.append(window_hashes(words, SHINGLE), np.uint64(0))
+                inner = np.stack([starts, ends - SHINGLE + 1], 1).ravel()
+                minima = np.stack([np.minimum.reduceat(shingles * f, inner)[::2] for f in factors], 1)
+                keys = mix(mix(minima.reshape(-1, bands, rows)).sum(2, dtype=np.uint64) ^ salts)
+                owner = np.searchsorted(bounds, starts, "right") - 1
+                yield pa.record_batch({
+                    "paragraph": np.add.reduceat(shingles, inner)[::2].view(np.int64),
+                    "doc_id": part.column("doc_id").take(pa.array(owner)),
+                    "start": starts - bounds[owner], "end": ends - bounds[owner],
+                    "keys": pa.array(list(keys.view(np.int64)), pa.list_(pa.int64()))})
     return run
 
 
@@ -119,26 +113,25 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
              .dropna())
-    met = texts.mapInArrow(_collisions(tuned_bands(percent / 100, rows=rows), rows),
-                           "key long, doc_id long, start long, end long, paragraph long")
-    place = F.struct("doc_id", "start", "end", "paragraph")
-
-    windows = met.filter("paragraph = 0")
+    windows = texts.mapInArrow(_window_keys, "key long, doc_id long, start long")
     first = (windows.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
              .filter("n > 1").select("key", "first"))
     copied = (windows.join(first, "key").filter(F.struct("doc_id", "start") != F.col("first"))
-              .select("doc_id", "start", "end"))
+              .select("doc_id", "start", (F.col("start") + WINDOW).alias("end")))
 
     # Paragraphs by content, each compared with the first one of every band it shares.
-    bands = met.filter("paragraph != 0")
+    paragraphs = written(texts.mapInArrow(
+        _paragraphs(tuned_bands(percent / 100, rows=rows), rows),
+        "paragraph long, doc_id long, start long, end long, keys array<long>"), "paragraphs")
+    bands = paragraphs.select("paragraph", F.explode("keys").alias("key"))
     shared = (bands.groupBy("key").agg(F.min("paragraph").alias("right"), F.max("paragraph").alias("other"))
               .filter("right < other").select("key", "right"))
     pairs = written(bands.join(shared, "key").filter("paragraph != right")
                     .select(F.col("paragraph").alias("left"), "right").distinct(), "paragraph-pairs")
     wanted = pairs.select(F.explode(F.array("left", "right")).alias("paragraph")).distinct()
-    places = written(bands.select("paragraph", "doc_id", "start", "end").distinct()
-                     .join(wanted, "paragraph"), "paragraph-places")
-    firsts = (places.groupBy("paragraph").agg(F.min(place).alias("place"))
+    places = written(paragraphs.drop("keys").join(wanted, "paragraph"), "paragraph-places")
+    firsts = (places.groupBy("paragraph")
+              .agg(F.min(F.struct("doc_id", "start", "end", "paragraph")).alias("place"))
               .groupBy("place.doc_id").agg(F.collect_list("place").alias("wanted")))
     sets = (texts.dropDuplicates(["doc_id"]).join(firsts, "doc_id").select("text", "wanted")
             .mapInArrow(_paragraph_sets, "doc_id long, shingles array<long>"))

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 # Bytes of text hashed at once; a longer text is hashed alone.
 SLICE_BYTES = 1 << 20
 
+_ODD = 0xD6E8FEB86659FD93
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _VALUES[65:91] = _VALUES[97:123]
@@ -65,20 +66,14 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _power_table(max(2 * SLICE_BYTES, 1 << int(size).bit_length()))
 
 
-def word_hashes(texts: pa.Array, inside: np.ndarray = SPACED,
-                first: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of every text.
-
-    ``inside`` says for each byte whether it belongs to a word. With ``first``,
-    only so many bytes of each word are hashed. Returns the
-    hashes in text order and, for text ``i``, its share ``bounds[i]:bounds[i+1]``.
-    Null texts have no words.
-    """
+def _word_places(texts: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The bytes of all texts, where each text begins, and where words begin and end."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     size = int(offsets[-1] - offsets[0])
     if not size:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        none = np.empty(0, np.int64)
+        return np.empty(0, np.uint8), np.zeros(len(texts) + 1, np.int64), none, none
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
     word = inside[data]
@@ -88,8 +83,28 @@ def word_hashes(texts: pa.Array, inside: np.ndarray = SPACED,
     after = np.empty(size, bool)
     after[-1], after[:-1] = False, word[1:]
     after[offsets[offsets > 0] - 1] = False
-    starts = np.flatnonzero(word & ~before)
-    ends = np.flatnonzero(word & ~after) + 1
+    return data, offsets, np.flatnonzero(word & ~before), np.flatnonzero(word & ~after) + 1
+
+
+def line_bounds(texts: pa.Array, inside: np.ndarray = SPACED) -> np.ndarray:
+    """Word numbers, over all texts, at which a line or a text begins or ends."""
+    data, offsets, starts, _ = _word_places(texts, inside)
+    return np.unique(np.searchsorted(starts, np.concatenate([offsets, np.flatnonzero(data == 10)])))
+
+
+def word_hashes(texts: pa.Array, inside: np.ndarray = SPACED,
+                first: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word of every text.
+
+    ``inside`` says for each byte whether it belongs to a word. With ``first``,
+    only so many bytes of each word are hashed. Returns the
+    hashes in text order and, for text ``i``, its share ``bounds[i]:bounds[i+1]``.
+    Null texts have no words.
+    """
+    data, offsets, starts, ends = _word_places(texts, inside)
+    if not len(starts):
+        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+    size = len(data)
     if first:
         ends = np.minimum(ends, starts + first)
     powers, inverses = _powers(size)
@@ -98,17 +113,23 @@ def word_hashes(texts: pa.Array, inside: np.ndarray = SPACED,
     return mix((sums[ends] - sums[starts]) * inverses[starts]), np.searchsorted(starts, offsets)
 
 
+def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` consecutive words, across texts too."""
+    rolled = np.zeros(max(0, len(words) - width + 1), np.uint64)
+    for k in range(width):
+        rolled *= np.uint64(_ODD)
+        rolled += words[k:k + len(rolled)]
+    return mix(rolled)
+
+
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles of ``width`` words as sorted hashes.
 
     A text with fewer words, but not none, has its whole sequence as its one
     shingle; a text without words has none.
     """
-    odd = np.uint64(0xD6E8FEB86659FD93)
-    rolled = np.zeros(max(0, len(words) - width + 1), np.uint64)
-    for k in range(width):
-        rolled = rolled * odd + words[k:k + len(rolled)]
-    rolled = mix(rolled)
+    odd = np.uint64(_ODD)
+    rolled = window_hashes(words, width)
     out = []
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if end - start >= width:
