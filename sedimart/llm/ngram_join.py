@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sedimart.llm.components import connected_components
-from sedimart.llm.storage import written
+from sedimart.llm.storage import broadcast_if_small, written
 from sedimart.llm.text import mix, shingle_hashes, text_slices, word_hashes
 
 
@@ -119,8 +119,8 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     one shingle; an empty or null text has none and links with nothing.
 
     Returns a row per input row: the id, ``n_shingles`` and ``component_id``,
-    the smallest id reachable. Ids are integers. Rows repeating an id are one
-    document with several texts; rows with a null id link with nothing and
+    the smallest id reachable. Ids are integers. Rows repeating an id are
+    taken as one document, which should have one text; rows with a null id link with nothing and
     have a null component. Other columns of the input play no part.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -136,11 +136,14 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
               .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
               .filter("low < high").select("shingle"))
     met = smallest.join(shared, "shingle").groupBy("doc_id").agg(F.count("*").alias("met"))
-    alive = (filled.join(met, "doc_id").filter("met > floor(n_shingles / 20)")
+    alive = written(filled.join(met, "doc_id").filter("met > floor(n_shingles / 20)")
              .select("set_key").distinct()
-             .join(classes, "set_key").select(F.col("class_id").alias("doc_id")))
-    sets = written(texts.join(alive, "doc_id", "left_semi").mapInArrow(
-        _whole(width), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "shared-sets")
+             .join(classes, "set_key").select(F.col("class_id").alias("doc_id")), "shared-documents")
+    sets = texts.join(broadcast_if_small(alive), "doc_id", "left_semi").mapInArrow(
+        _whole(width), "doc_id long, shingles array<long>")
+    if not filled.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        sets = sets.dropDuplicates(["doc_id"])
+    sets = written(sets, "shared-sets")
 
     # Prefixes of the rare-to-frequent order, without shingles that nobody shares.
     incidence = sets.select("doc_id", F.size("shingles").cast("long").alias("n"),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from sedimart.llm.components import connected_components
 from sedimart.llm.ngram_join import similar_pairs
-from sedimart.llm.storage import written
+from sedimart.llm.storage import broadcast_if_small, written
 from sedimart.llm.text import (line_bounds, mix, shingle_hashes, text_slices, window_hashes,
                                 word_hashes)
 
@@ -133,7 +133,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     firsts = (places.groupBy("paragraph")
               .agg(F.min(F.struct("doc_id", "start", "end", "paragraph")).alias("place"))
               .groupBy("place.doc_id").agg(F.collect_list("place").alias("wanted")))
-    sets = (texts.dropDuplicates(["doc_id"]).join(firsts, "doc_id").select("text", "wanted")
+    sets = (texts.join(broadcast_if_small(firsts, 500_000), "doc_id").select("text", "wanted")
             .mapInArrow(_paragraph_sets, "doc_id long, shingles array<long>"))
     groups = connected_components(similar_pairs(pairs, sets, percent))
     grouped = places.join(groups.withColumnRenamed("node", "paragraph"), "paragraph")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from sedimart.session import new_storage_root
 
@@ -16,3 +16,12 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     path = new_storage_root(frame.sparkSession, purpose)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def broadcast_if_small(frame: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """Mark a narrow frame for broadcast if it is counted to be small.
+
+    A larger one is joined as it is, by shuffle. The frame should be cheap to
+    evaluate twice.
+    """
+    return F.broadcast(frame) if frame.count() <= rows else frame
