@@ -155,7 +155,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .withColumn("own", F.col("n") - F.count("*").over(of_doc))
         .withColumn("place", F.row_number().over(of_doc.orderBy("df", "shingle")))
         .filter(F.col("own") + F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
-        .select("shingle", "doc_id", "n", "own"), "prefixes")
+        .select("shingle", "doc_id", "n", "own", "place"), "prefixes")
 
     # Each block's most central class: the one with the smallest share of own shingles.
     centres = (prefix.groupBy("shingle")
@@ -170,18 +170,25 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # What a block still holds in several components, compared across them.
     placed = (prefix.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id"))
-              .withColumn("met", F.col("n") - F.col("own")))
+              .withColumn("rest", F.col("n") - F.col("own") - F.col("place") + 1))
     main = (placed.join(centres, (placed["shingle"] == centres["shingle"]) & (placed["doc_id"] == centres["right"]))
             .select(placed["shingle"], F.col("component").alias("main")))
     placed = placed.join(main, "shingle")
+    unsettled = placed.filter("component != main").select("shingle").distinct()
+    # The shared shingles that come before this one: a pair counts where it has none.
+    placed = placed.join(unsettled, "shingle", "left_semi").withColumn(
+        "before", F.collect_list("shingle").over(of_doc.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)))
     apart = placed.filter("component != main").select(
-        "shingle", *(F.col(c).alias(f"x_{c}") for c in ("doc_id", "component", "met", "own")))
-    possible = (F.least("met", "x_met") * 100
-                >= (F.greatest("met", "x_met") + F.col("own") + F.col("x_own")) * percent)
-    across = (placed.join(apart, "shingle")
-              .filter(possible & (F.col("component") != F.col("x_component")))
+        "shingle", *(F.col(c).alias(f"x_{c}") for c in ("doc_id", "component", "n", "rest", "before")))
+    # From the first shared shingle on, the overlap is at most what either prefix order has left.
+    most = F.least("rest", "x_rest")
+    possible = _similar(most, F.col("n"), F.col("x_n"), percent)
+    once = (F.col("component") == F.col("main")) | (F.col("doc_id") < F.col("x_doc_id"))
+    across = (placed.join(apart, (placed["shingle"] == apart["shingle"]) & possible & once
+                          & (F.col("component") != F.col("x_component"))
+                          & ~F.arrays_overlap("before", "x_before"))
               .select(F.least("doc_id", "x_doc_id").alias("left"),
-                      F.greatest("doc_id", "x_doc_id").alias("right")).distinct())
+                      F.greatest("doc_id", "x_doc_id").alias("right")))
     bridges = similar_pairs(across, sets, percent)
     final = connected_components(links.union(bridges)).withColumnRenamed("node", "class_id")
 
