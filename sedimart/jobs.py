@@ -54,7 +54,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 def dimension_after_run(spark: SparkSession, d: str, run_id: str = FIRST_RUN) -> DataFrame:
     """The stored dimension with one run's customer batch merged (not written)."""
     cf, _, dim = _inputs(spark, d)
-    return scd2.apply_batch(dim, feeds.customer_batch(cf, run_id), run_id)
+    return scd2.apply_batch(dim, feeds.customer_batch(cf, run_id), run_id, stage=False)
 
 
 def _history(spark: SparkSession, d: str):
@@ -549,14 +549,14 @@ def _landing(spark: SparkSession, d: str, purpose: str):
 def streaming_order_ingest(spark: SparkSession, d: str) -> DataFrame:
     """Order extracts streamed into run partitions, exactly once."""
     SJ, root, _ = _landing(spark, d, "ingest")
-    stream = SJ.read_stream(spark, f"{root}/landing/order_feed", S.ORDER_FEED, files_per_trigger=4)
+    stream = SJ.read_stream(spark, f"{root}/landing/order_feed", S.ORDER_FEED)
     return SJ.ingest_orders(spark, stream, f"{root}/bronze/orders", f"{root}/chk/ingest")
 
 
 def streaming_latest_orders(spark: SparkSession, d: str) -> DataFrame:
     """Latest state of every order, upserted from the order stream."""
     SJ, root, _ = _landing(spark, d, "latest")
-    stream = SJ.read_stream(spark, f"{root}/landing/order_feed", S.ORDER_FEED, files_per_trigger=4)
+    stream = SJ.read_stream(spark, f"{root}/landing/order_feed", S.ORDER_FEED)
     return SJ.latest_orders(spark, stream, root, f"{root}/chk/latest")
 
 
@@ -574,7 +574,7 @@ def streaming_customer_scd2(spark: SparkSession, d: str) -> DataFrame:
 def streaming_sales_mart(spark: SparkSession, d: str) -> DataFrame:
     """Gold rows per run maintained from the customer and order streams."""
     SJ, root, dim = _landing(spark, d, "martstream")
-    orders = SJ.read_stream(spark, f"{root}/landing/order_feed", S.ORDER_FEED, files_per_trigger=4)
+    orders = SJ.read_stream(spark, f"{root}/landing/order_feed", S.ORDER_FEED)
     SJ.ingest_orders(spark, orders, f"{root}/bronze/orders", f"{root}/chk/ingest")
     wh = C.Warehouse(spark, f"{root}/warehouse")
     wh.create_tables([C.DIM_CUSTOMER, C.SALES_MART])

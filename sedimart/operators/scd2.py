@@ -21,13 +21,6 @@ from sedimart.functions.keys import far_future, surrogate_key
 from sedimart.session import new_storage_root
 from sedimart.sources import schemas as S
 
-# Batches up to this many rows are broadcast into the merge, so the
-# dimension is scanned in place instead of shuffled; larger batches take the
-# shuffle joins. The largest broadcast is the change rows that update stored
-# rows (at most two per batch row, about 200 bytes each), so this bounds it
-# near 200 MB.
-BROADCAST_BATCH_ROWS = 500_000
-
 
 class BatchRejected(ValueError):
     """A customer batch that cannot be merged: null ids, null times or repeated ids."""
@@ -231,7 +224,7 @@ def classify(batch: DataFrame, dim: DataFrame, broadcast: bool) -> DataFrame:
 
 
 def dimension_changes(batch: DataFrame, dim: DataFrame, run_id: str,
-                      broadcast: bool = True) -> DataFrame:
+                      broadcast: bool = False) -> DataFrame:
     """Rows to upsert on ``customer_sur_id`` for one checked batch.
 
     Open versions for new ids, newer rows and same-time corrections (the
@@ -253,32 +246,32 @@ def dimension_changes(batch: DataFrame, dim: DataFrame, run_id: str,
 
 
 def apply_batch(dim: DataFrame, batch: DataFrame, run_id: str,
-                check: BatchCheck | None = None) -> DataFrame:
+                check: BatchCheck | None = None, stage: bool = True) -> DataFrame:
     """The dimension after merging one batch; the caller materialises the result.
 
     Raises :class:`BatchRejected` for a batch with a null id, a null time or
     a repeated id, before anything is computed from the dimension. Stored
-    rows whose key has a change row take it (a hash join against the change
-    rows, broadcast when the batch is small, so the dimension is not
-    shuffled); change rows with a new key are appended. Nothing is deleted.
+    rows whose key has a change row take it (a join against the change
+    rows, which Spark broadcasts when they are small); change rows with a new
+    key are appended. Nothing is deleted. Without ``stage`` the change rows are
+    computed where they are used, and no shared folder is needed.
     """
     check = check or check_batch(batch)
     if not check.fit:
         raise BatchRejected(
             f"customer batch of run {run_id!r} rejected: {', '.join(check.reasons())}")
-    small = check.rows <= BROADCAST_BATCH_ROWS
     spark = dim.sparkSession
     # The change rows feed both sides of the merge: write them once (they are
     # batch-sized) below the shared checkpoint folder and read them back,
     # which also cuts the lineage a lost executor would have to replay.
-    staged = new_storage_root(spark, "changes")
-    dimension_changes(batch, dim, run_id, broadcast=small).write.parquet(staged)
-    changes = spark.read.parquet(staged)
+    changes = dimension_changes(batch, dim, run_id)
+    if stage:
+        staged = new_storage_root(spark, "changes")
+        changes.write.parquet(staged)
+        changes = spark.read.parquet(staged)
     cols = S.names(S.DIMENSION)
     updates = changes.where(~F.col("__insert")).select(
         *[F.col(c).alias(f"__u_{c}") for c in cols])
-    if small:
-        updates = F.broadcast(updates)
     hit = F.col("__u_customer_sur_id").isNotNull()
     kept = (dim.select(cols).join(updates, F.col("customer_sur_id") == F.col("__u_customer_sur_id"), "left")
             .select([F.when(hit, F.col(f"__u_{c}")).otherwise(F.col(c)).alias(c) for c in cols]))

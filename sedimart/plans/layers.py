@@ -242,6 +242,10 @@ class SalesMartJob(LayeredJob):
                     *S.names(schema), F.lit(now).cast("timestamp").alias("etl_inserted"),
                     run_col.alias("partition"))
                 overwrite_present_partitions(self.spark, self.wh.table(name), batch)
+                # A run that only the other feed has is present here too, without rows.
+                for run_id in passing:
+                    if not outcome[run_id][name]:
+                        replace_partition(self.spark, self.wh.table(name), batch.drop("partition").limit(0), run_id)
         return outcome
 
     def run_all(self, run_ids: list[str] | None = None) -> DataFrame:

@@ -152,25 +152,18 @@ def switch_table_location(spark: SparkSession, table: str, rows: DataFrame, root
     return location
 
 
-# Upsert sources up to this many rows are broadcast (see upsert_rows).
-BROADCAST_SOURCE_ROWS = 500_000
-
-
 def merge_into(spark: SparkSession, table: str, source: DataFrame, keys: list[str],
-               root: str, broadcast_source: bool | None = None) -> int:
+               root: str, broadcast_source: bool = False) -> int:
     """Upsert ``source`` into ``table`` on ``keys`` as one commit.
 
     Raises :class:`AmbiguousMerge` (table unchanged) when two source rows
-    match one target row. The source is counted first; unless the caller
-    decides, it is broadcast only when it has at most
-    ``BROADCAST_SOURCE_ROWS`` rows. Returns the number of source rows written.
+    match one target row. The caller may ask for a broadcast of a source
+    known to be small. Returns the number of source rows written.
     """
     target = spark.table(table)
     src = source.select(target.columns).persist()
     try:
         n = src.count()
-        if broadcast_source is None:
-            broadcast_source = n <= BROADCAST_SOURCE_ROWS
         if ambiguous_matches(target, src, keys).limit(1).count():
             raise AmbiguousMerge(f"several source rows match one row of {table}")
         merged = upsert_rows(target, src, keys, broadcast_source)

@@ -1,7 +1,7 @@
 """Structured Streaming versions of the ingest, latest-state and run-by-run jobs.
 
-The extracts are read as file streams of run-partitioned Parquet. Every sink
-is a ``foreachBatch`` writer that is idempotent per micro-batch or per run,
+The extracts are read as file streams of run-partitioned Parquet. Every
+micro-batch is stored under its number, so repeating one changes nothing,
 and progress lives in the stream checkpoint plus a run log table, so a query
 stopped at any point and restarted with the same checkpoint resumes without
 loss or repeats.
@@ -9,8 +9,9 @@ loss or repeats.
 
 from __future__ import annotations
 
-import uuid
+import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -18,8 +19,7 @@ from pyspark.sql.window import Window
 from sedimart.operators.fact import sales_mart
 from sedimart.operators.scd2 import apply_batch, check_batch
 from sedimart.plans import catalog as C
-from sedimart.plans.publish import (overwrite_present_partitions, replace_partition,
-                                    switch_table_location)
+from sedimart.plans.publish import replace_partition, switch_table_location
 from sedimart.sources import feeds
 from sedimart.sources import schemas as S
 
@@ -84,131 +84,126 @@ def _rank_latest(rows: DataFrame) -> DataFrame:
     return rows.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
-STATE_BUCKETS = 64
+def _kept_batches(stream: DataFrame, location: str, checkpoint: str, reduce=lambda rows: rows) -> DataFrame:
+    """Store every micro-batch under its number and return all rows stored so far.
 
-
-def latest_orders(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
-                  buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Upsert streamed orders on order_id, keeping the latest delivery of each.
-
-    The state is a Parquet table partitioned by a hash bucket of order_id.
-    Each micro-batch is reduced to one row per order, merged with the stored
-    rows of the buckets it touches only (partition pruning), staged, and
-    those buckets alone are replaced from the staged copy (dynamic partition
-    overwrite), so the work per batch follows the batch, not the state. The
-    choice of row is order-independent, so any micro-batch sizes give one
-    result, and replaying a batch after a restart changes nothing.
+    A micro-batch repeated after a stop is written as a further attempt, and
+    only the last attempt of each counts, so nothing is lost or doubled. The
+    rows carry ``batch_id``.
     """
-    db = f"latest_{uuid.uuid4().hex[:8]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{root}/{db}'")
-    table = f"`{db}`.`latest_orders`"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in S.ORDER_FEED.fields)
-    spark.sql(f"CREATE TABLE {table} ({cols}, `bucket` int) USING parquet PARTITIONED BY (`bucket`) "
-              f"LOCATION '{root}/{db}/latest_orders'")
-    bucket_of = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+    spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        incoming = (_rank_latest(batch.where(F.col("order_id").isNotNull()).select(LATEST_ORDER_COLUMNS))
-                    .withColumn("bucket", bucket_of))
-        # One row per touched bucket: at most ``buckets`` values.
-        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = spark.table(table).where(F.col("bucket").isin(touched))
-        merged = (_rank_latest(stored.select(LATEST_ORDER_COLUMNS)
-                               .unionByName(incoming.select(LATEST_ORDER_COLUMNS)))
-                  .withColumn("bucket", bucket_of))
-        staged = f"{root}/{db}/staged/batch={batch_id}-{uuid.uuid4().hex[:8]}"
-        merged.write.parquet(staged)
-        overwrite_present_partitions(spark, table, spark.read.parquet(staged))
+        reduce(batch).write.parquet(f"{location}/batch_id={batch_id}/attempt={time.time_ns():020d}")
 
     _run(stream.writeStream.foreachBatch(write), checkpoint)
-    return spark.table(table).select(LATEST_ORDER_COLUMNS)
+    schema = S.StructType([*stream.schema.fields, S.StructField("batch_id", S.LongType()),
+                           S.StructField("attempt", S.LongType())])
+    try:
+        stored = spark.read.schema(schema).parquet(location)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema).drop("attempt")
+    last = stored.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return stored.join(last, ["batch_id", "attempt"]).drop("attempt")
+
+
+def latest_orders(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """The latest delivery of every order streamed so far.
+
+    Each micro-batch is reduced to one row per order and stored below
+    ``root``, so its cost follows the batch and not the orders known. The
+    stored rows are reduced again when the result is read. The choice of row
+    does not depend on their order, so any micro-batch sizes, and any stops
+    and restarts with the same ``root`` and ``checkpoint``, give one result.
+    """
+    reduced = lambda rows: _rank_latest(rows.where(F.col("order_id").isNotNull()))
+    stored = _kept_batches(stream, f"{root}/latest_orders", checkpoint, reduced)
+    return _rank_latest(stored.select(LATEST_ORDER_COLUMNS))
 
 
 # --- run by run: dimension merge and gold rows -----------------------------------------
 
-def _applied_runs(spark: SparkSession, log_table: str) -> set[str]:
-    return {r.run_id for r in spark.table(log_table).select("run_id").collect()}
+RUN_LOG = "run_id string, applied boolean, reason string, batch_id bigint, order_rows bigint"
+
+
+def create_run_log(spark: SparkSession, wh: C.Warehouse, name: str = "run_log") -> str:
+    """One row each time a run was processed: up to which micro-batch and order count."""
+    table = wh.table(name)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({RUN_LOG}) USING parquet LOCATION '{wh.location(name)}'")
+    return table
+
+
+def _progress(spark: SparkSession, log_table: str) -> dict[str, tuple[int, int]]:
+    """Per run, the last micro-batch merged and the orders counted; a row per run."""
+    done = spark.table(log_table).groupBy("run_id").agg(F.max("batch_id").alias("b"), F.max("order_rows").alias("n"))
+    return {r.run_id: (r.b, r.n) for r in done.collect()}
+
+
+def _log_run(spark: SparkSession, log_table: str, run_id: str, check, batch_id: int, order_rows: int) -> None:
+    reason = None if check is None or check.fit else ",".join(check.reasons())
+    spark.createDataFrame([(run_id, reason is None, reason, batch_id, order_rows)], RUN_LOG).write.insertInto(log_table)
+
+
+def _merge_landed(spark: SparkSession, landed: DataFrame, wh: C.Warehouse, run_id: str, after: int):
+    """Merge a run's customers from the micro-batches after ``after``; returns their check."""
+    rows = feeds.customer_batch(landed.where(F.col("batch_id") > after), run_id).persist()
+    try:
+        check = check_batch(rows)
+        if check.fit:
+            merged = apply_batch(wh.read(C.DIM_CUSTOMER), rows, run_id, check)
+            switch_table_location(spark, wh.table(C.DIM_CUSTOMER), merged, wh.location(C.DIM_CUSTOMER))
+        return check
+    finally:
+        rows.unpersist()
+
+
+def _last_batches(landed: DataFrame) -> dict[str, int]:
+    found = landed.groupBy("run_id").agg(F.max("batch_id").alias("b")).where("run_id is not null")
+    return {r.run_id: r.b for r in found.collect()}
 
 
 def customer_scd2(spark: SparkSession, stream: DataFrame, wh: C.Warehouse, checkpoint: str,
                   log_table: str) -> DataFrame:
     """Apply streamed customer rows to the dimension, one merge per run, in run order.
 
-    A micro-batch carries whole runs (every file available when it starts);
-    its runs are merged in ascending run order, each once, and logged
-    (applied, or skipped with its reason). Runs already in the log are not
-    merged again, so a replayed micro-batch after a restart is harmless and
-    a restart resumes at the first run not yet applied. File sources order
-    files by arrival, not by run id, which is why runs are ordered here.
+    Everything that has arrived is stored first. A run is then merged whole,
+    from however many micro-batches it came in, and logged (applied, or skipped
+    with its reason). Rows that arrive for a run after its merge are merged when
+    they come. A restart resumes at the first run not yet logged.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        done = _applied_runs(spark, log_table)
-        runs = sorted(r.run_id for r in batch.select("run_id").distinct().collect())
-        for run_id in runs:
-            if run_id in done:
-                continue
-            rows = feeds.customer_batch(batch, run_id).persist()
-            try:
-                check = check_batch(rows)
-                if check.fit:
-                    merged = apply_batch(wh.read(C.DIM_CUSTOMER), rows, run_id, check)
-                    switch_table_location(spark, wh.table(C.DIM_CUSTOMER), merged,
-                                          wh.location(C.DIM_CUSTOMER))
-                reason = None if check.fit else ",".join(check.reasons())
-                spark.createDataFrame([(run_id, check.fit, reason, batch_id)],
-                                      "run_id string, applied boolean, reason string, batch_id bigint"
-                                      ).write.insertInto(log_table)
-            finally:
-                rows.unpersist()
-
-    _run(stream.writeStream.foreachBatch(write), checkpoint)
+    landed = _kept_batches(stream, f"{wh.location('customer_landing')}", checkpoint)
+    done = _progress(spark, log_table)
+    for run_id, batch_id in sorted(_last_batches(landed).items()):
+        after = done.get(run_id, (-1, 0))[0]
+        if batch_id > after:
+            check = _merge_landed(spark, landed, wh, run_id, after)
+            _log_run(spark, log_table, run_id, check, batch_id, 0)
     return wh.read(C.DIM_CUSTOMER)
 
 
-def create_run_log(spark: SparkSession, wh: C.Warehouse, name: str = "run_log") -> str:
-    table = wh.table(name)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (run_id string, applied boolean, reason string, "
-              f"batch_id bigint) USING parquet LOCATION '{wh.location(name)}'")
-    return table
-
-
 def sales_mart_runs(spark: SparkSession, customer_stream: DataFrame, orders_location: str,
                     wh: C.Warehouse, checkpoint: str, log_table: str) -> DataFrame:
     """Per run, in run order: merge the run's customers, then replace gold partition R.
 
-    The customer stream drives the runs; the run's orders come from the
-    ingested order stream (pruned to partition R). Runs already in the log
-    are not processed again, so a restart resumes at the first run not done.
+    A run of either feed gets its partition. Its orders come from the ingested
+    order stream (pruned to partition R), and the partition is counted again
+    when more of its orders or customers arrive.
     """
-
-    def process(run_id: str, rows: DataFrame, batch_id: int) -> None:
-        check = check_batch(rows)
-        if check.fit:
-            merged = apply_batch(wh.read(C.DIM_CUSTOMER), rows, run_id, check)
-            switch_table_location(spark, wh.table(C.DIM_CUSTOMER), merged, wh.location(C.DIM_CUSTOMER))
-        orders = (read_ingested(spark, orders_location).where(F.col("partition") == run_id)
-                  .select(S.names(S.ORDER_SOURCE)))
-        mart = sales_mart(orders, wh.read(C.DIM_CUSTOMER))
-        replace_partition(spark, wh.table(C.SALES_MART),
-                          mart.withColumn("etl_inserted", F.current_timestamp()), run_id)
-        spark.createDataFrame([(run_id, check.fit, None if check.fit else ",".join(check.reasons()),
-                                batch_id)],
-                              "run_id string, applied boolean, reason string, batch_id bigint"
-                              ).write.insertInto(log_table)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        done = _applied_runs(spark, log_table)
-        for run_id in sorted(r.run_id for r in batch.select("run_id").distinct().collect()):
-            if run_id in done:
-                continue
-            rows = feeds.customer_batch(batch, run_id).persist()
-            try:
-                process(run_id, rows, batch_id)
-            finally:
-                rows.unpersist()
-
-    _run(customer_stream.writeStream.foreachBatch(write), checkpoint)
+    landed = _kept_batches(customer_stream, f"{wh.location('customer_landing')}", checkpoint)
+    customers = _last_batches(landed)
+    ingested = read_ingested(spark, orders_location)
+    orders = {r["partition"]: r["count"] for r in ingested.groupBy("partition").count().collect()}
+    done = _progress(spark, log_table)
+    for run_id in sorted(customers.keys() | orders.keys()):
+        after, counted = done.get(run_id, (-1, -1))
+        batch_id, order_rows = customers.get(run_id, -1), orders.get(run_id, 0)
+        if batch_id <= after and order_rows == counted:
+            continue
+        check = _merge_landed(spark, landed, wh, run_id, after) if batch_id > after else None
+        rows = ingested.where(F.col("partition") == run_id).select(S.names(S.ORDER_SOURCE))
+        replace_partition(spark, wh.table(C.SALES_MART), sales_mart(rows, wh.read(C.DIM_CUSTOMER))
+                          .withColumn("etl_inserted", F.current_timestamp()), run_id)
+        _log_run(spark, log_table, run_id, check, batch_id, order_rows)
     return wh.read(C.SALES_MART).select("partition", "deliver_date", "state_id", "num_orders")

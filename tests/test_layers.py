@@ -62,3 +62,21 @@ def test_failed_gate_stores_results_and_writes_nothing(spark, odd):
         job.run_layer("bronze", run_id)
     assert wh.read(C.VALIDATION_RESULTS).where(F.col("run_id") == run_id).count() == 2
     assert wh.read(C.CUSTOMER).count() == 0 and wh.read(C.ORDERS).count() == 0
+
+
+def test_run_found_in_the_order_feed_only_is_published(spark, tiny):
+    wh, full = _job(spark, tiny, "test-layers-orders-only")
+    first, second = feeds.run_ids(full.order_feed)[:2]
+    job = SalesMartJob(spark, wh, full.customer_feed.where(F.col("run_id") == first),
+                       full.order_feed.where(F.col("run_id").isin(first, second)))
+    together = {r.run_id: r.status for r in job.run_all().collect()}
+    _, alone = _job(spark, tiny, "test-layers-orders-only-b")
+    alone.customer_feed, alone.order_feed = job.customer_feed, job.order_feed
+    for run_id in (first, second):
+        try:
+            for layer in alone.LAYERS:
+                alone.run_layer(layer, run_id)
+            expected = "published"
+        except Q.QualityGateFailed:
+            expected = f"{layer}_failed"
+        assert together[run_id] == expected

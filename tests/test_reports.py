@@ -53,3 +53,15 @@ def test_dim_integrity_matches_expected_sql_on_dirty_rows(spark):
     expected = sorted((r[0], r[2]) for r in con.sql(reports.DIM_INTEGRITY_REPORT_SQL).fetchall())
     got = sorted((r.id, r.violation) for r in reports.dim_integrity(dim).collect())
     assert got == expected and len(got) > 0
+
+
+def test_late_rows_do_not_depend_on_the_session_time_zone(spark):
+    # Made up for the test: the placing hour does not exist in New York.
+    rows = spark.sql("SELECT 'o' order_id, 'r' run_id, timestamp_ntz'2025-03-09 02:30:00' datetime_order_placed, "
+                     "timestamp_ntz'2025-04-08 04:30:00.5' landed_at")
+    before, lags = spark.conf.get("spark.sql.session.timeZone"), []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        lags.append(reports.late_rows(rows).first()["lag_hours"])
+    spark.conf.set("spark.sql.session.timeZone", before)
+    assert lags == [722 + 0.5 / 3600] * 2

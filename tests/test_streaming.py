@@ -60,3 +60,40 @@ def test_latest_orders_independent_of_batch_size(spark, tiny):
         results.append(rows_of(SJ.latest_orders(spark, stream, root, f"{root}/chk")))
     assert results[0] == results[1]
     assert len(results[0]) == of.where("order_id IS NOT NULL").select("order_id").distinct().count()
+
+
+def test_latest_orders_survive_a_restart(spark, tiny):
+    of = feeds.order_feed(spark, tiny)
+    runs = feeds.run_ids(of)
+    root = new_storage_root(spark, "test-stream-latest-restart")
+    for part in (runs[:10], runs[10:]):
+        _land(of, f"{root}/landing", part)
+        out = SJ.latest_orders(spark, SJ.read_stream(spark, f"{root}/landing", S.ORDER_FEED), root, f"{root}/chk")
+    assert out.count() == of.where("order_id IS NOT NULL").select("order_id").distinct().count()
+
+
+def test_late_parts_of_a_run_and_order_only_runs_reach_the_mart(spark, tiny):
+    # Made up for the test: one run landing in two parts and one without customers.
+    first, second = "2030-01-07-02-00", "2030-01-14-02-00"
+    day = "timestamp_ntz'2030-01-01 00:00:00'"
+    customers = spark.range(1, 3).selectExpr(
+        "id", "'A' first_name", "'B' last_name", "'CA' state_id", f"{day} datetime_created",
+        f"{day} datetime_updated", f"'{first}' run_id", f"{day} landed_at")
+    orders = spark.range(1, 5).selectExpr(
+        "cast(id as string) order_id", "1 + id % 2 customer_id", "'i' item_id", "'n' item_name",
+        f"{day} delivered_on", f"{day} datetime_order_placed",
+        f"if(id = 4, '{second}', '{first}') run_id", f"{day} landed_at")
+    root = new_storage_root(spark, "test-stream-late")
+    wh = C.Warehouse(spark, f"{root}/warehouse")
+    wh.create_tables([C.DIM_CUSTOMER, C.SALES_MART])
+    wh.load_dimension(feeds.dim_customer_base(spark, tiny).limit(0))
+    log = SJ.create_run_log(spark, wh)
+    for customer, placed in (("id = 1", "order_id = '1'"), ("id = 2", "order_id <> '1'")):
+        SJ.stage_by_run(S.bind(customers.where(customer), S.CUSTOMER_FEED), f"{root}/landing/customers")
+        SJ.stage_by_run(S.bind(orders.where(placed), S.ORDER_FEED), f"{root}/landing/orders")
+        SJ.ingest_orders(spark, SJ.read_stream(spark, f"{root}/landing/orders", S.ORDER_FEED),
+                         f"{root}/bronze", f"{root}/chk/orders")
+        mart = SJ.sales_mart_runs(spark, SJ.read_stream(spark, f"{root}/landing/customers", S.CUSTOMER_FEED),
+                                  f"{root}/bronze", wh, f"{root}/chk/mart", log)
+    assert {r.id for r in wh.read(C.DIM_CUSTOMER).collect()} == {1, 2}
+    assert {(r.partition, r.state_id, r.num_orders) for r in mart.collect()} == {(first, "CA", 3), (second, "CA", 1)}
