@@ -74,14 +74,15 @@ class NaiveBayesSvm:
         signs = np.where(labels == 1, 1.0, -1.0)
         # Both classes weigh the same, however rare one is.
         limits = np.where(labels == 1, 1 / max(1, labels.sum()), 1 / max(1, (1 - labels).sum())) * cost * len(rows) / 2
-        scaled = [ratios[row] / np.sqrt(max(1, len(row))) for row in rows]
-        norms = [float(x @ x) + 1 for x in scaled]
+        # Scaled again at each use, as all rows together take much memory.
+        scaled = lambda row: ratios[row] / np.sqrt(max(1, len(row)))
+        norms = [float((scaled(row) ** 2).sum()) + 1 for row in rows]
         weights, self.bias = np.zeros(FEATURES + 2), 0.0
         alphas = np.zeros(len(rows))
         random = np.random.default_rng(11)
         for _ in range(rounds):
             for i in random.permutation(len(rows)).tolist():
-                row, x = rows[i], scaled[i]
+                row, x = rows[i], scaled(rows[i])
                 slack = signs[i] * (weights[row] @ x + self.bias) - 1
                 alpha = min(max(alphas[i] - slack / norms[i], 0.0), limits[i])
                 if alpha != alphas[i]:

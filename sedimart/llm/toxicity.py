@@ -95,8 +95,11 @@ class ExampleIndex:
                  texts: pa.Array, labels: np.ndarray):
         self.vocabulary, self.idf, self.labels, self.ids = vocabulary, idf, labels, ids
         vectors = np.zeros((len(ids), len(vocabulary)), np.float32)
-        for owner, terms, weights in self.vectors(texts):
-            vectors[owner, terms] = weights
+        first = 0
+        for part in text_slices(pa.record_batch({"text": texts}), "text"):
+            for owner, terms, weights in self.vectors(part.column("text")):
+                vectors[first + owner, terms] = weights
+            first += part.num_rows
         # Examples with the same strongest term share blocks, which keeps the maxima telling.
         order = np.lexsort((ids, vectors.argmax(1)))
         self.labels, self.ids = labels[order], ids[order]
