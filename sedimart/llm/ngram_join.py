@@ -136,7 +136,9 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
               .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
               .filter("low < high").select("shingle"))
     met = smallest.join(shared, "shingle").groupBy("doc_id").agg(F.count("*").alias("met"))
-    alive = written(filled.join(met, "doc_id").filter("met > floor(n_shingles / 20)")
+    alive = written(filled.join(met, "doc_id")
+             # As many as the smallest set that could be linked would share.
+             .filter(F.col("met") > F.floor(F.ceil(F.col("n_shingles") * percent / 100) / 20))
              .select("set_key").distinct()
              .join(classes, "set_key").select(F.col("class_id").alias("doc_id")), "shared-documents")
     sets = texts.join(broadcast_if_small(alive), "doc_id", "left_semi").mapInArrow(
