@@ -21,9 +21,10 @@ from sedimart.operators import reports as REP
 from sedimart.operators import scd2
 from sedimart.plans import catalog as C
 from sedimart.plans import views as V
-from sedimart.plans.layers import MissingInput, SalesMartJob, replay_customer_runs
-from sedimart.plans.publish import (audit_stamp, merge_into, replace_partition,
-                                    switch_table_location)
+from sedimart.plans.layers import (SKIP, UPSERT, Dataset, MissingInput, SalesMartJob,
+                                   replay_customer_runs)
+from sedimart.plans.publish import (audit_stamp, merge_into, overwrite_present_partitions,
+                                    replace_partition, switch_table_location)
 from sedimart.session import new_storage_root
 from sedimart.sources import feeds
 from sedimart.sources import schemas as S
@@ -152,11 +153,16 @@ def unique_per_run(spark: SparkSession, d: str) -> DataFrame:
 
 
 def suites_for_run(spark: SparkSession, d: str, run_id: str = FIRST_RUN) -> DataFrame:
-    """Every dataset's suite for one run: bronze batches, merged dimension, fact, mart."""
-    cf, of, _ = _inputs(spark, d)
+    """Every dataset's suite for one run: bronze batches, merged dimension, fact, mart.
+
+    A batch that is unfit for the merge leaves the dimension as it was, and the
+    rules of the later datasets are evaluated against that.
+    """
+    cf, of, stored = _inputs(spark, d)
     customers = feeds.customer_batch(cf, run_id)
     orders = feeds.order_batch(of, run_id)
-    dim = _checkpoint(dimension_after_run(spark, d, run_id))
+    fit = scd2.check_batch(customers).fit
+    dim = _checkpoint(dimension_after_run(spark, d, run_id)) if fit else stored
     fct = FACT.key_lookup(orders, dim)
     mart = FACT.sales_mart(orders, dim)
     parts = [Q.evaluate_suite(customers, C.CUSTOMER, [Q.Rule(Q.NOT_NULL, "id")]),
@@ -171,13 +177,19 @@ def suites_for_run(spark: SparkSession, d: str, run_id: str = FIRST_RUN) -> Data
 
 
 def gate_for_run(spark: SparkSession, d: str, run_id: str = FIRST_RUN) -> DataFrame:
-    """Verdict per dataset; stores every result, then raises if any dataset failed."""
+    """Verdict per dataset; stores every result, then raises if any dataset failed.
+
+    A batch that passes its suite but is unfit for the merge raises as well.
+    """
     results = _checkpoint(suites_for_run(spark, d, run_id))
     wh = C.Warehouse(spark, new_storage_root(spark, "gate"))
     wh.create_tables([C.VALIDATION_RESULTS])
     stamped = Q.stamp_results(spark, results, run_id, "all")
     stamped.select(S.names(S.VALIDATION_RESULT)).write.insertInto(wh.table(C.VALIDATION_RESULTS))
     rows = Q.gate(wh.read(C.VALIDATION_RESULTS))
+    check = scd2.check_batch(feeds.customer_batch(feeds.customer_feed(spark, d), run_id))
+    if not check.fit:
+        raise scd2.BatchRejected(f"customer batch of run {run_id!r} rejected: {', '.join(check.reasons())}")
     return spark.createDataFrame([(r.dataset, r.success) for r in rows], "dataset string, success boolean")
 
 
@@ -263,17 +275,14 @@ def published_layer(spark: SparkSession, d: str, run_id: str = FIRST_RUN) -> Dat
     cf, of, dim = _inputs(spark, d)
     wh = C.new_warehouse(spark, new_storage_root(spark, "publish"), dim_base=dim)
     job = SalesMartJob(spark, wh, cf, of)
-    bronze = job.run_layer("bronze", run_id)
-    changes = scd2.change_set(feeds.customer_batch(cf, run_id), wh.read(C.DIM_CUSTOMER))
-    load = dt.datetime.now(dt.timezone.utc)
-    n_changes = merge_into(spark, wh.table(C.DIM_CUSTOMER),
-                           audit_stamp(changes, run_id, load).select(S.names(S.DIMENSION)),
-                           ["customer_sur_id"], wh.location(C.DIM_CUSTOMER))
-    rows = [(C.CUSTOMER, "replace", bronze.rows_written[C.CUSTOMER]),
-            (C.ORDERS, "replace", bronze.rows_written[C.ORDERS]),
-            ("dim_customer_changes", "upsert", n_changes),
-            (C.DIM_CUSTOMER, "skip", 0)]
-    return spark.createDataFrame(rows, "dataset string, mode string, rows_written bigint")
+    stored = wh.read(C.DIM_CUSTOMER)
+    changes = scd2.change_set(feeds.customer_batch(cf, run_id), stored)
+    datasets = [*job.build_bronze(run_id),
+                Dataset("dim_customer_changes", changes, UPSERT, keys=["customer_sur_id"], table=C.DIM_CUSTOMER),
+                Dataset(C.DIM_CUSTOMER, stored, SKIP)]
+    written = job.publish(datasets, run_id, {})
+    return spark.createDataFrame([(s.name, s.mode, written[s.name]) for s in datasets],
+                                 "dataset string, mode string, rows_written bigint")
 
 
 def _seeded(spark: SparkSession, d: str, purpose: str, gold_history: bool = True):
@@ -336,8 +345,8 @@ def backfill_run(spark: SparkSession, d: str, run_id: str = FIRST_RUN) -> DataFr
 def restart_after_stop(spark: SparkSession, d: str, run_id: str = FIRST_RUN) -> DataFrame:
     """A run stopped after silver, rerun whole under the same id; the dimension after it."""
     wh, job = _seeded(spark, d, "restart")
-    _run_until_failure(job, run_id, ("bronze", "silver"))  # first attempt stops before gold
-    _run_until_failure(job, run_id, job.LAYERS)
+    job.run(run_id, ("bronze", "silver"))  # first attempt stops before gold
+    job.run(run_id)
     return wh.read(C.DIM_CUSTOMER)
 
 
@@ -359,12 +368,15 @@ def merged_dimension(spark: SparkSession, d: str, run_id: str = FIRST_RUN) -> Da
 
 
 def full_history_replay(spark: SparkSession, d: str) -> DataFrame:
-    """Every customer run merged in order, the dimension table switched after each."""
+    """Every customer run merged in order, the dimension table switched after each.
+
+    The table ``replay_log`` beside the dimension tells which runs were skipped and why.
+    """
     cf, _, dim = _inputs(spark, d)
     wh = C.Warehouse(spark, new_storage_root(spark, "replay"))
     wh.create_tables([C.DIM_CUSTOMER])
     wh.load_dimension(dim)
-    replay_customer_runs(spark, wh, cf)
+    replay_customer_runs(spark, wh, cf).write.saveAsTable(wh.table("replay_log"))
     return wh.read(C.DIM_CUSTOMER)
 
 
@@ -460,8 +472,8 @@ def replayed_dimension(spark: SparkSession, d: str) -> DataFrame:
 
 
 def scd2_run_stats(spark: SparkSession, d: str) -> DataFrame:
-    cf, _, dim = _inputs(spark, d)
-    return H.run_stats(cf, dim)
+    cf, _, dim, tl = _history(spark, d)
+    return H.run_stats(cf, dim, tl)
 
 
 def scd2_stale_rows(spark: SparkSession, d: str) -> DataFrame:
@@ -469,10 +481,20 @@ def scd2_stale_rows(spark: SparkSession, d: str) -> DataFrame:
     return H.stale_rows(cf, dim)
 
 
+def _stored_partitions(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Replace the run partitions that ``rows`` hold in a table, and read it back."""
+    wh = C.Warehouse(spark, new_storage_root(spark, name))
+    wh.create_tables([name])
+    load_time = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    overwrite_present_partitions(spark, wh.table(name), rows.withColumn("etl_inserted", load_time))
+    return wh.read(name)
+
+
 def facts_all_runs(spark: SparkSession, d: str) -> DataFrame:
+    """The fact table with one partition per run, as each run left it."""
     _, of, _, tl = _history(spark, d)
-    f = H.facts_all_runs(of, H.segments(tl))
-    return f.select(*S.names(S.FACT), "partition")
+    stored = _stored_partitions(spark, C.FCT_ORDERS, H.facts_all_runs(of, H.segments(tl)))
+    return stored.select(*S.names(S.FACT), "partition")
 
 
 def orphan_orders(spark: SparkSession, d: str) -> DataFrame:
@@ -507,14 +529,12 @@ def gold_rebuild_all_runs(spark: SparkSession, d: str) -> DataFrame:
     lookup, so the join carries one row per customer version and day.
     """
     cf, of, dim, tl = _history(spark, d)
-    f = H.facts_all_runs(of, H.segments(tl))
-    per_key = (f.groupBy("partition", "customer_sur_id",
-                         F.to_date("delivered_on").alias("deliver_date"))
-               .agg(F.count(F.lit(1)).alias("n")))
+    per_key = H.fact_counts(of, H.segments(tl))
     cur = H.final_dimension(cf, dim, tl).where("current").select(
         F.col("customer_sur_id").alias("__k"), "state_id")
     j = per_key.join(cur, per_key["customer_sur_id"] == cur["__k"], "left")
-    return FACT.count_by_date_state(j, weight="n", by=["partition"])
+    stored = _stored_partitions(spark, C.SALES_MART, FACT.count_by_date_state(j, weight="n", by=["partition"]))
+    return stored.select("partition", "deliver_date", "state_id", "num_orders")
 
 
 def point_in_time_fact_lookup(spark: SparkSession, d: str) -> DataFrame:

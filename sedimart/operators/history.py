@@ -56,7 +56,8 @@ def timeline(feed: DataFrame, dim: DataFrame, verdicts: DataFrame | None = None)
     datetime_updated, valid_from, run_id (null for base rows), base_partition,
     prev_max (``M`` before the row), min_base (least update time among the
     id's current base rows), epoch (new versions up to the row),
-    next_new_run / next_new_ts (the first later new version).
+    next_new_run / next_new_ts (the first later new version), next_writer_run
+    (the next run that sets the attributes of the same version).
     """
     verdicts = verdicts if verdicts is not None else run_verdicts(feed)
     # One row per run: bounded by the number of scheduled runs, safe to broadcast.
@@ -86,7 +87,11 @@ def timeline(feed: DataFrame, dim: DataFrame, verdicts: DataFrame | None = None)
             .otherwise(F.lit(STALE)))
     u = u.withColumn("kind", kind)
     is_new = F.col("kind").isin(NEW_ID, NEW_VERSION)
+    # Stale rows write nothing, so they are kept apart within a version.
+    per_key = (Window.partitionBy("id", "customer_sur_id", F.col("kind") == STALE)
+               .orderBy(F.asc_nulls_first("run_id")))
     return u.withColumns({
+        "next_writer_run": F.lead("run_id").over(per_key),
         "min_base": F.min(F.when(F.col("origin") == BASE, ts)).over(by_id),
         "epoch": F.sum(is_new.cast("int")).over(upto),
         "next_new_run": F.min(F.when(is_new, F.col("run_id"))).over(after),
@@ -95,14 +100,8 @@ def timeline(feed: DataFrame, dim: DataFrame, verdicts: DataFrame | None = None)
 
 
 def writers(tl: DataFrame) -> DataFrame:
-    """Rows that set a version's attributes, with the run the next write or close happens.
-
-    Partitioned by (id, key), which the id partitioning already satisfies, so
-    this adds a sort but no shuffle.
-    """
-    w = tl.where(F.col("kind") != STALE)
-    per_key = Window.partitionBy("id", "customer_sur_id").orderBy(F.asc_nulls_first("run_id"))
-    return w.withColumn("next_writer_run", F.lead("run_id").over(per_key))
+    """Rows that set a version's attributes, with the run the next write or close happens."""
+    return tl.where(F.col("kind") != STALE)
 
 
 def segments(tl: DataFrame) -> DataFrame:
@@ -123,7 +122,8 @@ def final_dimension(feed: DataFrame, dim: DataFrame, tl: DataFrame | None = None
     Each version's last writer gives its attributes; the first new version
     after it closes it (``datetime_updated`` and ``valid_to`` set to the new
     time). ``partition`` is the run that last wrote the row, or its stored
-    value if no run touched it. Closed base rows pass through.
+    value if no run touched it. Closed base rows pass through, unless a run
+    brings their version key back: the merge then overwrites them.
     """
     tl = tl if tl is not None else timeline(feed, dim)
     last = writers(tl).where(F.col("next_writer_run").isNull())
@@ -135,7 +135,9 @@ def final_dimension(feed: DataFrame, dim: DataFrame, tl: DataFrame | None = None
         "valid_from",
         F.coalesce(closed_at, far_future()).alias("valid_to"),
         F.coalesce("next_new_run", "run_id", "base_partition").alias("partition"))
-    untouched = dim.where(~F.col("current")).select(S.names(S.DIMENSION))
+    brought_back = writers(tl).where(F.col("origin") == "event").select("customer_sur_id")
+    untouched = (dim.where(~F.col("current")).join(brought_back, "customer_sur_id", "left_anti")
+                 .select(S.names(S.DIMENSION)))
     return untouched.unionByName(versions)
 
 
@@ -147,10 +149,10 @@ def dimension_as_of(dim: DataFrame, instant: str) -> DataFrame:
                     "valid_from", "valid_to"))
 
 
-def run_stats(feed: DataFrame, dim: DataFrame) -> DataFrame:
+def run_stats(feed: DataFrame, dim: DataFrame, tl: DataFrame | None = None) -> DataFrame:
     """Per customer run: applied or skipped, and how its rows were treated."""
     verdicts = run_verdicts(feed)
-    tl = timeline(feed, dim, verdicts)
+    tl = tl if tl is not None else timeline(feed, dim, verdicts)
     ev = tl.where(F.col("origin") == "event")
     kinds = ev.groupBy("run_id").agg(
         *[F.count_if(F.col("kind") == k).alias(k) for k in (NEW_ID, NEW_VERSION, OVERWRITE, STALE)])
@@ -202,6 +204,20 @@ def facts_all_runs(orders_feed: DataFrame, seg: DataFrame) -> DataFrame:
                     F.col("o.run_id").alias("partition"))
 
 
+def fact_counts(orders_feed: DataFrame, seg: DataFrame) -> DataFrame:
+    """Fact rows ``n`` per run (``partition``), version key and delivery date.
+
+    Orders are counted per customer and day before the join, so a customer
+    with many orders reaches it as a few rows.
+    """
+    per_customer = (orders_feed.groupBy("run_id", "customer_id",
+                                        delivery_date("delivered_on").alias("deliver_date"))
+                    .agg(F.count(F.lit(1)).alias("n")))
+    return (_covering(per_customer, seg, "left")
+            .groupBy(F.col("o.run_id").alias("partition"), F.col("s.customer_sur_id"), F.col("o.deliver_date"))
+            .agg(F.sum("o.n").alias("n")))
+
+
 def orphans(orders_feed: DataFrame, seg: DataFrame) -> DataFrame:
     """Order rows with no current customer after their run."""
     j = _covering(orders_feed, seg, "left_anti")
@@ -226,19 +242,23 @@ def marts_all_runs(orders_feed: DataFrame, seg: DataFrame) -> DataFrame:
 
 
 def reconciliation(orders_feed: DataFrame, seg: DataFrame) -> DataFrame:
-    """Per order run: orders, fact rows, mart total and null-state orders."""
-    per_customer = (orders_feed.groupBy("run_id", "customer_id",
-                                        delivery_date("delivered_on").alias("deliver_date"))
-                    .agg(F.count(F.lit(1)).alias("n")))
-    order_rows = per_customer.groupBy("run_id").agg(F.sum("n").cast("long").alias("order_rows"))
-    j = _covering(per_customer, seg, "left")
-    mart = (j.groupBy(F.col("o.run_id").alias("run_id"), F.col("o.deliver_date"), F.col("s.state_id"))
-            .agg(F.sum("o.n").alias("num_orders")))
-    per_run = mart.groupBy("run_id").agg(
-        F.sum("num_orders").cast("long").alias("mart_orders"),
-        F.coalesce(F.sum(F.when(F.col("state_id").isNull(), F.col("num_orders"))), F.lit(0))
-        .cast("long").alias("null_state_orders"))
-    fact_rows = (j.groupBy(F.col("o.run_id").alias("run_id"))
-                 .agg(F.sum("o.n").cast("long").alias("fact_rows")))
+    """Per order run: orders, fact rows, mart total and null-state orders.
+
+    The fact is counted as the orders meet their customers, the mart as the
+    fact's version keys meet the versions, so that a key shared by different
+    versions shows as a difference.
+    """
+    order_rows = orders_feed.groupBy("run_id").agg(F.count(F.lit(1)).alias("order_rows"))
+    fact = fact_counts(orders_feed, seg)
+    fact_rows = fact.groupBy(F.col("partition").alias("run_id")).agg(F.sum("n").alias("fact_rows"))
+    versions = seg.select("customer_sur_id", "state_id", "seg_from", "seg_to").distinct()
+    f, v = fact.alias("f"), versions.alias("v")
+    mart = f.join(v, (F.col("f.customer_sur_id") == F.col("v.customer_sur_id"))
+                  & (F.col("v.seg_from").isNull() | (F.col("v.seg_from") <= F.col("f.partition")))
+                  & (F.col("v.seg_to").isNull() | (F.col("f.partition") < F.col("v.seg_to"))), "left")
+    per_run = mart.groupBy(F.col("f.partition").alias("run_id")).agg(
+        F.sum("f.n").alias("mart_orders"),
+        F.coalesce(F.sum(F.when(F.col("v.state_id").isNull(), F.col("f.n"))), F.lit(0))
+        .alias("null_state_orders"))
     return (order_rows.join(fact_rows, "run_id").join(per_run, "run_id")
             .select("run_id", "order_rows", "fact_rows", "mart_orders", "null_state_orders"))

@@ -54,6 +54,7 @@ class Dataset:
     rules: list[Q.Rule] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     staged_location: str | None = None
+    table: str | None = None  # where it is published, if not under its own name
 
 
 @dataclass
@@ -115,17 +116,18 @@ class LayeredJob:
             if d.mode == SKIP:
                 written[d.name] = 0
                 continue
+            target = d.table or d.name
             if d.mode == REPLACE:
                 stamped = audit_stamp(d.df, run_id, now_utc())
-                replace_partition(self.spark, self.wh.table(d.name), stamped, run_id)
+                replace_partition(self.spark, self.wh.table(target), stamped, run_id)
             elif d.mode == SWITCH:
-                self.spark.sql(f"ALTER TABLE {self.wh.table(d.name)} SET LOCATION '{d.staged_location}'")
-                self.spark.sql(f"REFRESH TABLE {self.wh.table(d.name)}")
+                self.spark.sql(f"ALTER TABLE {self.wh.table(target)} SET LOCATION '{d.staged_location}'")
+                self.spark.sql(f"REFRESH TABLE {self.wh.table(target)}")
             elif d.mode == UPSERT:
-                target_cols = self.spark.table(self.wh.table(d.name)).columns
+                target_cols = self.spark.table(self.wh.table(target)).columns
                 stamped = audit_stamp(d.df, run_id, now_utc()).select(target_cols)
-                counts[d.name] = merge_into(self.spark, self.wh.table(d.name), stamped, d.keys,
-                                            self.wh.location(d.name))
+                counts[d.name] = merge_into(self.spark, self.wh.table(target), stamped, d.keys,
+                                            self.wh.location(target))
             else:
                 raise ValueError(f"unknown publish mode {d.mode!r}")
             written[d.name] = counts.get(d.name) if d.name in counts else d.df.count()
@@ -134,7 +136,8 @@ class LayeredJob:
     def run_layer(self, layer: str, run_id: str) -> LayerOutcome:
         datasets = getattr(self, f"build_{layer}")(run_id)
         for d in datasets:
-            d.df = d.df.persist()
+            if d.mode not in (SWITCH, SKIP):  # those are stored tables already
+                d.df = d.df.persist()
         try:
             rows = self.validate(datasets, run_id, layer)
             counts = {r.dataset: r.element_count for r in rows}
@@ -144,8 +147,12 @@ class LayeredJob:
             for d in datasets:
                 d.df.unpersist()
 
-    def run(self, run_id: str, layers: tuple[str, ...] | None = None) -> dict[str, LayerOutcome]:
-        """Run the layers in order; a failure raises after storing its results."""
+    def run(self, run_id: str | None = None, layers: tuple[str, ...] | None = None) -> dict[str, LayerOutcome]:
+        """Run the layers in order; a failure raises after storing its results.
+
+        The run id defaults to the present minute in UTC, as ``YYYY-MM-DD-HH-MM``.
+        """
+        run_id = run_id or now_utc().strftime("%Y-%m-%d-%H-%M")
         out = {}
         for layer in layers or self.LAYERS:
             out[layer] = self.run_layer(layer, run_id)

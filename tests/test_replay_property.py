@@ -8,7 +8,7 @@ stored dimension with an extra older current row for one id.
 import datetime as dt
 import hashlib
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from sedimart.operators import history as H
@@ -34,14 +34,14 @@ def key(i, t):
 
 
 def base_dimension():
-    """id 1: closed then current; id 2: current plus an older stray current row; id 3: current."""
+    """id 1: closed then current; id 2: current plus an older stray current row; id 3: current; id 4: closed."""
     def row(i, vf, vt, cur, state, part="2024-01-01-00-00"):
         return dict(id=i, customer_sur_id=key(i, vf), first_name=f"f{i}", last_name=f"l{i}", state_id=state,
                     datetime_created=TIMES[0], datetime_updated=vt if not cur else vf, current=cur,
                     valid_from=vf, valid_to=vt if not cur else FAR, partition=part)
     return [row(1, TIMES[0], TIMES[1], False, "A"), row(1, TIMES[1], FAR, True, "B"),
             row(2, TIMES[0], FAR, True, "C"), row(2, TIMES[2], FAR, True, "D"),
-            row(3, TIMES[3], FAR, True, "E")]
+            row(3, TIMES[3], FAR, True, "E"), row(4, TIMES[1], TIMES[2], False, "F")]
 
 
 def brute_force(dim, feed):
@@ -81,6 +81,7 @@ feed_rows = st.lists(
 
 @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
 @given(feed_rows)
+@example([(RUNS[0], 4, TIMES[1], "X")])  # brings a closed version's key back
 def test_one_pass_replay_equals_brute_force(spark, rows):
     feed = [dict(id=i, first_name="n", last_name="m", state_id=state, datetime_created=TIMES[0],
                  datetime_updated=t, run_id=run, landed_at=TIMES[0]) for run, i, t, state in rows]
