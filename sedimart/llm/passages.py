@@ -5,7 +5,8 @@ a band are compared with the first one there, exactly, and linked paragraphs
 form components. Passages copied into the middle of other text have no
 paragraph of their own. For them, every stretch of running text is represented
 by the smallest hash among its windows, so that equal passages collide wherever
-they stand.
+they stand. All windows near a collision are then compared, which finds where
+each passage begins and ends.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window, functions as F
 
 from sedimart.llm.components import connected_components
 from sedimart.llm.ngram_join import similar_pairs
@@ -23,8 +25,8 @@ from sedimart.llm.storage import broadcast_if_small, written
 from sedimart.llm.text import (line_bounds, mix, shingle_hashes, text_slices, window_hashes,
                                 word_hashes)
 
-# Any repeated passage of WINDOW + STRETCH - 1 words is found; one of fewer than
-# WINDOW words never is.
+# Any repeated passage of WINDOW + STRETCH - 1 words is found, as is any repeated
+# line of WINDOW words; a passage of fewer than WINDOW words never is.
 WINDOW, STRETCH = 32, 20
 SHINGLE = 5
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -35,6 +37,14 @@ def tuned_bands(similarity: float, recall: float = 0.98, rows: int = 3) -> int:
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity ** rows)))
 
 
+def _placed(part: pa.RecordBatch, bounds: np.ndarray, hashes: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
+    owner = np.searchsorted(bounds, chosen, "right") - 1
+    return pa.record_batch({
+        "key": hashes[chosen].view(np.int64),
+        "doc_id": part.column("doc_id").take(pa.array(owner)),
+        "start": chosen - bounds[owner]})
+
+
 def _window_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The windows that are smallest in some stretch of their text."""
     for batch in batches:
@@ -54,11 +64,19 @@ def _window_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             smallest = np.lib.stride_tricks.sliding_window_view(padded, STRETCH).argmin(1)
             chosen = np.unique(smallest + np.arange(len(smallest))) - (STRETCH - 1)
             chosen = chosen[(chosen >= 0) & (chosen < len(hashes))]
-            chosen = chosen[hashes[chosen] != none]
-            yield pa.record_batch({
-                "key": hashes[chosen].view(np.int64),
-                "doc_id": part.column("doc_id").take(pa.array(owner[chosen])),
-                "start": chosen - bounds[owner[chosen]]})
+            yield _placed(part, bounds, hashes, chosen[hashes[chosen] != none])
+
+
+def _windows_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All windows that begin less than a stretch away from the given places."""
+    for batch in batches:
+        for part in text_slices(batch, "text"):
+            words, bounds = word_hashes(part.column("text"))
+            places = part.column("places")
+            owner = np.repeat(np.arange(part.num_rows), pc.list_value_length(places).to_numpy())
+            around = (bounds[owner] + places.flatten().to_numpy())[:, None] + np.arange(1 - STRETCH, STRETCH)
+            inside = (around >= bounds[owner][:, None]) & (around + WINDOW <= bounds[owner + 1][:, None])
+            yield _placed(part, bounds, window_hashes(words, WINDOW), np.unique(around[inside]))
 
 
 def _paragraphs(bands: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -107,17 +125,27 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       percent: int = 80, rows: int = 3) -> DataFrame:
     """Where documents repeat a passage that stands elsewhere before.
 
-    Returns ``doc_id, start, end`` in words between white space; ranges may
-    overlap. The first occurrence, by id and then position, is never listed.
+    Returns ``doc_id, start, end`` in words between white space; the ranges of a
+    document do not meet. The first occurrence, by id and then position, is not
+    listed.
     Rows with a null id or text take no part. Ids are integers.
     """
     texts = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
              .dropna())
     windows = texts.mapInArrow(_window_keys, "key long, doc_id long, start long")
-    first = (windows.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+    met = windows.groupBy("key").count().filter("count > 1").select("key")
+    places = written(windows.join(met, "key").groupBy("doc_id")
+                     .agg(F.collect_list(F.col("start").cast("int")).alias("places")), "passage-places")
+    # Equal passages collide at least once in every stretch, so this reaches their ends.
+    near = (texts.join(broadcast_if_small(places, 200_000), "doc_id").select("doc_id", "text", "places")
+            .mapInArrow(_windows_near, "key long, doc_id long, start long"))
+    first = (near.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
              .filter("n > 1").select("key", "first"))
-    copied = (windows.join(first, "key").filter(F.struct("doc_id", "start") != F.col("first"))
-              .select("doc_id", "start", (F.col("start") + WINDOW).alias("end")))
+    # A window may overlap its own first occurrence, which stays whole.
+    kept_until = F.when(F.col("first.doc_id") == F.col("doc_id"), F.col("first.start") + WINDOW)
+    copied = (near.join(first, "key").filter(F.struct("doc_id", "start") != F.col("first"))
+              .select("doc_id", F.greatest("start", kept_until).alias("start"),
+                      (F.col("start") + WINDOW).alias("end")))
 
     # Paragraphs by content, each compared with the first one of every band it shares.
     paragraphs = written(texts.mapInArrow(
@@ -129,18 +157,27 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = written(bands.join(shared, "key").filter("paragraph != right")
                     .select(F.col("paragraph").alias("left"), "right").distinct(), "paragraph-pairs")
     wanted = pairs.select(F.explode(F.array("left", "right")).alias("paragraph")).distinct()
-    places = written(paragraphs.drop("keys").join(wanted, "paragraph"), "paragraph-places")
-    firsts = (places.groupBy("paragraph")
+    compared = written(paragraphs.drop("keys").join(wanted, "paragraph"), "paragraph-places")
+    firsts = (compared.groupBy("paragraph")
               .agg(F.min(F.struct("doc_id", "start", "end", "paragraph")).alias("place"))
               .groupBy("place.doc_id").agg(F.collect_list("place").alias("wanted")))
     sets = (texts.join(broadcast_if_small(firsts, 500_000), "doc_id").select("text", "wanted")
             .mapInArrow(_paragraph_sets, "doc_id long, shingles array<long>"))
     groups = connected_components(similar_pairs(pairs, sets, percent))
-    grouped = places.join(groups.withColumnRenamed("node", "paragraph"), "paragraph")
-    kept = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    grouped = (paragraphs.drop("keys").join(groups.withColumnRenamed("node", "paragraph"), "paragraph", "left")
+               .withColumn("component", F.coalesce("component", "paragraph")))
+    kept = (grouped.groupBy("component").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+            .filter("n > 1").select("component", "first"))
     alike = (grouped.join(kept, "component").filter(F.struct("doc_id", "start") != F.col("first"))
              .select("doc_id", "start", "end"))
-    return copied.union(alike)
+
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (copied.union(alike)
+            .withColumn("apart", F.when(F.col("start") <= reached, 0).otherwise(1))
+            .withColumn("range", F.sum("apart").over(in_order))
+            .groupBy("doc_id", "range").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+            .drop("range"))
 
 
 def _cut(text: str | None, spans: list[dict] | None) -> tuple[str | None, int]:

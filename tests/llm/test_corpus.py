@@ -128,6 +128,25 @@ def test_repeated_passage_is_cut_from_later_documents(make_docs, odd_docs):
     assert passages.without_repeats(odd_docs).count() == odd_docs.count()
 
 
+def test_repeated_passage_goes_whole(make_docs):
+    rows, left = [], {}
+    for i in range(12):
+        passage = prose(500 + i, 51 + 9 * i)
+        rows += [(i, f"{prose(i, 30)} {passage} {prose(50 + i, 30)}"),
+                 (100 + i, f"{prose(100 + i, 25)} {passage} {prose(150 + i, 25)}")]
+        left[100 + i] = f"{prose(100 + i, 25)} {prose(150 + i, 25)}"
+    # Lines are found from 32 words on, and a text that repeats itself keeps the first time.
+    for i in range(12):
+        line = prose(700 + i, 32 + i)
+        rows += [(200 + i, f"{prose(200 + i, 40)}\n{line}\n{prose(250 + i, 40)}"),
+                 (300 + i, f"{prose(300 + i, 40)}\n{line}\n{prose(350 + i, 40)}")]
+        left[300 + i] = f"{prose(300 + i, 40)}\n{prose(350 + i, 40)}"
+    rows.append((400, " ".join([prose(900, 40)] * 3)))
+    left[400] = prose(900, 40)
+    texts = {r["doc_id"]: r["text"] for r in passages.without_repeats(make_docs(rows)).collect()}
+    assert {i: texts[i].split() for i, _ in rows} == {i: left.get(i, text).split() for i, text in rows}
+
+
 def test_fingerprints_follow_text(odd_docs):
     rows = fingerprints.edit_robustness(odd_docs).collect()
     assert len(rows) == odd_docs.count()
