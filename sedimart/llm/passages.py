@@ -1,8 +1,7 @@
 """Remove passages that repeat across documents, keeping the first of each.
 
-Paragraphs that are alike are found by MinHash banding: paragraphs colliding in
-a band are compared with the first one there, exactly, and linked paragraphs
-form components. Passages copied into the middle of other text have no
+Paragraphs that are alike are found by MinHash banding: those that collide with
+another in a band go through the exact n-gram Jaccard join, which groups them. Passages copied into the middle of other text have no
 paragraph of their own. For them, every stretch of running text is represented
 by the smallest hash among its windows, so that equal passages collide wherever
 they stand. All windows near a collision are then compared, which finds where
@@ -19,11 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
-from sedimart.llm.components import connected_components
-from sedimart.llm.ngram_join import similar_pairs
+from sedimart.llm.ngram_join import jaccard_components
 from sedimart.llm.storage import broadcast_if_small, written
-from sedimart.llm.text import (line_bounds, mix, shingle_hashes, text_slices, window_hashes,
-                                word_hashes)
+from sedimart.llm.text import line_bounds, mix, text_slices, window_hashes, word_hashes
 
 # Any repeated passage of WINDOW + STRETCH - 1 words is found, as is any repeated
 # line of WINDOW words; a passage of fewer than WINDOW words never is.
@@ -106,19 +103,16 @@ def _paragraphs(bands: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], I
     return run
 
 
-def _paragraph_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _paragraph_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, "text"):
-            words, bounds = word_hashes(part.column("text"))
-            ids, sets = [], []
-            for first, wanted in zip(bounds.tolist(), part.column("wanted").to_pylist()):
+            ids, found = [], []
+            for text, wanted in zip(part.column("text").to_pylist(), part.column("wanted").to_pylist()):
+                words = _WORD.findall(text)
                 for place in wanted:
-                    found, = shingle_hashes(words[first + place["start"]:first + place["end"]],
-                                            np.array([0, place["end"] - place["start"]]), SHINGLE)
                     ids.append(place["paragraph"])
-                    sets.append(found.view(np.int64))
-            yield pa.record_batch({"doc_id": pa.array(ids, pa.int64()),
-                                   "shingles": pa.array(sets, pa.list_(pa.int64()))})
+                    found.append(" ".join(words[place["start"]:place["end"]]))
+            yield pa.record_batch({"paragraph": pa.array(ids, pa.int64()), "text": pa.array(found, pa.string())})
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -147,24 +141,22 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
               .select("doc_id", F.greatest("start", kept_until).alias("start"),
                       (F.col("start") + WINDOW).alias("end")))
 
-    # Paragraphs by content, each compared with the first one of every band it shares.
+    # Paragraphs by content. One that is alone in all its bands is like no other.
     paragraphs = written(texts.mapInArrow(
         _paragraphs(tuned_bands(percent / 100, rows=rows), rows),
         "paragraph long, doc_id long, start long, end long, keys array<long>"), "paragraphs")
     bands = paragraphs.select("paragraph", F.explode("keys").alias("key"))
-    shared = (bands.groupBy("key").agg(F.min("paragraph").alias("right"), F.max("paragraph").alias("other"))
-              .filter("right < other").select("key", "right"))
-    pairs = written(bands.join(shared, "key").filter("paragraph != right")
-                    .select(F.col("paragraph").alias("left"), "right").distinct(), "paragraph-pairs")
-    wanted = pairs.select(F.explode(F.array("left", "right")).alias("paragraph")).distinct()
-    compared = written(paragraphs.drop("keys").join(wanted, "paragraph"), "paragraph-places")
-    firsts = (compared.groupBy("paragraph")
-              .agg(F.min(F.struct("doc_id", "start", "end", "paragraph")).alias("place"))
-              .groupBy("place.doc_id").agg(F.collect_list("place").alias("wanted")))
-    sets = (texts.join(broadcast_if_small(firsts, 500_000), "doc_id").select("text", "wanted")
-            .mapInArrow(_paragraph_sets, "doc_id long, shingles array<long>"))
-    groups = connected_components(similar_pairs(pairs, sets, percent))
-    grouped = (paragraphs.drop("keys").join(groups.withColumnRenamed("node", "paragraph"), "paragraph", "left")
+    shared = (bands.groupBy("key").agg(F.min("paragraph").alias("low"), F.max("paragraph").alias("high"))
+              .filter("low < high").select("key"))
+    colliding = bands.join(shared, "key").select("paragraph").distinct()
+    firsts = written(paragraphs.drop("keys").join(colliding, "paragraph").groupBy("paragraph")
+                     .agg(F.min(F.struct("doc_id", "start", "end", "paragraph")).alias("place"))
+                     .groupBy("place.doc_id").agg(F.collect_list("place").alias("wanted")), "paragraph-places")
+    compared = written(texts.join(broadcast_if_small(firsts, 500_000), "doc_id").select("text", "wanted")
+                       .mapInArrow(_paragraph_texts, "paragraph long, text string"), "paragraph-texts")
+    groups = (jaccard_components(compared, "paragraph", "text", SHINGLE, percent)
+              .select("paragraph", F.col("component_id").alias("component")))
+    grouped = (paragraphs.drop("keys").join(groups, "paragraph", "left")
                .withColumn("component", F.coalesce("component", "paragraph")))
     kept = (grouped.groupBy("component").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
             .filter("n > 1").select("component", "first"))

@@ -147,6 +147,16 @@ def test_repeated_passage_goes_whole(make_docs):
     assert {i: texts[i].split() for i, _ in rows} == {i: left.get(i, text).split() for i, text in rows}
 
 
+def test_near_copies_of_a_template_are_all_found(make_docs):
+    # Texts on one template are alike, but only each one's near copy is alike enough.
+    rows = []
+    for i in range(150):
+        text = prose(1000, 100) + " " + prose(1100 + i, 15)
+        rows += [(i, text + " first"), (1000 + i, text + " second")]
+    spans = passages.repeated_passages(make_docs(rows)).collect()
+    assert {r["doc_id"] for r in spans if (r["start"], r["end"]) == (0, 116)} == set(range(1000, 1150))
+
+
 def test_fingerprints_follow_text(odd_docs):
     rows = fingerprints.edit_robustness(odd_docs).collect()
     assert len(rows) == odd_docs.count()
