@@ -38,8 +38,17 @@ WIDEST_COLUMN = 40
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>", re.S)
-_UNSEEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
-_START = re.compile(r"\bstart\s*=\s*[\"']?(-?\d{1,9})", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/=][^\s/=]*+)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s\"'][^\s]*)))?")
+_UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\s*(?:!\s*important\s*)?(?:;|$)", re.I)
+_NUMBER = re.compile(r"\s*([-+]?\d{1,9})")
+
+
+def _attributes(text: str) -> dict[str, str]:
+    """Values by lower-case name; of a repeated name the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
 
 
 class _Flow:
@@ -110,12 +119,13 @@ class _Page:
             self.flows[-1].line(1 + (tag in SPACED_BLOCKS and not (tag in ("ul", "ol") and self.lists)))
         if tag in VOID:
             return
-        unseen = tag in HIDDEN or bool(attributes and _UNSEEN.search(attributes))
+        named = _attributes(attributes) if attributes else {}
+        unseen = tag in HIDDEN or "hidden" in named or bool(_UNSEEN.search(named.get("style", "")))
         self.open.append((tag, unseen))
         self.counts[tag] += 1
         self.hidden += unseen
         if tag in ("ul", "ol"):
-            first = _START.search(attributes)
+            first = _NUMBER.match(named.get("start", ""))
             self.lists.append(int(first[1]) if first else 1) if tag == "ol" else self.lists.append(None)
         elif tag == "li" and not self.hidden:
             number = self.lists[-1] if self.lists else None

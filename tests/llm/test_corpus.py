@@ -200,6 +200,9 @@ def test_url_rules_and_parsing(spark):
     ("<p>a<p hidden>b<p>c &amp; d", "a\n\nc & d"),
     ("<ul><li>one<li>two<ol start=3><li>x</ol></ul>after", "- one\n- two\n  3. x\n\nafter"),
     ("<table><tr><th>Name<th>N<tr><td>long name<td>1</table>z", "Name       N\nlong name  1\n\nz"),
-    ("a<script>x<p></script><!-- c -->b", "ab"), ("", ""), (None, None), ("<td>lone", "lone"), ("3 < 4", "3 < 4")])
+    ("a<script>x<p></script><!-- c -->b", "ab"), ("", ""), (None, None), ("<td>lone", "lone"), ("3 < 4", "3 < 4"),
+    ('<p title="a hidden gem" href="/x">a<p alt=\'display:none\'>b<p data-x=hidden>c', "a\n\nb\n\nc"),
+    ('<p class=x HIDDEN>a<p hidden="">b<p style="color:red; Display : none">c<p style=visibility:hidden>d<p>e', "e"),
+    ('<ol title="start=5"><li>a</ol>', "1. a")])
 def test_visible_text(page, text):
     assert html_text.visible_text(page) == text
