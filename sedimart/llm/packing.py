@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Callable, Iterator
 
@@ -18,6 +19,8 @@ from sedimart.llm.text import text_slices
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# Lists the tokens that are added to the vocabulary and stand for a whole string.
+DESCRIPTION = "byte_bpe_50k.json"
 # How the vocabulary's byte-level BPE splits text before merging.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Bins held open by one task, and pieces it sorts by length before placing them.
@@ -30,12 +33,12 @@ REMEMBERED_WORDS = 1 << 18
 class _WordIds(dict):
     """Token ids, as little-endian 32-bit numbers, of words after a space."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int] | None = None):
         super().__init__()
-        self.coder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.coder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added or {})
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.coder.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.coder.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
@@ -56,9 +59,9 @@ def _encode(words: _WordIds, text: str) -> bytes:
     return words.encode(first) + b"".join(map(words.__getitem__, rest))
 
 
-def _tokenise(ranks: Broadcast, capacity: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokenise(vocabulary: Broadcast, capacity: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
-        words = _WordIds(ranks.value)
+        words = _WordIds(*vocabulary.value)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -90,10 +93,13 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     read on Spark's driver only.
     """
     spark = docs.sparkSession
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as lines:
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, VOCABULARY), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    with open(os.path.join(folder, DESCRIPTION), encoding="utf-8") as description:
+        added = {token["content"]: token["id"] for token in json.load(description)["added_tokens"]}
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(_tokenise(spark.sparkContext.broadcast(ranks), capacity, end_id),
+    return texts.mapInArrow(_tokenise(spark.sparkContext.broadcast((ranks, added)), capacity, end_id),
                             "doc_id long, piece int, start long, length long, ids binary")
 
 

@@ -95,6 +95,17 @@ def test_packed_ids_round_trip(odd_docs):
     assert packing.pack_best_fit(packing.token_pieces(odd_docs.limit(0))).count() == 0
 
 
+def test_added_tokens_keep_their_ids(make_docs):
+    from tokenizers import Tokenizer
+    import os
+    coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|><|endoftext|>b c", "a  <|endoftext|>\n b ",
+             "<|endoftext|", "x <|ENDOFTEXT|> y"]
+    for r in packing.token_pieces(make_docs(enumerate(texts))).collect():
+        ids = np.frombuffer(bytes(r["ids"]), "<u4").tolist()
+        assert ids == coder.encode(texts[r["doc_id"]], add_special_tokens=False).ids + [2]
+
+
 def test_words_merge_alone_only_where_the_split_allows(odd_docs):
     with open(__import__("os").environ["TOKENIZER_DIR"] + "/" + packing.VOCABULARY, "rb") as lines:
         import base64
