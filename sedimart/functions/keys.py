@@ -33,6 +33,23 @@ def delivery_date(ts_col: Column | str) -> Column:
     return ts_c.cast("timestamp_ntz").cast("date")
 
 
+def elapsed_micros(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from one timestamp without time zone to another.
+
+    Plain subtraction, in which every day has 24 hours: the session's time zone
+    does not matter.
+    """
+    start_c = F.col(start) if isinstance(start, str) else start
+    end_c = F.col(end) if isinstance(end, str) else end
+    lag = end_c - start_c
+
+    def part(unit: str, micros: int) -> Column:
+        return (F.extract(F.lit(unit), lag).cast("decimal(20,6)") * micros).cast("long")
+
+    return (part("DAY", 86_400_000_000) + part("HOUR", 3_600_000_000)
+            + part("MINUTE", 60_000_000) + part("SECOND", 1_000_000))
+
+
 _RUN_ID_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})-(\d{2})-(\d{2})$"
 
 

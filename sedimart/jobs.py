@@ -23,14 +23,14 @@ from sedimart.plans import catalog as C
 from sedimart.plans import views as V
 from sedimart.plans.layers import (SKIP, UPSERT, Dataset, MissingInput, SalesMartJob,
                                    replay_customer_runs)
-from sedimart.plans.publish import (audit_stamp, merge_into, overwrite_present_partitions,
-                                    replace_partition, switch_table_location)
+from sedimart.plans.publish import audit_stamp, merge_into, overwrite_present_partitions, replace_partition
 from sedimart.session import new_storage_root
 from sedimart.sources import feeds
 from sedimart.sources import schemas as S
 
 FIRST_RUN = "2025-01-06-02-00"
 SECOND_RUN = "2025-01-13-02-00"
+STOP = "2025-04-14-02-00"
 AS_OF = "2025-04-01 00:00:00"
 
 
@@ -55,7 +55,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 def dimension_after_run(spark: SparkSession, d: str, run_id: str = FIRST_RUN) -> DataFrame:
     """The stored dimension with one run's customer batch merged (not written)."""
     cf, _, dim = _inputs(spark, d)
-    return scd2.apply_batch(dim, feeds.customer_batch(cf, run_id), run_id, stage=False)
+    return scd2.apply_batch(dim, feeds.customer_batch(cf, run_id), run_id)
 
 
 def _history(spark: SparkSession, d: str):
@@ -318,6 +318,41 @@ def layered_run(spark: SparkSession, d: str) -> DataFrame:
     return _checkpoint(job.run_all())
 
 
+def layered_run_incremental(spark: SparkSession, d: str, stop: str = STOP) -> DataFrame:
+    """Every run, stopped before the gold layer of run ``stop`` and then resumed."""
+    wh, job = _seeded(spark, d, "resumed")
+    job.run_all([r for r in feeds.run_ids(job.customer_feed, job.order_feed) if r < stop])
+    _run_until_failure(job, stop, ("bronze", "silver"))
+    # A job that knows nothing but what is stored.
+    return _checkpoint(SalesMartJob(spark, wh, job.customer_feed, job.order_feed).resume())
+
+
+def warehouse_reopen(spark: SparkSession, d: str) -> DataFrame:
+    """Every run, then the catalog is lost; row counts per partition as a new session reads them."""
+    wh, job = _seeded(spark, d, "reopened")
+    wh.create_interface_view()
+    job.run_all()
+    wh.drop_interface_view()
+    wh.drop_tables()
+    reopened = C.open_warehouse(spark.newSession(), wh.root)
+    counts = V.stored_rows({name: reopened.read(name) for name in
+                            (C.CUSTOMER, C.ORDERS, C.DIM_CUSTOMER, C.FCT_ORDERS, C.SALES_MART)}
+                           | {"interface_view": reopened.shown_run()})
+    path = f"{wh.root}/stored_rows"
+    counts.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def dimension_split_storage(spark: SparkSession, d: str) -> DataFrame:
+    """The stored closed and current versions after every customer run."""
+    cf, _, dim = _inputs(spark, d)
+    wh = C.Warehouse(spark, new_storage_root(spark, "split"))
+    wh.create_tables([C.DIM_CUSTOMER])
+    wh.load_dimension(dim)
+    log = replay_customer_runs(spark, wh, cf)
+    return wh.dimension.growth(log.select("run_id"))
+
+
 def layered_validation_log(spark: SparkSession, d: str) -> DataFrame:
     wh, job = _seeded(spark, d, "vlog")
     job.run_all()
@@ -358,8 +393,7 @@ def merged_dimension(spark: SparkSession, d: str, run_id: str = FIRST_RUN) -> Da
     wh.load_dimension(dim)
     batch = feeds.customer_batch(cf, run_id)
     # Raises BatchRejected, leaving the stored dimension as it was.
-    rows = scd2.apply_batch(wh.read(C.DIM_CUSTOMER), batch, run_id)
-    switch_table_location(spark, wh.table(C.DIM_CUSTOMER), rows, wh.location(C.DIM_CUSTOMER))
+    wh.dimension.commit(wh.dimension.merge(batch, run_id), run_id)
     merged = wh.read(C.DIM_CUSTOMER)
     check = Q.evaluate_suite(merged, C.DIM_CUSTOMER, [Q.Rule(Q.NOT_NULL, "id")]).collect()
     if not all(r.success for r in check):

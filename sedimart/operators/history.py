@@ -54,9 +54,7 @@ def timeline(feed: DataFrame, dim: DataFrame, verdicts: DataFrame | None = None)
 
     Columns: origin, kind, id, customer_sur_id (the version key), attributes,
     datetime_updated, valid_from, run_id (null for base rows), base_partition,
-    prev_max (``M`` before the row), min_base (least update time among the
-    id's current base rows), epoch (new versions up to the row),
-    next_new_run / next_new_ts (the first later new version), next_writer_run
+    prev_max (``M`` before the row), next_new_run / next_new_ts (the first later new version), next_writer_run
     (the next run that sets the attributes of the same version).
     """
     verdicts = verdicts if verdicts is not None else run_verdicts(feed)
@@ -76,7 +74,6 @@ def timeline(feed: DataFrame, dim: DataFrame, verdicts: DataFrame | None = None)
     by_id = Window.partitionBy("id")
     ordered = by_id.orderBy(F.asc_nulls_first("run_id"))
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = ordered.rowsBetween(1, Window.unboundedFollowing)
     ts = F.col("datetime_updated")
     u = u.withColumn("prev_max", F.max(ts).over(before))
@@ -92,8 +89,6 @@ def timeline(feed: DataFrame, dim: DataFrame, verdicts: DataFrame | None = None)
                .orderBy(F.asc_nulls_first("run_id")))
     return u.withColumns({
         "next_writer_run": F.lead("run_id").over(per_key),
-        "min_base": F.min(F.when(F.col("origin") == BASE, ts)).over(by_id),
-        "epoch": F.sum(is_new.cast("int")).over(upto),
         "next_new_run": F.min(F.when(is_new, F.col("run_id"))).over(after),
         "next_new_ts": F.min(F.when(is_new, ts)).over(after),
     })
@@ -116,29 +111,41 @@ def segments(tl: DataFrame) -> DataFrame:
         F.coalesce("next_writer_run", "next_new_run").alias("seg_to"))
 
 
-def final_dimension(feed: DataFrame, dim: DataFrame, tl: DataFrame | None = None) -> DataFrame:
-    """The dimension after every customer run, rejected batches skipped.
+def versions(tl: DataFrame) -> DataFrame:
+    """Every version that was current before the first run or written by one, as the last run left it.
 
     Each version's last writer gives its attributes; the first new version
     after it closes it (``datetime_updated`` and ``valid_to`` set to the new
     time). ``partition`` is the run that last wrote the row, or its stored
-    value if no run touched it. Closed base rows pass through, unless a run
-    brings their version key back: the merge then overwrites them.
+    value if no run touched it.
     """
-    tl = tl if tl is not None else timeline(feed, dim)
     last = writers(tl).where(F.col("next_writer_run").isNull())
     closed_at = F.col("next_new_ts")
-    versions = last.select(
+    return last.select(
         "id", "customer_sur_id", "first_name", "last_name", "state_id", "datetime_created",
         F.coalesce(closed_at, F.col("datetime_updated")).alias("datetime_updated"),
         closed_at.isNull().alias("current"),
         "valid_from",
         F.coalesce(closed_at, far_future()).alias("valid_to"),
         F.coalesce("next_new_run", "run_id", "base_partition").alias("partition"))
-    brought_back = writers(tl).where(F.col("origin") == "event").select("customer_sur_id")
-    untouched = (dim.where(~F.col("current")).join(brought_back, "customer_sur_id", "left_anti")
+
+
+def delivered_keys(tl: DataFrame) -> DataFrame:
+    """Version keys that the runs write, each with the first run to do so."""
+    return (writers(tl).where(F.col("origin") == "event")
+            .groupBy("customer_sur_id").agg(F.min("run_id").alias("run_id")))
+
+
+def final_dimension(feed: DataFrame, dim: DataFrame, tl: DataFrame | None = None) -> DataFrame:
+    """The dimension after every customer run, rejected batches skipped.
+
+    Closed base rows pass through, unless a run brings their version key back:
+    the merge then overwrites them.
+    """
+    tl = tl if tl is not None else timeline(feed, dim)
+    untouched = (dim.where(~F.col("current")).join(delivered_keys(tl), "customer_sur_id", "left_anti")
                  .select(S.names(S.DIMENSION)))
-    return untouched.unionByName(versions)
+    return untouched.unionByName(versions(tl))
 
 
 def dimension_as_of(dim: DataFrame, instant: str) -> DataFrame:
@@ -171,16 +178,13 @@ def run_stats(feed: DataFrame, dim: DataFrame, tl: DataFrame | None = None) -> D
 
 
 def stale_rows(feed: DataFrame, dim: DataFrame) -> DataFrame:
-    """Applied batch rows older than every current version of their id.
+    """Applied batch rows older than the newest current version of their id.
 
-    Before the id's first new version its current rows are the stored ones
-    (possibly several); afterwards there is exactly one, at ``prev_max``.
+    Where an id has two current versions, a row between their times, or as old
+    as the older one, is stale too: the merge ignores it.
     """
-    tl = timeline(feed, dim)
-    stale = tl.where((F.col("kind") == STALE)
-                     & ((F.col("epoch") > 0) | (F.col("datetime_updated") < F.col("min_base"))))
-    return stale.select("run_id", "id", "datetime_updated",
-                        F.col("prev_max").alias("current_updated"))
+    return timeline(feed, dim).where(F.col("kind") == STALE).select(
+        "run_id", "id", "datetime_updated", F.col("prev_max").alias("current_updated"))
 
 
 def _covering(orders: DataFrame, seg: DataFrame, how: str) -> DataFrame:

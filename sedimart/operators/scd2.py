@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sedimart.functions.keys import far_future, surrogate_key
-from sedimart.session import new_storage_root
 from sedimart.sources import schemas as S
 
 
@@ -245,30 +244,22 @@ def dimension_changes(batch: DataFrame, dim: DataFrame, run_id: str,
             .select(*S.names(S.DIMENSION), "__insert"))
 
 
-def apply_batch(dim: DataFrame, batch: DataFrame, run_id: str,
-                check: BatchCheck | None = None, stage: bool = True) -> DataFrame:
-    """The dimension after merging one batch; the caller materialises the result.
-
-    Raises :class:`BatchRejected` for a batch with a null id, a null time or
-    a repeated id, before anything is computed from the dimension. Stored
-    rows whose key has a change row take it (a join against the change
-    rows, which Spark broadcasts when they are small); change rows with a new
-    key are appended. Nothing is deleted. Without ``stage`` the change rows are
-    computed where they are used, and no shared folder is needed.
-    """
+def checked(batch: DataFrame, run_id: str, check: BatchCheck | None = None) -> BatchCheck:
+    """The batch's check; raises :class:`BatchRejected` for one that is unfit."""
     check = check or check_batch(batch)
     if not check.fit:
         raise BatchRejected(
             f"customer batch of run {run_id!r} rejected: {', '.join(check.reasons())}")
-    spark = dim.sparkSession
-    # The change rows feed both sides of the merge: write them once (they are
-    # batch-sized) below the shared checkpoint folder and read them back,
-    # which also cuts the lineage a lost executor would have to replay.
-    changes = dimension_changes(batch, dim, run_id)
-    if stage:
-        staged = new_storage_root(spark, "changes")
-        changes.write.parquet(staged)
-        changes = spark.read.parquet(staged)
+    return check
+
+
+def merge_changes(dim: DataFrame, changes: DataFrame) -> DataFrame:
+    """Upsert ``changes`` (see :func:`dimension_changes`) on ``customer_sur_id``.
+
+    Stored rows whose key has a change row take it (a join against the change
+    rows, which Spark broadcasts when they are small); change rows marked
+    ``__insert`` are appended. Nothing is deleted.
+    """
     cols = S.names(S.DIMENSION)
     updates = changes.where(~F.col("__insert")).select(
         *[F.col(c).alias(f"__u_{c}") for c in cols])
@@ -279,6 +270,16 @@ def apply_batch(dim: DataFrame, batch: DataFrame, run_id: str,
     return S.bind(kept, S.DIMENSION).unionByName(inserts)
 
 
+def apply_batch(dim: DataFrame, batch: DataFrame, run_id: str, check: BatchCheck | None = None) -> DataFrame:
+    """The dimension after merging one batch, computed where it is used.
+
+    Raises :class:`BatchRejected` for a batch with a null id, a null time or
+    a repeated id, before anything is computed from the dimension.
+    """
+    checked(batch, run_id, check)
+    return merge_changes(dim, dimension_changes(batch, dim, run_id))
+
+
 # Expected-result SQL (DuckDB dialect) for one batch, the first run's, against the
 # stored dimension. ``FIRST_RUN_BATCH`` is the batch; the merge assumes a fit
 # batch (no null id or time, no repeated id).

@@ -3,7 +3,9 @@
 Tables are external Parquet tables under one storage root, written and read
 through the catalog by name. The run-partitioned tables use a static
 ``partition`` string column holding the run id (never an event date); the
-dimension is unpartitioned and is replaced by switching its location.
+dimension keeps its closed and current versions apart (see
+:mod:`sedimart.plans.dimension`). Definitions live in the catalog and rows in
+files, so a warehouse whose catalog is lost can be opened again over its root.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sedimart.plans.publish import switch_table_location
+from sedimart.plans.dimension import SplitDimension
+from sedimart.session import make_folder
 from sedimart.sources import schemas as S
 
 CUSTOMER, ORDERS, DIM_CUSTOMER, FCT_ORDERS, SALES_MART = (
@@ -38,7 +41,12 @@ def _ident(name: str) -> str:
 
 
 class Warehouse:
-    """One storage root holding a database of layer tables and a consumer database."""
+    """One storage root holding a database of layer tables and a consumer database.
+
+    A table's files lie at ``<root>/<table>``, whatever the databases are called.
+    The databases' own folders stay empty, so that dropping a database, which
+    removes its folder, takes no rows with it.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None,
                  consumer_database: str | None = None):
@@ -47,13 +55,17 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database or f"sales_{suffix}"
         self.consumer_database = consumer_database or f"sales_consumer_{suffix}"
+        self.dimension = SplitDimension(spark, _ident(self.database), DIM_CUSTOMER, self.location(DIM_CUSTOMER))
 
     # names and locations
     def table(self, name: str) -> str:
         return f"{_ident(self.database)}.{_ident(name)}"
 
     def location(self, name: str) -> str:
-        return f"{self.root}/{self.database}/{name}"
+        return f"{self.root}/{name}"
+
+    def _create_database(self, name: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(name)} LOCATION '{self.root}/databases/{name}'")
 
     @property
     def view(self) -> str:
@@ -71,17 +83,29 @@ class Warehouse:
     def create_tables(self, names: list[str] | None = None) -> DataFrame:
         """(Re)create the layer tables; returns (table, column, type) rows."""
         spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(self.database)} "
-                  f"LOCATION '{self.root}/{self.database}'")
+        self._create_database(self.database)
         for name in names or list(TABLES):
+            if name == DIM_CUSTOMER:
+                self.dimension.create()
+                continue
             schema, partitioned = TABLES[name]
             spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")
-            location = self.location(name) + ("" if partitioned else "/v-initial")
             part = " PARTITIONED BY (`partition`)" if partitioned else ""
             spark.sql(f"CREATE TABLE {self.table(name)} ({S.ddl(schema)}) USING parquet"
-                      f"{part} LOCATION '{location}'")
+                      f"{part} LOCATION '{self.location(name)}'")
         return self.describe(names)
 
+    def recover(self) -> None:
+        """Find the partitions of all tables again from the files under the root.
+
+        Nothing is rewritten or loaded. A partition that no commit of the
+        dimension lists stays invisible.
+        """
+        tables = {self.table(name): self.location(name) for name, (_, partitioned) in TABLES.items() if partitioned}
+        for table, folder in {**tables, self.dimension.versions: f"{self.dimension.location}/versions"}.items():
+            make_folder(self.spark, folder)  # a table never written to has none
+            self.spark.sql(f"MSCK REPAIR TABLE {table}")
+
     def describe(self, names: list[str] | None = None) -> DataFrame:
         rows = []
         for name in names or list(TABLES):
@@ -96,7 +120,10 @@ class Warehouse:
         Returns the tables that remain.
         """
         for name in names or list(TABLES):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")
+            if name == DIM_CUSTOMER:
+                self.dimension.drop()
+            else:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")
         remaining = [t.name for t in self.spark.catalog.listTables(self.database)]
         if not remaining:
             self.spark.sql(f"DROP DATABASE IF EXISTS {_ident(self.database)}")
@@ -110,14 +137,18 @@ class Warehouse:
         stored as SQL, so it follows later gold writes.
         """
         spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(self.consumer_database)} "
-                  f"LOCATION '{self.root}/{self.consumer_database}'")
+        self._create_database(self.consumer_database)
         gold = self.table(SALES_MART)
         spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS "
                   f"SELECT state_id, deliver_date AS delivery_date, num_orders FROM {gold} "
                   f"WHERE `partition` = (SELECT max(`partition`) FROM {gold})")
         return self.view
 
+    def shown_run(self) -> DataFrame:
+        """The consumer view's rows with the run id they come from, as ``partition``."""
+        newest = self.read(SALES_MART).agg(F.max("partition").alias("partition"))
+        return self.spark.table(self.view).join(F.broadcast(newest))
+
     def drop_interface_view(self) -> None:
         self.spark.sql(f"DROP VIEW IF EXISTS {self.view}")
         if not self.spark.catalog.listTables(self.consumer_database):
@@ -125,9 +156,8 @@ class Warehouse:
 
     # initial contents
     def load_dimension(self, dim: DataFrame) -> None:
-        """Make ``dim`` the stored dimension (a new folder, then a location switch)."""
-        switch_table_location(self.spark, self.table(DIM_CUSTOMER), S.bind(dim, S.DIMENSION),
-                              self.location(DIM_CUSTOMER))
+        """Make ``dim`` the stored dimension."""
+        self.dimension.load(dim)
 
     def load_gold_history(self, mart: DataFrame) -> None:
         """Append stored gold partitions (run ids kept as text) to the gold table."""
@@ -146,3 +176,12 @@ def new_warehouse(spark: SparkSession, root: str, dim_base: DataFrame | None = N
     if mart_history is not None:
         wh.load_gold_history(mart_history)
     return wh
+
+
+def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """Define the tables and the consumer view again over an existing storage root."""
+    wh = Warehouse(spark, root)
+    wh.create_tables()
+    wh.recover()
+    wh.create_interface_view()
+    return wh

@@ -7,6 +7,8 @@ only for well-formed ``YYYY-MM-DD-HH-MM`` ids (see
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,13 @@ def list_partitions(table: DataFrame, column: str = "partition") -> DataFrame:
             .agg(F.count(F.lit(1)).cast("long").alias("num_rows")))
 
 
+def stored_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows per table and run partition; a partition without rows gives none."""
+    parts = [list_partitions(df).select(F.lit(name).alias("table_name"), "partition",
+                                        F.col("num_rows").alias("row_count")) for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def table_counts(named: dict[str, DataFrame]) -> DataFrame:
     """Row count per named table or view, all counted in one union of aggregates."""
     parts = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count"))

@@ -51,3 +51,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_storage_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one job's tables."""
     return f"{checkpoint_root(spark)}/sedimart-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def _file_system(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder on the storage that its path names, if it is missing."""
+    files, path = _file_system(spark, folder)
+    files.mkdirs(path)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder; callers name only folders that they made themselves."""
+    files, path = _file_system(spark, folder)
+    files.delete(path, True)

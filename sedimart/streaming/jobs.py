@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sedimart.operators.fact import sales_mart
-from sedimart.operators.scd2 import apply_batch, check_batch
+from sedimart.operators.scd2 import check_batch
 from sedimart.plans import catalog as C
-from sedimart.plans.publish import replace_partition, switch_table_location
+from sedimart.plans.publish import replace_partition
 from sedimart.sources import feeds
 from sedimart.sources import schemas as S
 
@@ -152,8 +152,7 @@ def _merge_landed(spark: SparkSession, landed: DataFrame, wh: C.Warehouse, run_i
     try:
         check = check_batch(rows)
         if check.fit:
-            merged = apply_batch(wh.read(C.DIM_CUSTOMER), rows, run_id, check)
-            switch_table_location(spark, wh.table(C.DIM_CUSTOMER), merged, wh.location(C.DIM_CUSTOMER))
+            wh.dimension.commit(wh.dimension.merge(rows, run_id, check), run_id)
         return check
     finally:
         rows.unpersist()

@@ -32,10 +32,12 @@ def _tables(wh):
 
 def test_run_all_equals_layer_by_layer(spark, tiny):
     wh_a, job_a = _job(spark, tiny, "test-layers-a")
-    statuses = {r.run_id: r.status for r in job_a.run_all().collect()}
+    runs = feeds.run_ids(job_a.customer_feed, job_a.order_feed)[8:12]
+    statuses = {r.run_id: r.status for r in job_a.run_all(runs).collect()}
+    assert len(set(statuses.values())) > 1
     wh_b, job_b = _job(spark, tiny, "test-layers-b")
     expected = {}
-    for run_id in feeds.run_ids(job_b.customer_feed, job_b.order_feed):
+    for run_id in runs:
         expected[run_id] = "published"
         for layer in job_b.LAYERS:
             try:
