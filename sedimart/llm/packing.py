@@ -30,44 +30,66 @@ LOOKAHEAD = 1 << 16
 REMEMBERED_WORDS = 1 << 18
 
 
-class _WordIds(dict):
-    """Token ids, as little-endian 32-bit numbers, of words after a space."""
+class TokenCoder(dict):
+    """Token ids, as little-endian 32-bit numbers, of texts and of words after a space."""
 
     def __init__(self, ranks: dict[bytes, int], added: dict[str, int] | None = None):
         super().__init__()
         self.coder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added or {})
 
-    def encode(self, text: str) -> bytes:
-        return np.array(self.coder.encode(text, allowed_special="all"), "<u4").tobytes()
+    def _whole(self, text: str) -> bytes:
+        # A long run of white space would exhaust the stack of the coder's pattern.
+        # Its last character begins a match of its own where a word follows, and no
+        # vocabulary entry is as long as the parts cut here, which are merged alone.
+        ids, start = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            stop = run.end() - (run.end() < len(text))
+            ids += self.coder.encode(text[start:run.start()], allowed_special="all")
+            ids += self._space(text[run.start():stop])
+            start = stop
+        ids += self.coder.encode(text[start:], allowed_special="all")
+        return np.array(ids, "<u4").tobytes()
+
+    def _space(self, run: str) -> list[int]:
+        return self.coder._encode_single_piece(run)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self[word] = self.encode(" " + word)
+        ids = self[word] = self._whole(" " + word)
         return ids
 
+    def encode(self, text: str) -> bytes:
+        # The pattern starts a new match at every space before a non-space, so
+        # words can be merged one by one unless white space meets white space.
+        if _SPACES_MEET.search(text) or text.endswith(" "):
+            return self._whole(text)
+        first, *rest = text.split(" ")
+        return self._whole(first) + b"".join(map(self.__getitem__, rest))
+
 
 _SPACES_MEET = regex.compile(r" \s")
+_LONG_SPACE = regex.compile(r"\s{65536,}")
 
 
-def _encode(words: _WordIds, text: str) -> bytes:
-    # The pattern starts a new match at every space before a non-space, so
-    # words can be merged one by one unless white space meets white space.
-    if _SPACES_MEET.search(text) or text.endswith(" "):
-        return words.encode(text)
-    first, *rest = text.split(" ")
-    return words.encode(first) + b"".join(map(words.__getitem__, rest))
+def vocabulary(tokenizer_dir: str | None = None) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Merge ranks and added tokens, read from ``tokenizer_dir`` (default ``$TOKENIZER_DIR``)."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, VOCABULARY), "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    with open(os.path.join(folder, DESCRIPTION), encoding="utf-8") as description:
+        return ranks, {token["content"]: token["id"] for token in json.load(description)["added_tokens"]}
 
 
-def _tokenise(vocabulary: Broadcast, capacity: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokenise(words: Broadcast, capacity: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
-        words = _WordIds(*vocabulary.value)
+        coder = TokenCoder(*words.value)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in text_slices(batch, "text"):
                 rows = []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    ids = _encode(words, text or "") + end
+                    ids = coder.encode(text or "") + end
                     total = len(ids) // 4
                     start, stop = 0, total if total <= capacity else total % capacity or capacity
                     piece = 0
@@ -93,13 +115,8 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     read on Spark's driver only.
     """
     spark = docs.sparkSession
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, VOCABULARY), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    with open(os.path.join(folder, DESCRIPTION), encoding="utf-8") as description:
-        added = {token["content"]: token["id"] for token in json.load(description)["added_tokens"]}
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(_tokenise(spark.sparkContext.broadcast((ranks, added)), capacity, end_id),
+    return texts.mapInArrow(_tokenise(spark.sparkContext.broadcast(vocabulary(tokenizer_dir)), capacity, end_id),
                             "doc_id long, piece int, start long, length long, ids binary")
 
 
