@@ -40,7 +40,7 @@ class Limits:
     loss_tokens: int = 1024
 
 
-@dataclass
+@dataclass(slots=True)
 class Example:
     """An example, or what is left of it: tokens ``start`` to ``end``, with loss from ``loss_start`` on."""
 
@@ -75,20 +75,21 @@ class ExamplePool:
         self.limits = limits
         self.kinds: dict[tuple[int, int], int] = {}
         self.stacks: list[list[Example]] = []
-        self.demands = np.empty((64, 2))
-        self.waiting = np.zeros(64, bool)
+        # Demands of each kind; infinitely many tokens where no example waits.
+        self.tokens, self.loss = np.full(64, np.inf), np.zeros(64)
         self.size = 0
 
     def add(self, example: Example) -> None:
-        kind = self.kinds.setdefault((example.tokens, example.loss), len(self.kinds))
+        tokens, loss = example.tokens, example.loss
+        kind = self.kinds.setdefault((tokens, loss), len(self.kinds))
         if kind == len(self.stacks):
             self.stacks.append([])
-            if kind == len(self.waiting):
-                self.demands = np.concatenate([self.demands, np.empty_like(self.demands)])
-                self.waiting = np.concatenate([self.waiting, np.zeros_like(self.waiting)])
-            self.demands[kind] = example.tokens, example.loss
+            if kind == len(self.tokens):
+                self.tokens = np.concatenate([self.tokens, np.full(kind, np.inf)])
+                self.loss = np.concatenate([self.loss, np.zeros(kind)])
+            self.loss[kind] = loss
         self.stacks[kind].append(example)
-        self.waiting[kind] = True
+        self.tokens[kind] = tokens
         self.size += 1
 
     def take(self, tokens: int, loss: int, whole: bool = True) -> Example | None:
@@ -96,17 +97,19 @@ class ExamplePool:
 
         Every example takes one segment, so segments do not tell examples apart.
         """
-        demands = self.demands
-        allowed = self.waiting
+        match = self.tokens * (tokens / self.limits.tokens ** 2)
+        match += self.loss * (loss / self.limits.loss_tokens ** 2)
         if whole:
-            allowed = allowed & (demands[:, 0] <= tokens) & (demands[:, 1] <= loss)
-        kinds = np.flatnonzero(allowed)
-        if not len(kinds):
+            np.putmask(match, (self.tokens > tokens) | (self.loss > loss), -1)
+        else:
+            np.putmask(match, np.isinf(self.tokens), -1)
+        kind = int(match.argmax())
+        if match[kind] < 0:
             return None
-        room = np.array([tokens / self.limits.tokens ** 2, loss / self.limits.loss_tokens ** 2])
-        kind = int(kinds[np.argmax(demands[kinds] @ room)])
-        found = self.stacks[kind].pop()
-        self.waiting[kind] = bool(self.stacks[kind])
+        stack = self.stacks[kind]
+        found = stack.pop()
+        if not stack:
+            self.tokens[kind] = np.inf
         self.size -= 1
         return found
 
@@ -148,12 +151,12 @@ def _pack(broadcast: Broadcast, limits: Limits, end_id: int,
         end = np.array([end_id], "<u4").tobytes()
         pool, made = ExamplePool(limits), TaskContext.get().partitionId() << 40
 
-        def sequences(keep: int):
+        def placed(chosen: Iterator[list[Example]]):
             nonlocal made
             rows = []
-            while pool.size > keep:
+            for pieces in chosen:
                 offset = 0
-                for piece in fill_sequence(pool):
+                for piece in pieces:
                     doc_id, ids = piece.key
                     rows.append((doc_id, piece.start, piece.tokens, zlib.crc32(ids[4 * piece.start:4 * piece.end]),
                                  len(ids) // 4, made, offset, piece.loss))
@@ -164,15 +167,32 @@ def _pack(broadcast: Broadcast, limits: Limits, end_id: int,
                                       ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
                                        "offset", "loss_tokens"])
 
+        def fill(keep: int):
+            while pool.size > keep:
+                yield fill_sequence(pool)
+
+        def admitted(example: Example):
+            # What fills a sequence alone matches an empty one best.
+            while example.tokens >= limits.tokens:
+                full, rest = example.cut(limits.tokens)
+                if full.loss > limits.loss_tokens:
+                    break
+                yield [full]
+                example = rest
+            if example.tokens:
+                pool.add(example)
+
         for batch in batches:
             for part in text_slices(batch, "text"):
+                full = []
                 for doc_id, prompt, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "prompt", "text"))):
                     before = coder.encode(prompt) if prompt else b""
                     ids = before + coder.encode(text or "") + end
-                    pool.add(Example((doc_id, ids), 0, len(ids) // 4, len(before) // 4))
+                    full += admitted(Example((doc_id, ids), 0, len(ids) // 4, len(before) // 4))
+                yield from placed(full)
                 if pool.size >= 2 * lookahead:
-                    yield from sequences(lookahead)
-        yield from sequences(0)
+                    yield from placed(fill(lookahead))
+        yield from placed(fill(0))
     return run
 
 
