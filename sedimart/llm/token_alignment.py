@@ -2,8 +2,8 @@
 
 Both tokenise the whole text. Wherever a token of each ends at the same byte and the
 next token of each begins with a space, the text falls into windows that can be aligned
-on their own. Most windows are words that occur again and again, so each task aligns a
-window once and remembers it by its token ids.
+on their own. Most windows are words that occur again and again, so each task gives the
+links of a window once and remembers the window by its token ids.
 
 Counts over the corpus go by distinct windows too: how often two ids are linked follows
 from the windows that link them and from how often those occur.
@@ -14,6 +14,8 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,11 @@ from pyspark.sql import DataFrame, functions as F
 
 from sedimart.llm.packing import TokenCoder, vocabulary
 from sedimart.llm.storage import written
-from sedimart.llm.text import text_slices
+from sedimart.llm.text import mix, text_slices
 
 PIECES = "piece_bpe_32k.model"
 # Distinct windows that a task remembers.
-REMEMBERED_WINDOWS = 1 << 18
+REMEMBERED_WINDOWS = 1 << 20
 # Windows holding at least this share of all are looked up in a broadcast table, which
 # therefore has at most 1 / share rows.
 FREQUENT_SHARE = 1 / 65536
@@ -40,49 +42,64 @@ _PARSED_ARROW = pa.schema([
     ("window", pa.int64()), ("links", pa.list_(pa.int64())), ("occurrences", pa.int64())])
 
 
-def align_window(a_ids: list[int], a_ends: list[int], b_ids: list[int],
-                 b_ends: list[int]) -> tuple[list[str], list[int]]:
-    """Groups of a window, written as ``a1,a2|b1``, and its links as ``a << 32 | b``.
+class Vocabulary:
+    """Bytes of every id, whether they begin with a space, and the id as text with what follows it."""
 
-    Both token lists cover the same bytes. A group ends where a token of each
-    ends; two tokens are linked if their bytes overlap.
+    def __init__(self, tokens: list[bytes], group_end: str):
+        self.tokens = tokens
+        self.lengths = np.array([len(token) for token in tokens])
+        self.spaced = np.array([token[:1] == b" " for token in tokens])
+        # The second half is for the last token of a side of a group.
+        self.names = np.array([f"{i}{mark}" for mark in (",", group_end) for i in range(len(tokens))], object)
+
+
+@dataclass
+class Alignment:
+    """Groups, links and windows of token lists ``a`` and ``b`` that cover the same bytes.
+
+    Texts may follow each other: ``a_texts`` and ``b_texts`` hold the places at which
+    each ends. Two tokens are linked if their bytes overlap, and every stretch between
+    neighbouring token ends, of either side, belongs to one token of each: to one link.
     """
-    groups, links = [], []
-    i = j = first_i = first_j = 0
-    while i < len(a_ids):
-        links.append(a_ids[i] << 32 | b_ids[j])
-        a_end, b_end = a_ends[i], b_ends[j]
-        i += a_end <= b_end
-        j += b_end <= a_end
-        if a_end == b_end:
-            groups.append(",".join(map(str, a_ids[first_i:i])) + "|" + ",".join(map(str, b_ids[first_j:j])))
-            first_i, first_j = i, j
-    return groups, links
-
-
-class _Windows:
-    """Aligned windows of one task, by their token ids."""
-
-    def __init__(self):
-        self.places: dict[tuple[bytes, bytes], int] = {}
-        self.keys: list[int] = []
-        self.texts: list[str] = []
-        self.links: list[list[int]] = []
-        self.groups: list[int] = []
-        self.seen: list[int] = []
-
-    def add(self, key: tuple[bytes, bytes], a_lengths: np.ndarray, b_lengths: np.ndarray) -> int:
-        a, b = (np.frombuffer(ids, "<u4") for ids in key)
-        groups, links = align_window(a.tolist(), np.cumsum(a_lengths[a]).tolist(),
-                                     b.tolist(), np.cumsum(b_lengths[b]).tolist())
-        digest = hashlib.blake2b(len(a).to_bytes(4, "little") + key[0] + key[1], digest_size=8).digest()
-        place = self.places[key] = len(self.keys)
-        self.keys.append(int.from_bytes(digest, "little", signed=True))
-        self.texts.append(";".join(groups))
-        self.links.append(links)
-        self.groups.append(len(groups))
-        self.seen.append(0)
-        return place
+
+    groups: list[str]  # per text
+    n_groups: np.ndarray
+    links: np.ndarray  # as a << 32 | b
+    link_texts: np.ndarray  # links up to the end of each text
+    window_starts: np.ndarray  # first link of each window
+
+    @classmethod
+    def of(cls, a: np.ndarray, b: np.ndarray, a_texts: np.ndarray, b_texts: np.ndarray,
+           a_side: Vocabulary, b_side: Vocabulary) -> Alignment:
+        a_ends, b_ends = np.cumsum(a_side.lengths[a]), np.cumsum(b_side.lengths[b])
+        ends = np.union1d(a_ends, b_ends)
+        links = a[np.searchsorted(a_ends, ends)].astype(np.int64) << 32 | b[np.searchsorted(b_ends, ends)]
+
+        # Groups end where a token of each does.
+        at = np.searchsorted(b_ends, a_ends)
+        a_last = np.flatnonzero(b_ends[at] == a_ends)
+        b_last = at[a_last]
+        group_ends, text_ends = a_ends[a_last], a_ends[a_texts - 1]
+        a_group, b_group = np.searchsorted(a_last, np.arange(len(a))), np.searchsorted(b_last, np.arange(len(b)))
+        names = np.empty(len(a) + len(b), object)
+        a_code, b_code = a.astype(np.int64), b.astype(np.int64)
+        a_code[a_last] += len(a_side.tokens)
+        b_code[b_last] += len(b_side.tokens)
+        names[np.arange(len(a)) + np.append(0, b_last + 1)[a_group]] = a_side.names[a_code]
+        names[np.arange(len(b)) + a_last[b_group] + 1] = b_side.names[b_code]
+        bounds = [0, *(a_texts + b_texts).tolist()]
+        groups = ["".join(names[start:end].tolist())[:-1] for start, end in zip(bounds, bounds[1:])]
+
+        # Windows end at anchors: shared ends before tokens that both begin with a space.
+        inner = np.flatnonzero(a_last + 1 < len(a))
+        anchors = inner[a_side.spaced[a[a_last[inner] + 1]] & b_side.spaced[b[b_last[inner] + 1]]]
+        stops = np.searchsorted(ends, np.union1d(group_ends[anchors], text_ends)) + 1
+        n_groups = np.diff(np.searchsorted(group_ends, text_ends) + 1, prepend=0)
+        return cls(groups, n_groups, links, np.searchsorted(ends, text_ends) + 1, np.append(0, stops[:-1]))
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
 
 
 def _rows(**columns) -> pa.RecordBatch:
@@ -94,71 +111,84 @@ def _rows(**columns) -> pa.RecordBatch:
 def _parse(ranks: Broadcast, model: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         coder = TokenCoder(ranks.value)
-        a_bytes = [b""] * (max(ranks.value.values()) + 1)
-        for token, rank in ranks.value.items():
-            a_bytes[rank] = token
+        a_side = Vocabulary(sorted(ranks.value, key=ranks.value.get), "|")
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model.value)
-        b_bytes = [bytes([int(piece[3:5], 16)]) if pieces.is_byte(i) else piece.replace("▁", " ").encode()
-                   for i, piece in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))]
-        a_lengths, b_lengths = (np.array([len(t) for t in side]) for side in (a_bytes, b_bytes))
-        a_spaced, b_spaced = (np.array([t[:1] == b" " for t in side]) for side in (a_bytes, b_bytes))
-        known, row = _Windows(), TaskContext.get().partitionId() << 40
-
-        def dictionary():
-            if known.keys:
-                yield _rows(window=known.keys, links=known.links, occurrences=known.seen)
-
-        def windows(text: str, b_ids: list[int]) -> tuple[int, int, list[int]] | None:
-            ids = coder.encode(" " + text)
-            if b"".join(map(b_bytes.__getitem__, b_ids)) != b" " + text.encode():
-                return None
-            a, b = np.frombuffer(ids, "<u4"), np.array(b_ids, "<u4")
-            other = b.tobytes()
-            a_ends, b_ends = np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b])
-            found = np.searchsorted(b_ends, a_ends)
-            shared = np.flatnonzero(b_ends[found] == a_ends)
-            # The last shared end is the text's; before it, both next tokens must begin with a space.
-            inner = shared[:-1]
-            inner = inner[a_spaced[a[inner + 1]] & b_spaced[b[found[inner] + 1]]]
-            a_cuts = (4 * np.concatenate([[0], inner + 1, [len(a)]])).tolist()
-            b_cuts = (4 * np.concatenate([[0], found[inner] + 1, [len(b)]])).tolist()
-            places, get = [], known.places.get
-            for a0, a1, b0, b1 in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:]):
-                key = ids[a0:a1], other[b0:b1]
-                place = get(key)
-                places.append(known.add(key, a_lengths, b_lengths) if place is None else place)
-            return len(a), len(b), places
-
+        b_side = Vocabulary([
+            bytes([int(piece[3:5], 16)]) if pieces.is_byte(i) else piece.replace("▁", " ").encode()
+            for i, piece in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))], ";")
+        row = TaskContext.get().partitionId() << 40
+        known: dict[int, int] = {}  # windows whose links were given, and how often they occurred since
+
+        def again():
+            if known:
+                yield _rows(window=list(known), occurrences=list(known.values()))
+
+        def aligned(rows: np.ndarray, ids: list, a_ids: list[bytes], b_ids: list[list[int]]):
+            a = np.frombuffer(b"".join(a_ids), "<u4")
+            b = np.fromiter(chain.from_iterable(b_ids), np.uint32)
+            n_a, n_b = np.array([len(x) // 4 for x in a_ids]), np.array([len(x) for x in b_ids])
+            found = Alignment.of(a, b, np.cumsum(n_a), np.cumsum(n_b), a_side, b_side)
+            # A window's key: its links, weighted by their places in it.
+            sizes = np.diff(found.window_starts, append=len(found.links))
+            place = np.arange(len(found.links)) - np.repeat(found.window_starts, sizes)
+            while place.max() >= len(powers[0]):
+                powers[0] = _powers(2 * len(powers[0]))
+            keys = mix(np.add.reduceat(mix(found.links.view(np.uint64)) * powers[0][place], found.window_starts))
+            keys = keys.view(np.int64)
+
+            text_of = np.searchsorted(found.link_texts, found.window_starts, "right")
+            order = np.lexsort((keys, text_of))
+            new = np.append(True, (np.diff(keys[order]) != 0) | (np.diff(text_of[order]) != 0))
+            first = np.flatnonzero(new)
+            per_text = np.bincount(text_of[order[first]], minlength=len(rows))
+            yield _rows(row=rows, doc_id=ids, n_a=n_a, n_b=n_b, n_groups=found.n_groups,
+                        n_links=np.diff(found.link_texts, prepend=0),
+                        groups_sha256=[hashlib.sha256(text.encode()).hexdigest() for text in found.groups],
+                        windows=_lists(keys[order[first]], per_text),
+                        times=_lists(np.diff(first, append=len(order)).astype(np.int32), per_text))
+
+            distinct, where, times = np.unique(keys, return_index=True, return_counts=True)
+            fresh = np.zeros(len(distinct), bool)
+            for i, (key, n) in enumerate(zip(distinct.tolist(), times.tolist())):
+                if key in known:
+                    known[key] += n
+                else:
+                    known[key], fresh[i] = 0, True
+            where, length = where[fresh], sizes[where[fresh]]
+            if len(where):
+                taken = np.repeat(found.window_starts[where] - np.cumsum(length) + length, length) + np.arange(length.sum())
+                yield _rows(window=distinct[fresh], links=_lists(found.links[taken], length), occurrences=times[fresh])
+
+        powers = [_powers(1 << 10)]
         for batch in batches:
             for part in text_slices(batch, "text"):
                 texts = [text or "" for text in part.column("text").to_pylist()]
-                out = []
-                for doc_id, text, b_ids in zip(part.column("doc_id").to_pylist(), texts,
-                                               pieces.encode(texts, num_threads=1)):
-                    aligned = windows(text, b_ids) if text else None
-                    row += 1
-                    if aligned is None:
-                        out.append((row, doc_id, 0, 0, 0, 0, "", [], []))
-                        continue
-                    n_a, n_b, places = aligned
-                    digest = hashlib.sha256(";".join(map(known.texts.__getitem__, places)).encode()).hexdigest()
-                    distinct, times = np.unique(places, return_counts=True)
-                    distinct, times = distinct.tolist(), times.tolist()
-                    n_groups = n_links = 0
-                    for place, n in zip(distinct, times):
-                        known.seen[place] += n
-                        n_groups += n * known.groups[place]
-                        n_links += n * len(known.links[place])
-                    out.append((row, doc_id, n_a, n_b, n_groups, n_links, digest,
-                                [known.keys[place] for place in distinct], times))
-                yield _rows(**dict(zip(_PARSED_ARROW.names, zip(*out))))
-                if len(known.keys) >= REMEMBERED_WINDOWS:
-                    yield from dictionary()
-                    known = _Windows()
-        yield from dictionary()
+                doc_ids = part.column("doc_id").to_pylist()
+                b_ids = pieces.encode(texts, num_threads=1)
+                # The second tokenizer may not keep a text's bytes.
+                kept = [i for i, text in enumerate(texts) if text and b"".join(
+                    map(b_side.tokens.__getitem__, b_ids[i])) == b" " + text.encode()]
+                if kept:
+                    yield from aligned(row + np.array(kept), [doc_ids[i] for i in kept],
+                                       [coder.encode(" " + texts[i]) for i in kept], [b_ids[i] for i in kept])
+                rest = sorted(set(range(len(texts))) - set(kept))
+                if rest:
+                    none = np.zeros(len(rest), np.int64)
+                    yield _rows(row=row + np.array(rest), doc_id=[doc_ids[i] for i in rest], n_a=none, n_b=none,
+                                n_groups=none, n_links=none, groups_sha256=[""] * len(rest))
+                row += len(texts)
+                if len(known) >= REMEMBERED_WINDOWS:
+                    yield from again()
+                    known.clear()
+        yield from again()
     return run
 
 
+def _powers(size: int) -> np.ndarray:
+    factors = np.full(size, 0x9E3779B97F4A7C15, np.uint64)
+    return np.cumprod(factors, dtype=np.uint64)
+
+
 def align_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  tokenizer_dir: str | None = None) -> DataFrame:
     """Token groups and links of every text under a byte-level and a piece vocabulary.
@@ -180,7 +210,7 @@ def align_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     parsed = written(texts.mapInArrow(_parse(ranks, pieces), _PARSED), "aligned")
 
     windows = written(parsed.filter("window IS NOT NULL").groupBy("window")
-                      .agg(F.sum("occurrences").alias("occurrences"), F.first("links").alias("links")), "windows")
+                      .agg(F.sum("occurrences").alias("occurrences"), F.first("links", ignorenulls=True).alias("links")), "windows")
     linked = windows.select("window", "occurrences", F.explode("links").alias("pair"))
     pairs = linked.groupBy("pair").agg(F.sum("occurrences").alias("n"))
     other = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).alias("b")
