@@ -132,7 +132,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                      .agg(F.collect_list(F.col("start").cast("int")).alias("places")), "passage-places")
     # Equal passages collide at least once in every stretch, so this reaches their ends.
     near = (texts.join(broadcast_if_small(places, 200_000), "doc_id").select("doc_id", "text", "places")
-            .mapInArrow(_windows_near, "key long, doc_id long, start long"))
+            .mapInArrow(_windows_near, "key long, doc_id long, start long")
+            .repartition("key"))  # found once and dealt out once, for both uses below
     first = (near.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
              .filter("n > 1").select("key", "first"))
     # A window may overlap its own first occurrence, which stays whole.
