@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from sedimart.llm.labelled import fit_sigmoid, held_out, labelled_sample, probability
+from sedimart.llm.storage import written
 from sedimart.llm.text import text_slices, word_hashes
 
 # Labelled documents that the model is fitted on, at most.
@@ -128,10 +129,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, label: str = "quality", i
     Returns a row per input row with the id, ``held_out`` and ``score``. A null
     text counts as empty.
     """
-    rows = (labelled_sample(docs, labels, label, training_documents, id_col, text_col)
-            .mapInArrow(_training_rows, "label int, features binary").collect())
-    model = NaiveBayesSvm([np.frombuffer(r["features"], np.int32) for r in rows],
-                          np.array([r["label"] for r in rows], np.int64))
+    sample = written(labelled_sample(docs, labels, label, training_documents, id_col, text_col)
+                     .mapInArrow(_training_rows, "label int, features binary"), "training-rows")
+    # Fetched in parts, as all rows at once would take several times their size on Spark's driver.
+    rows = [(r["label"], np.frombuffer(r["features"], np.int32)) for r in sample.coalesce(16).toLocalIterator()]
+    model = NaiveBayesSvm([features for _, features in rows], np.array([found for found, _ in rows], np.int64))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
     return (texts.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(model)), f"doc_id {kind}, score double")
