@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 
 from sedimart.operators import fact as FACT
 from sedimart.operators import history as H
+from sedimart.operators import order_state as OS
 from sedimart.operators import quality as Q
 from sedimart.operators import reports as REP
 from sedimart.operators import scd2
+from sedimart.operators.profile import column_profile
 from sedimart.plans import catalog as C
 from sedimart.plans import views as V
 from sedimart.plans.layers import (SKIP, UPSERT, Dataset, MissingInput, SalesMartJob,
                                    replay_customer_runs)
 from sedimart.plans.publish import audit_stamp, merge_into, overwrite_present_partitions, replace_partition
+from sedimart.plans.quarantine import QuarantineJob
 from sedimart.session import new_storage_root
 from sedimart.sources import feeds
 from sedimart.sources import schemas as S
@@ -327,6 +330,23 @@ def layered_run_incremental(spark: SparkSession, d: str, stop: str = STOP) -> Da
     return _checkpoint(SalesMartJob(spark, wh, job.customer_feed, job.order_feed).resume())
 
 
+def run_without_id(spark: SparkSession, d: str, source_run: str = FIRST_RUN) -> DataFrame:
+    """One batch through all layers under an id that the job makes; its rows per table."""
+    wh, job = _seeded(spark, d, "unnamed")
+    job.source_run = source_run
+    started = job.run()["bronze"].run_id
+    names = (C.CUSTOMER, C.ORDERS, C.DIM_CUSTOMER, C.FCT_ORDERS, C.SALES_MART)
+    return (V.stored_rows({name: wh.read(name) for name in names}).where(F.col("partition") == started)
+            .withColumnRenamed("table_name", "dataset"))
+
+
+def quarantined_run(spark: SparkSession, d: str) -> DataFrame:
+    """Every run with its unfit rows set aside and orders of unknown customers held back."""
+    cf, of, dim = _inputs(spark, d)
+    wh = C.new_warehouse(spark, new_storage_root(spark, "quarantine"), dim_base=dim)
+    return QuarantineJob(spark, wh, cf, of).run_all()
+
+
 def warehouse_reopen(spark: SparkSession, d: str) -> DataFrame:
     """Every run, then the catalog is lost; row counts per partition as a new session reads them."""
     wh, job = _seeded(spark, d, "reopened")
@@ -505,6 +525,37 @@ def replayed_dimension(spark: SparkSession, d: str) -> DataFrame:
     return H.final_dimension(cf, dim, tl)
 
 
+def dimension_snapshots(spark: SparkSession, d: str) -> DataFrame:
+    """The current customer versions as of every run of either feed."""
+    cf, of, _, tl = _history(spark, d)
+    return H.snapshots(tl, feeds.run_ids(cf, of))
+
+
+def late_version_rebuild(spark: SparkSession, d: str) -> DataFrame:
+    """The stored dimension replaced by one with late versions in their places."""
+    cf, _, dim = _inputs(spark, d)
+    wh = C.Warehouse(spark, new_storage_root(spark, "rebuild"))
+    wh.create_tables([C.DIM_CUSTOMER])
+    wh.load_dimension(dim)
+    wh.load_dimension(H.rebuilt_dimension(cf, wh.read(C.DIM_CUSTOMER)))
+    return wh.read(C.DIM_CUSTOMER)
+
+
+def order_report_to_date(spark: SparkSession, d: str) -> DataFrame:
+    """Orders of all runs per delivery date and state, each counted once."""
+    return OS.report_to_date(feeds.order_feed(spark, d), replayed_dimension(spark, d))
+
+
+def delivery_time_report(spark: SparkSession, d: str) -> DataFrame:
+    """How long deliveries take per month and state."""
+    return OS.delivery_times(feeds.order_feed(spark, d), replayed_dimension(spark, d))
+
+
+def extract_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Every source column of both feeds, run by run."""
+    return column_profile({"customer_feed": feeds.customer_feed(spark, d), "order_feed": feeds.order_feed(spark, d)})
+
+
 def scd2_run_stats(spark: SparkSession, d: str) -> DataFrame:
     cf, _, dim, tl = _history(spark, d)
     return H.run_stats(cf, dim, tl)

@@ -136,6 +136,50 @@ def delivered_keys(tl: DataFrame) -> DataFrame:
             .groupBy("customer_sur_id").agg(F.min("run_id").alias("run_id")))
 
 
+def snapshots(tl: DataFrame, runs: list[str]) -> DataFrame:
+    """The current versions after each of ``runs``, with the values they held then.
+
+    A version repeats for every run during which it stays as it is, so its row is
+    copied once per such run; nothing is merged or joined.
+    """
+    until = F.coalesce("next_writer_run", "next_new_run")
+    held = F.filter(F.array(*map(F.lit, runs)).cast("array<string>"), lambda run: (
+        (F.col("run_id").isNull() | (run >= F.col("run_id"))) & (until.isNull() | (run < until))))
+    return writers(tl).select(
+        F.explode(held).alias("run_id"), "id", "customer_sur_id", "first_name", "last_name", "state_id",
+        "datetime_created", "valid_from")
+
+
+def rebuilt_dimension(feed: DataFrame, dim: DataFrame) -> DataFrame:
+    """The dimension with every version in source time order, however late it was delivered.
+
+    An id and a version time make one version. Its values come from the last run
+    that delivered it, else from the stored row (of several, the one with the
+    greatest key). Each version ends where the next begins, and the last is current.
+    Batches that a merge would reject take no part.
+    """
+    applied = F.broadcast(run_verdicts(feed).where("applied").select("run_id"))  # one row per run
+    values = ["first_name", "last_name", "state_id", "datetime_created"]
+    delivered = feed.join(applied, "run_id", "left_semi").select(
+        "id", F.col("datetime_updated").alias("valid_from"), F.struct(
+            F.lit(True).alias("delivered"), F.col("run_id").alias("partition"), F.lit("").alias("key"), *values).alias("v"))
+    stored = dim.select(
+        "id", "valid_from", F.struct(F.lit(False).alias("delivered"), F.lit("").alias("partition"),
+                                     F.col("customer_sur_id").alias("key"), *values).alias("v"),
+        F.col("partition").alias("stored_partition"))
+    newest = (delivered.withColumn("stored_partition", F.lit(None).cast("string")).unionByName(stored)
+              .groupBy("id", "valid_from")
+              .agg(F.max_by(F.struct("v", "stored_partition"), F.struct("v.delivered", "v.partition", "v.key")).alias("r")))
+    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
+    rows = newest.select("id", "valid_from", "r.v.*", "r.stored_partition", following.alias("next_from"))
+    current = F.col("next_from").isNull()
+    return rows.select(
+        "id", surrogate_key("id", "valid_from").alias("customer_sur_id"), *values,
+        F.coalesce("next_from", "valid_from").alias("datetime_updated"), current.alias("current"), "valid_from",
+        F.coalesce("next_from", far_future()).alias("valid_to"),
+        F.when(F.col("delivered"), F.col("partition")).otherwise(F.col("stored_partition")).alias("partition"))
+
+
 def final_dimension(feed: DataFrame, dim: DataFrame, tl: DataFrame | None = None) -> DataFrame:
     """The dimension after every customer run, rejected batches skipped.
 
@@ -266,3 +310,23 @@ def reconciliation(orders_feed: DataFrame, seg: DataFrame) -> DataFrame:
         .alias("null_state_orders"))
     return (order_rows.join(fact_rows, "run_id").join(per_run, "run_id")
             .select("run_id", "order_rows", "fact_rows", "mart_orders", "null_state_orders"))
+
+
+# Expected-result SQL (DuckDB dialect).
+
+REBUILT_DIMENSION_SQL = """
+WITH per AS (SELECT run_id, id, count(*) AS n, count(*) FILTER (WHERE datetime_updated IS NULL) AS nulls
+             FROM customer_feed GROUP BY run_id, id),
+bad AS (SELECT DISTINCT run_id FROM per WHERE id IS NULL OR n > 1 OR nulls > 0),
+v AS (SELECT id, datetime_updated AS valid_from, first_name, last_name, state_id, datetime_created,
+             run_id AS "partition", 1 AS delivered, run_id AS r, '' AS k
+      FROM customer_feed WHERE run_id NOT IN (SELECT run_id FROM bad)
+      UNION ALL SELECT id, valid_from, first_name, last_name, state_id, datetime_created, "partition", 0, '', customer_sur_id
+      FROM dim_customer_base),
+one AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY id, valid_from ORDER BY delivered DESC, r DESC, k DESC) = 1),
+n AS (SELECT *, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS nxt FROM one)
+SELECT id, md5(CAST(id AS VARCHAR) || CAST(valid_from AS VARCHAR)) AS customer_sur_id, first_name, last_name, state_id,
+       datetime_created, coalesce(nxt, valid_from) AS datetime_updated, nxt IS NULL AS "current", valid_from,
+       coalesce(nxt, TIMESTAMP '2099-01-01 12:00:00') AS valid_to, "partition"
+FROM n
+"""

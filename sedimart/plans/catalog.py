@@ -82,19 +82,21 @@ class Warehouse:
     # DDL
     def create_tables(self, names: list[str] | None = None) -> DataFrame:
         """(Re)create the layer tables; returns (table, column, type) rows."""
-        spark = self.spark
         self._create_database(self.database)
         for name in names or list(TABLES):
             if name == DIM_CUSTOMER:
                 self.dimension.create()
                 continue
-            schema, partitioned = TABLES[name]
-            spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")
-            part = " PARTITIONED BY (`partition`)" if partitioned else ""
-            spark.sql(f"CREATE TABLE {self.table(name)} ({S.ddl(schema)}) USING parquet"
-                      f"{part} LOCATION '{self.location(name)}'")
+            self.create_table(name, *TABLES[name])
         return self.describe(names)
 
+    def create_table(self, name: str, schema: S.StructType, partitioned: bool = True) -> None:
+        """(Re)create one table, by default with a partition per run."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")
+        part = " PARTITIONED BY (`partition`)" if partitioned else ""
+        self.spark.sql(f"CREATE TABLE {self.table(name)} ({S.ddl(schema)}) USING parquet"
+                       f"{part} LOCATION '{self.location(name)}'")
+
     def recover(self) -> None:
         """Find the partitions of all tables again from the files under the root.
 

@@ -63,6 +63,7 @@ RUN_STATUS = "run_id string, status string, order_rows bigint, fact_rows bigint,
 
 @dataclass
 class LayerOutcome:
+    run_id: str
     layer: str
     passed: bool
     results: list
@@ -174,7 +175,7 @@ class LayeredJob:
             rows = self.validate(datasets, run_id, layer)
             counts = {r.dataset: r.element_count for r in rows}
             written = self.publish(datasets, run_id, counts)
-            return LayerOutcome(layer, True, rows, written)
+            return LayerOutcome(run_id, layer, True, rows, written)
         finally:
             for d in datasets:
                 d.df.unpersist()
@@ -182,9 +183,11 @@ class LayeredJob:
     def run(self, run_id: str | None = None, layers: tuple[str, ...] | None = None) -> dict[str, LayerOutcome]:
         """Run the layers in order; a failure raises after storing its results.
 
-        The run id defaults to the present minute in UTC, as ``YYYY-MM-DD-HH-MM``.
+        Without a run id the job makes one, once: the present second in UTC, as
+        ``YYYY-MM-DD-HH-MM-SS``. It sorts after the well-formed id of any earlier
+        minute.
         """
-        run_id = run_id or now_utc().strftime("%Y-%m-%d-%H-%M")
+        run_id = run_id or now_utc().strftime("%Y-%m-%d-%H-%M-%S")
         out = {}
         for layer in layers or self.LAYERS:
             out[layer] = self.run_layer(layer, run_id)
@@ -195,8 +198,10 @@ class SalesMartJob(LayeredJob):
     """Customers and orders → type-2 dimension and fact → orders per date and state."""
 
     def __init__(self, spark: SparkSession, warehouse: C.Warehouse,
-                 customer_feed: DataFrame, order_feed: DataFrame):
+                 customer_feed: DataFrame, order_feed: DataFrame, source_run: str | None = None):
+        """``source_run`` names the rows of the feeds to load, if they bear another id than the run."""
         super().__init__(spark, warehouse)
+        self.source_run = source_run
         self.customer_feed = customer_feed
         self.order_feed = order_feed
 
@@ -209,10 +214,11 @@ class SalesMartJob(LayeredJob):
         return self.wh.read(name).where(F.col("partition") == F.lit(run_id))
 
     def build_bronze(self, run_id: str) -> list[Dataset]:
+        source = self.source_run or run_id
         return [
-            Dataset(C.CUSTOMER, feeds.customer_batch(self.customer_feed, run_id), REPLACE,
+            Dataset(C.CUSTOMER, feeds.customer_batch(self.customer_feed, source), REPLACE,
                     SUITES[C.CUSTOMER], ["id", "partition"]),
-            Dataset(C.ORDERS, feeds.order_batch(self.order_feed, run_id), REPLACE,
+            Dataset(C.ORDERS, feeds.order_batch(self.order_feed, source), REPLACE,
                     SUITES[C.ORDERS], ["order_id", "partition"]),
         ]
 
