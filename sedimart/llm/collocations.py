@@ -15,9 +15,9 @@ two phrases share lets a rare one through, whose exact count then drops it.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -111,86 +111,113 @@ def chunk_dictionary(docs: DataFrame, text_col: str = "text", lang_col: str = "l
             .groupBy("lang", "chunk", "own").agg(F.sum("n").alias("n")))
 
 
-def _count(size: int, passed: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def frequent(hashes: np.ndarray) -> np.ndarray:
-        place = hashes >> np.uint64(64 - FILTER_BITS)
-        return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-    def counted(batch):
-        texts = batch.column("chunk")
-        words, bounds = word_hashes(texts, _INSIDE)
-        if len(words) < size:
-            return
-        rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        own = batch.column("own").to_numpy()
-        begins = np.arange(len(words)) - bounds[rows]
-        valid = (begins < own[rows]) & (begins + size <= np.diff(bounds)[rows])
+class _ChunkPhrases:
+    """Hashes of the phrases that belong to a batch of chunks; the language is part of each."""
+
+    def __init__(self, batch: pa.RecordBatch, bits: np.ndarray | None):
+        self.batch, self.bits = batch, bits
+        self.words, bounds = word_hashes(batch.column("chunk"), _INSIDE)
+        lengths = np.diff(bounds)
+        self.rows = np.repeat(np.arange(len(lengths)), lengths)
+        self.begins = np.arange(len(self.words)) - bounds[self.rows]
+        self.left = lengths[self.rows] - self.begins
+        self.own = self.begins < batch.column("own").to_numpy()[self.rows]
+        self.times = batch.column("n").to_numpy()
         langs = batch.column("lang").dictionary_encode()
-        seeds = word_hashes(langs.dictionary.cast(pa.string()), np.ones(256, bool))[0]
-        seed = np.zeros(len(langs.dictionary) + 1, np.uint64)
-        named = np.flatnonzero(np.array([bool(x) for x in langs.dictionary.to_pylist()]))
-        seed[named] = seeds
-        seed = seed[langs.indices.to_numpy()][rows]
-        if bits is not None:
-            inner = frequent(mix(window_hashes(words, size - 1) ^ seed[:len(words) - size + 2]))
-            places = np.flatnonzero(valid[:len(inner) - 1] & inner[:-1] & inner[1:])
-        else:
-            places = np.flatnonzero(valid)
-        if not len(places):
-            return
-        hashes = mix(window_hashes(words, size)[places] ^ seed[places])
-        found, where, which = np.unique(hashes, return_index=True, return_inverse=True)
-        totals = np.zeros(len(found), np.int64)
-        np.add.at(totals, which, batch.column("n").to_numpy()[rows[places]])
-        chosen = places[where]
-        texts = texts.to_pylist()
-        cut, phrases = {}, []
-        for row, begin in zip(rows[chosen].tolist(), begins[chosen].tolist()):
-            if row not in cut:
-                cut[row] = texts[row].split(" ")
-            phrases.append(" ".join(cut[row][begin:begin + size]))
-        yield pa.record_batch([batch.column("lang").take(pa.array(rows[chosen])), pa.array(phrases, pa.string()),
-                               pa.array(found.view(np.int64)), pa.array(totals)], ["lang", "phrase", "hash", "n"])
+        seeds = [zlib.crc32(lang.encode()) for lang in langs.dictionary.to_pylist()]
+        self.seeds = np.array(seeds, np.uint64)[langs.indices.to_numpy()][self.rows]
+
+    def hashes(self, size: int) -> np.ndarray:
+        found = window_hashes(self.words, size)
+        return mix(found ^ self.seeds[:len(found)])
 
+    def passed(self, hashes: np.ndarray) -> np.ndarray:
+        place = hashes >> np.uint64(64 - FILTER_BITS)
+        return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+    def counted(self, size: int, inner: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct phrases of ``size`` words: their hashes, the place of one, and how often they occur.
+
+        With ``inner`` only those whose phrases of one word less passed, else only
+        those that passed themselves.
+        """
+        hashes = self.hashes(size)
+        valid = (self.own & (self.left >= size))[:len(hashes)]
+        if not inner:
+            valid &= self.passed(hashes)
+        elif size > 1:
+            shorter = self.passed(self.hashes(size - 1))
+            valid &= shorter[:len(hashes)] & shorter[1:len(hashes) + 1]
+        places = np.flatnonzero(valid)
+        found, where, which = np.unique(hashes[places], return_index=True, return_inverse=True)
+        times = np.bincount(which, self.times[self.rows[places]], len(found)).astype(np.int64)
+        return found, places[where], times
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], passed: Broadcast | None) -> Iterator[_ChunkPhrases]:
+    bits = None if passed is None else np.frombuffer(passed.value, np.uint8)
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= COUNTED_BYTES:
+            yield _ChunkPhrases(pa.concat_batches(held), bits)
+            held, size = [], 0
+    if size:
+        yield _ChunkPhrases(pa.concat_batches(held), bits)
+
+
+def _hash_counts(size: int, passed: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
-        nonlocal bits
-        bits = None if passed is None else np.frombuffer(passed.value, np.uint8)
-        held, size_held = [], 0
-        for batch in batches:
-            held.append(batch)
-            size_held += batch.nbytes
-            if size_held >= COUNTED_BYTES:
-                yield from counted(pa.concat_batches(held))
-                held, size_held = [], 0
-        if held:
-            yield from counted(pa.concat_batches(held))
-
-    bits = None
+        for phrases in _gathered(batches, passed):
+            found, _, times = phrases.counted(size, inner=True)
+            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(times)], ["hash", "n"])
     return run
 
 
-def _bitmap(phrases: DataFrame) -> bytes:
+def _text_counts(longest: int, passed: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches):
+        for phrases in _gathered(batches, passed):
+            chunk_words: dict[int, list[str]] = {}
+            texts, langs = phrases.batch.column("chunk"), phrases.batch.column("lang")
+            for size in range(1, longest + 1):
+                _, places, times = phrases.counted(size, inner=False)
+                rows, found = phrases.rows[places], []
+                for row, begin in zip(rows.tolist(), phrases.begins[places].tolist()):
+                    if row not in chunk_words:
+                        chunk_words[row] = texts[row].as_py().split(" ")
+                    found.append(" ".join(chunk_words[row][begin:begin + size]))
+                yield pa.record_batch([langs.take(pa.array(rows)), pa.array(found, pa.string()),
+                                       pa.array(np.full(len(found), size, np.int32)), pa.array(times)],
+                                      ["lang", "phrase", "words", "n"])
+    return run
+
+
+def _bitmap(phrases: DataFrame) -> np.ndarray:
     """The bits of all phrases' hashes; at most 2**FILTER_BITS / 64 rows reach Spark's driver."""
     place = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
-    words = (phrases.select(F.shiftright(place, 6).cast("int").alias("word"),
-                            F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 63 AS int))").alias("bit"))
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 63 AS int))")
+    words = (phrases.select(F.shiftright(place, 6).cast("int").alias("word"), bit.alias("bit"))
              .groupBy("word").agg(F.bit_or("bit").alias("bits"))).toArrow()
     out = np.zeros(1 << FILTER_BITS - 6, "<i8")
     out[words.column("word").to_numpy()] = words.column("bits").to_numpy()
-    return out.tobytes()
+    return out
 
 
 def frequent_phrases(dictionary: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST) -> DataFrame:
-    """``lang, phrase, words, n`` of all phrases that occur ``min_count`` times or more, single words included."""
-    context, passed, levels = dictionary.sparkSession.sparkContext, None, []
+    """``lang, phrase, words, n`` of all phrases that occur ``min_count`` times or more, single words included.
+
+    Phrases are first counted by their hashes alone. The texts of those that pass are
+    then counted, which is exact: hashes that phrases share only let more of them pass.
+    """
+    context, passed = dictionary.sparkSession.sparkContext, None
+    bits = np.zeros(1 << FILTER_BITS - 6, "<i8")
     for size in range(1, longest + 1):
-        counts = (dictionary.mapInArrow(_count(size, passed), "lang string, phrase string, hash long, n long")
-                  .groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.first("hash").alias("hash")))
-        level = written(counts.filter(F.col("n") >= min_count), "phrases")
-        levels.append(level.select("lang", "phrase", F.lit(size).alias("words"), "n"))
-        if size < longest:
-            passed = context.broadcast(_bitmap(level))
-    return reduce(DataFrame.union, levels)
+        counts = dictionary.mapInArrow(_hash_counts(size, passed), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        bits |= _bitmap(counts.filter(F.col("n") >= min_count))
+        passed = context.broadcast(bits.tobytes())
+    return (dictionary.mapInArrow(_text_counts(longest, passed), "lang string, phrase string, words int, n long")
+            .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count))
 
 
 def _part(first: int | Column, size: Column) -> Column:
