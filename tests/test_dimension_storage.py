@@ -95,6 +95,7 @@ def test_stored_parts_grow_by_what_each_run_closes(spark, tiny):
 
 
 def test_reopened_warehouse_holds_what_the_runs_stored(spark, tiny):
+    # The layered jobs take every run together, so two of them are affordable here.
     found = {(r.table_name, r.partition): r.row_count for r in jobs.warehouse_reopen(spark, tiny).collect()}
     status = jobs.layered_run(spark, tiny).collect()
     for table, column in (("fct_orders", "fact_rows"), ("sales_mart", "mart_rows")):

@@ -65,3 +65,22 @@ def test_late_rows_do_not_depend_on_the_session_time_zone(spark):
         lags.append(reports.late_rows(rows).first()["lag_hours"])
     spark.conf.set("spark.sql.session.timeZone", before)
     assert lags == [722 + 0.5 / 3600] * 2
+
+
+def test_late_rows_count_every_minute_of_the_lag(spark):
+    # Made up for the test.
+    rows = spark.sql("SELECT 'o' order_id, 'r' run_id, timestamp_ntz'2025-01-01 00:00:00' datetime_order_placed, "
+                     "timestamp_ntz'2025-01-11 23:59:59' landed_at")
+    assert reports.late_rows(rows).first()["lag_hours"] == 10 * 24 + 23 + 59 / 60 + 59 / 3600
+
+
+def test_stale_rows_lie_below_the_newest_of_two_current_versions(spark):
+    from sedimart.operators import history
+    from sedimart.sources import schemas as S
+
+    c0 = T("2020-01-01 00:00:00")
+    dim = dimension(spark, [(1, _key(spark, 1, t), "a", "b", "CA", c0, t, True, t, FAR, "r") for t in (T0, T2)])
+    feed = spark.createDataFrame([(1, "a", "b", "NY", c0, t, run, t) for run, t in (("r1", T0), ("r2", T1), ("r3", T3))],
+                                 S.CUSTOMER_FEED)
+    found = {(r.run_id, r.current_updated) for r in history.stale_rows(feed, dim).collect()}
+    assert found == {("r1", T2), ("r2", T2)}
