@@ -19,6 +19,8 @@ from sedimart.llm.text import text_slices
 
 HIDDEN = frozenset("head title script style template noscript datalist object iframe audio video canvas svg".split())
 RAW = frozenset("script style textarea title iframe noscript".split())
+# All that a head may hold; anything else begins the body.
+IN_HEAD = frozenset("base link meta title style script noscript template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Blocks set apart by a blank line, and those that only start a new line.
 SPACED_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
@@ -36,6 +38,8 @@ IMPLIED = {
 # Columns are padded to this width at most, so that one long cell widens no other row.
 WIDEST_COLUMN = 40
 
+CELLS = ("td", "th")
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>", re.S)
 _ATTRIBUTE = re.compile(r"([^\s/=][^\s/=]*+)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s\"'][^\s]*)))?")
@@ -98,14 +102,23 @@ class _Page:
     def __init__(self):
         self.open: list[tuple[str, bool]] = []
         self.counts: Counter[str] = Counter()
+        # Open elements within each open cell, and outside of all cells.
+        self.within: list[Counter[str]] = [Counter()]
         self.hidden = 0
         self.flows = [_Flow()]
         self.tables: list[list[list[str]]] = []
         self.lists: list[int | None] = []
 
+    def leave_head(self, tag: str | None = None) -> None:
+        """Close a head left open, before an element of the body or, without ``tag``, before text."""
+        if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.close(len(self.open) - 1)
+
     def start(self, tag: str, attributes: str) -> None:
+        self.leave_head(tag)
         closes, scope = IMPLIED.get(tag, ((), ()))
-        if any(self.counts[c] for c in closes):
+        known = self.within[-1] if "td" in scope else self.counts
+        if any(known[c] for c in closes):
             for depth in range(len(self.open) - 1, -1, -1):
                 name = self.open[depth][0]
                 if name in closes:
@@ -123,6 +136,10 @@ class _Page:
         unseen = tag in HIDDEN or "hidden" in named or bool(_UNSEEN.search(named.get("style", "")))
         self.open.append((tag, unseen))
         self.counts[tag] += 1
+        if tag in CELLS:
+            self.within.append(Counter())
+        else:
+            self.within[-1][tag] += 1
         self.hidden += unseen
         if tag in ("ul", "ol"):
             first = _NUMBER.match(named.get("start", ""))
@@ -140,14 +157,15 @@ class _Page:
             self.flows.append(_Flow())
 
     def end(self, tag: str) -> None:
-        if not self.counts[tag]:
+        beyond_cell = tag in CELLS or tag in ("tr", "table", "thead", "tbody", "tfoot", "body", "html")
+        if not (self.counts if beyond_cell else self.within[-1])[tag]:
             return
         for depth in range(len(self.open) - 1, -1, -1):
             name = self.open[depth][0]
             if name == tag:
                 self.close(depth)
                 return
-            if name in ("td", "th") and tag not in ("tr", "table", "thead", "tbody", "tfoot", "body", "html"):
+            if name in CELLS and not beyond_cell:
                 return
 
     def close(self, depth: int) -> None:
@@ -155,6 +173,10 @@ class _Page:
         while len(self.open) > depth:
             tag, unseen = self.open.pop()
             self.counts[tag] -= 1
+            if tag in CELLS:
+                self.within.pop()
+            else:
+                self.within[-1][tag] -= 1
             if tag in ("td", "th"):
                 cell = str(self.flows.pop())
                 if self.tables:
@@ -176,6 +198,8 @@ class _Page:
                 self.flows[-1].line(1 + (tag in SPACED_BLOCKS and not (tag in ("ul", "ol") and self.lists)))
 
     def text(self, text: str) -> None:
+        if self.hidden and text and not text.isspace():
+            self.leave_head()
         if not self.hidden and text:
             if "&" in text:
                 text = html.unescape(text)

@@ -95,6 +95,13 @@ def test_packed_ids_round_trip(odd_docs):
     assert packing.pack_best_fit(packing.token_pieces(odd_docs.limit(0))).count() == 0
 
 
+def test_long_white_space_is_encoded_like_short():
+    coder = packing.TokenCoder(*packing.vocabulary())
+    count = lambda text: len(coder.encode(text)) // 4
+    for end in ("", "x", "\n\nfoo"):
+        assert count("a" + " " * 1_000_000 + end) - count("a" + " " * 1_000 + end) == 999_000
+
+
 def test_added_tokens_keep_their_ids(make_docs):
     from tokenizers import Tokenizer
     import os
@@ -214,6 +221,9 @@ def test_url_rules_and_parsing(spark):
     ("a<script>x<p></script><!-- c -->b", "ab"), ("", ""), (None, None), ("<td>lone", "lone"), ("3 < 4", "3 < 4"),
     ('<p title="a hidden gem" href="/x">a<p alt=\'display:none\'>b<p data-x=hidden>c', "a\n\nb\n\nc"),
     ('<p class=x HIDDEN>a<p hidden="">b<p style="color:red; Display : none">c<p style=visibility:hidden>d<p>e', "e"),
-    ('<ol title="start=5"><li>a</ol>', "1. a")])
+    ('<ol title="start=5"><li>a</ol>', "1. a"),
+    ("<head><title>T</title><p>Hello", "Hello"), ("<head><meta x>\n<title>T</title>Hello", "Hello"),
+    ("<p>a<table><td>b</p>c</table>", "a\n\nbc"),
+    ("<table><td>" + "<b>x</i>" * 30_000 + "</table>", "x" * 30_000)])
 def test_visible_text(page, text):
     assert html_text.visible_text(page) == text
