@@ -71,7 +71,7 @@ def test_late_rows_count_every_minute_of_the_lag(spark):
     # Made up for the test.
     rows = spark.sql("SELECT 'o' order_id, 'r' run_id, timestamp_ntz'2025-01-01 00:00:00' datetime_order_placed, "
                      "timestamp_ntz'2025-01-11 23:59:59' landed_at")
-    assert reports.late_rows(rows).first()["lag_hours"] == 10 * 24 + 23 + 59 / 60 + 59 / 3600
+    assert reports.late_rows(rows).first()["lag_hours"] == (((10 * 24 + 23) * 60 + 59) * 60 + 59) / 3600
 
 
 def test_stale_rows_lie_below_the_newest_of_two_current_versions(spark):
