@@ -25,10 +25,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sedimart.llm.components import connected_components
-from sedimart.llm.storage import broadcast_if_small, written
+from sedimart.llm.hash_filter import hash_filter, passes
+from sedimart.llm.storage import written
 from sedimart.llm.text import mix, shingle_hashes, text_slices, word_hashes
 
 
@@ -83,9 +85,10 @@ def _smallest(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
-def _whole(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _whole(width: int, wanted: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         for batch in batches:
+            batch = batch.filter(pa.array(passes(batch.column("doc_id").to_numpy(), wanted)))
             for part in text_slices(batch, "text"):
                 sets = shingle_hashes(*word_hashes(part.column("text")), width)
                 yield pa.record_batch({
@@ -141,8 +144,9 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
              .filter(F.col("met") > F.floor(F.ceil(F.col("n_shingles") * percent / 100) / 20))
              .select("set_key").distinct()
              .join(classes, "set_key").select(F.col("class_id").alias("doc_id")), "shared-documents")
-    sets = texts.join(broadcast_if_small(alive), "doc_id", "left_semi").mapInArrow(
-        _whole(width), "doc_id long, shingles array<long>")
+    # The few others that pass the filter are compared like these, which changes no group.
+    sets = texts.filter("doc_id is not null").mapInArrow(
+        _whole(width, hash_filter(alive)), "doc_id long, shingles array<long>")
     if not filled.groupBy("doc_id").count().filter("count > 1").isEmpty():
         sets = sets.dropDuplicates(["doc_id"])
     sets = written(sets, "shared-sets")
