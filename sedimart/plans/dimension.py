@@ -90,10 +90,13 @@ class SplitDimension:
         return self.spark.sql(self._rows_sql(self.newest() if commit is None else commit, parts or (CURRENT, CLOSED)))
 
     # writing
-    def load(self, dim: DataFrame) -> None:
-        """Make ``dim`` the stored dimension, split by its current flag."""
+    def load(self, dim: DataFrame, run_id: str | None = None) -> None:
+        """Make ``dim`` the stored dimension, split by its current flag.
+
+        With ``run_id``, as the state that this run left.
+        """
         past = self.rows(None, CLOSED).withColumn("part", F.lit(REOPENED)) if self.newest() else None
-        self.commit(self._write(S.bind(dim, S.DIMENSION), past))
+        self.commit(self._write(S.bind(dim, S.DIMENSION), past), run_id)
 
     def merge(self, batch: DataFrame, run_id: str, check: BatchCheck | None = None) -> int:
         """Write the state after merging one customer batch, by the rules of

@@ -97,3 +97,45 @@ def test_late_parts_of_a_run_and_order_only_runs_reach_the_mart(spark, tiny):
                                   f"{root}/bronze", wh, f"{root}/chk/mart", log)
     assert {r.id for r in wh.read(C.DIM_CUSTOMER).collect()} == {1, 2}
     assert {(r.partition, r.state_id, r.num_orders) for r in mart.collect()} == {(first, "CA", 3), (second, "CA", 1)}
+
+
+def test_late_rows_count_as_if_they_had_come_in_time(spark, tiny):
+    # Made up for the test: customer 1 moves in the second run, and the first run is
+    # completed only after it, once by a good row and once by a row that makes it unfit.
+    first, second = "2030-01-07-02-00", "2030-01-14-02-00"
+    time = "timestamp_ntz'2030-01-0{} 00:00:00'"
+
+    def customer(id, state, day, run):
+        return spark.sql(f"SELECT {id} id, 'A' first_name, 'B' last_name, '{state}' state_id, {time.format(1)} "
+                         f"datetime_created, {time.format(day)} datetime_updated, '{run}' run_id, {time.format(9)} landed_at")
+
+    def order(id, customer_id, run):
+        return spark.sql(f"SELECT '{id}' order_id, {customer_id} customer_id, 'i' item_id, 'n' item_name, {time.format(1)} "
+                         f"delivered_on, {time.format(1)} datetime_order_placed, '{run}' run_id, {time.format(9)} landed_at")
+
+    deliveries = [
+        (customer(1, "CA", 1, first).union(customer(1, "NY", 2, second)), order("a", 1, first).union(order("b", 1, second))),
+        (customer(2, "TX", 1, first), order("c", 1, first).union(order("d", 2, second))),
+        (customer(2, "WA", 2, first), order("e", 2, first)),
+    ]
+    root = new_storage_root(spark, "test-stream-late-rows")
+    wh = C.Warehouse(spark, f"{root}/warehouse")
+    wh.create_tables([C.DIM_CUSTOMER, C.SALES_MART])
+    base = feeds.dim_customer_base(spark, tiny).limit(0)
+    wh.load_dimension(base)
+    log = SJ.create_run_log(spark, wh)
+    customers, orders = None, None
+    for more_customers, more_orders in deliveries:
+        more_customers, more_orders = S.bind(more_customers, S.CUSTOMER_FEED), S.bind(more_orders, S.ORDER_FEED)
+        customers = more_customers if customers is None else customers.union(more_customers)
+        orders = more_orders if orders is None else orders.union(more_orders)
+        SJ.stage_by_run(more_customers, f"{root}/landing/customers")
+        SJ.stage_by_run(more_orders, f"{root}/landing/orders")
+        SJ.ingest_orders(spark, SJ.read_stream(spark, f"{root}/landing/orders", S.ORDER_FEED),
+                         f"{root}/bronze", f"{root}/chk/orders")
+        mart = SJ.sales_mart_runs(spark, SJ.read_stream(spark, f"{root}/landing/customers", S.CUSTOMER_FEED),
+                                  f"{root}/bronze", wh, f"{root}/chk/mart", log)
+        held = H.segments(H.timeline(customers, base))
+        assert rows_of(mart) == rows_of(H.marts_all_runs(orders, held).select(mart.columns))
+        assert rows_of(wh.read(C.DIM_CUSTOMER)) == rows_of(H.final_dimension(customers, base))
+    assert {r.state_id for r in mart.where(F.col("partition") == first).collect()} == {None}
