@@ -11,6 +11,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -37,6 +38,8 @@ IMPLIED = {
 } | {tag: ({"p"}, {"td", "th", "table"}) for tag in BLOCKS - {"li", "dt", "dd", "option", "tr", "body", "html"}}
 # Columns are padded to this width at most, so that one long cell widens no other row.
 WIDEST_COLUMN = 40
+# Columns or rows that one cell may take up.
+WIDEST_SPAN = 1000
 
 CELLS = ("td", "th")
 
@@ -83,18 +86,54 @@ class _Flow:
         return "".join(self.parts)
 
 
-def _aligned(rows: list[list[str]]) -> str:
-    cells = [[cell.split("\n") for cell in row] for row in rows]
-    widths: list[int] = []
+def _span(value: str | None) -> int:
+    """How many columns or rows a cell takes up."""
+    number = _NUMBER.match(value or "")
+    return min(max(int(number[1]), 1), WIDEST_SPAN) if number else 1
+
+
+def _in_columns(rows: list[list[tuple[str, int, int]]]) -> list[list[tuple[str, int]]]:
+    """Cells with the columns they take up, after empty ones for cells that reach down from above.
+
+    Spans that blow up a table far beyond its cells are ignored.
+    """
+    room = 1000 + 20 * sum(map(len, rows))
+    held: dict[int, int] = {}  # by column, the last row that a cell from above reaches
+    placed = []
+    for number, row in enumerate(rows):
+        at, line = 0, []
+        for text, columns, height in row:
+            while held.get(at, -1) >= number:
+                line.append(("", 1))
+                at += 1
+                room -= 1
+            line.append((text, columns))
+            room -= columns
+            if room < 0:
+                return [[(text, 1) for text, _, _ in row] for row in rows]
+            if height > 1:
+                held.update(dict.fromkeys(range(at, at + columns), number + height - 1))
+            at += columns
+        placed.append(line)
+    return placed
+
+
+def _aligned(rows: list[list[tuple[str, int, int]]]) -> str:
+    cells = [[(text.split("\n"), columns) for text, columns in row] for row in _in_columns(rows)]
+    widths = [0] * max((sum(columns for _, columns in row) for row in cells), default=0)
     for row in cells:
-        widths += [0] * (len(row) - len(widths))
-        for i, lines in enumerate(row):
-            widths[i] = min(WIDEST_COLUMN, max([widths[i], *map(len, lines)]))
+        at = 0
+        for lines, columns in row:
+            if columns == 1:
+                widths[at] = min(WIDEST_COLUMN, max([widths[at], *map(len, lines)]))
+            at += columns
     out = []
     for row in cells:
-        for k in range(max(map(len, row), default=0)):
+        ends = list(accumulate(columns for _, columns in row))
+        room = [sum(widths[end - columns:end]) + 2 * (columns - 1) for (_, columns), end in zip(row, ends)]
+        for k in range(max((len(lines) for lines, _ in row), default=0)):
             out.append("  ".join((lines[k] if k < len(lines) else "").ljust(width)
-                                 for lines, width in zip(row, widths)).rstrip())
+                                 for (lines, _), width in zip(row, room)).rstrip())
     return "\n".join(line for line in out if line)
 
 
@@ -106,7 +145,8 @@ class _Page:
         self.within: list[Counter[str]] = [Counter()]
         self.hidden = 0
         self.flows = [_Flow()]
-        self.tables: list[list[list[str]]] = []
+        self.tables: list[list[list[tuple[str, int, int]]]] = []
+        self.spans: list[tuple[int, int]] = []
         self.lists: list[int | None] = []
 
     def leave_head(self, tag: str | None = None) -> None:
@@ -155,6 +195,7 @@ class _Page:
             self.tables[-1].append([])
         elif tag in ("td", "th"):
             self.flows.append(_Flow())
+            self.spans.append((_span(named.get("colspan")), _span(named.get("rowspan"))))
 
     def end(self, tag: str) -> None:
         beyond_cell = tag in CELLS or tag in ("tr", "table", "thead", "tbody", "tfoot", "body", "html")
@@ -178,12 +219,12 @@ class _Page:
             else:
                 self.within[-1][tag] -= 1
             if tag in ("td", "th"):
-                cell = str(self.flows.pop())
+                cell, spans = str(self.flows.pop()), self.spans.pop()
                 if self.tables:
                     if not self.tables[-1]:
                         self.tables[-1].append([])
                     if not self.hidden:
-                        self.tables[-1][-1].append(cell)
+                        self.tables[-1][-1].append((cell, *spans))
                 else:
                     self.flows[-1].text(cell)
             elif tag == "table":
@@ -210,7 +251,9 @@ def visible_text(page: str | None) -> str | None:
     """The text a reader would see; null for a null page."""
     if page is None:
         return None
-    state, at, last = _Page(), 0, page.rfind(">") + 1
+    state, at = _Page(), 0
+    # No tag ends beyond the last >, but a comment left open hides all that follows.
+    last = len(page) if page.rfind("<!--") > page.rfind("-->") else page.rfind(">") + 1
     while found := _MARKUP.search(page, at, last):
         state.text(page[at:found.start()])
         at = found.end()
