@@ -29,6 +29,7 @@ RULES = (
 LEAST_SHARE = 1e-6
 LONGEST_WORD = 24
 NUMBER = "0"
+_NAME = re.compile(r"\d+|[^\W\d_]+")
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -52,7 +53,8 @@ def fitting_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colum
 class Segmenter:
     """Split a name into the likeliest sequence of lexicon words."""
 
-    def __init__(self, counts: dict[str, int]):
+    def __init__(self, counts: dict[str, int], ignored: frozenset[str] = frozenset()):
+        self.ignored = ignored
         total = sum(counts.values()) + 1
         self.costs = {word: math.log(total / count) for word, count in counts.items()}
         self.unknown = math.log(total) + 5
@@ -72,32 +74,34 @@ class Segmenter:
         return tuple(reversed(words))
 
     def tokens(self, host: str, path: str) -> list[str]:
-        """Words of host and path; they are kept apart by a mark, numbers are one token."""
+        """Words of host and path, without ignored names; they are kept apart by a mark, numbers are one token."""
         found = []
         for mark, text in (("@", host), ("/", path.lower())):
-            for name in re.findall(r"\d+|[^\W\d_]+", text):
+            for name in _NAME.findall(text):
+                if name in self.ignored:
+                    continue
                 found += [mark + w for w in ((NUMBER,) if name.isdecimal() else self.split(name))]
         return found
 
 
-def _tokenise(counts: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokenise(lexicon: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
-        segmenter = Segmenter(counts.value)
+        segmenter = Segmenter(*lexicon.value)
         for batch in batches:
             tokens = [segmenter.tokens(h, p) for h, p in zip(batch["host"].to_pylist(), batch["path"].to_pylist())]
             yield pa.record_batch({"verdict": batch["verdict"], "tokens": pa.array(tokens, pa.list_(pa.string()))})
     return run
 
 
-def _judge(counts: Broadcast, model: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _judge(lexicon: Broadcast, model: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
-        segmenter = Segmenter(counts.value)
-        prior, weights = model.value
+        segmenter = Segmenter(*lexicon.value)
+        weights = model.value
         for batch in batches:
             scores, words = [], []
             for host, path in zip(batch["host"].to_pylist(), batch["path"].to_pylist()):
                 tokens = segmenter.tokens(host, path)
-                scores.append(prior + sum(weights.get(t, 0.0) for t in tokens))
+                scores.append(sum((weights.get(t, 0.0) for t in tokens), 0.0))
                 words.append([t[1:] for t in tokens])
             batch = batch.append_column("block_score", pa.array(scores, pa.float64()))
             yield batch.append_column("words", pa.array(words, pa.list_(pa.string())))
@@ -110,16 +114,22 @@ def judged_urls(pages: DataFrame, lexicon_text: Column, id_col: str = "page_id",
 
     ``lexicon_text`` is a text column of ``pages`` whose word counts become the
     lexicon. ``block_score`` is the model's log odds for blocking; it decides
-    where no rule fits, and a URL without host or known words then follows the
-    prior. Returns a row per input row with the id, ``host``, ``path``,
-    ``rule``, ``verdict``, ``block_score`` and ``words``.
+    where no rule fits. Both verdicts are equally likely beforehand, as the share of
+    URLs that rules block says nothing about the others, and a URL without host or
+    known words is allowed. Names that stand in a rule play no part in it.
+
+    Returns a row per input row with the id, ``host``, ``path``, ``rule``,
+    ``verdict``, ``block_score`` and ``words``.
     """
     context = pages.sparkSession.sparkContext
     words = F.explode(F.split(F.lower(lexicon_text), r"[^\p{L}]+")).alias("word")
     counted = pages.select(words).filter("word != ''").groupBy("word").count()
     total = counted.agg(F.sum("count")).first()[0] or 0
-    lexicon = context.broadcast({r["word"]: r["count"] for r in counted.filter(
-        (F.col("count") >= LEAST_SHARE * total) & (F.length("word") <= LONGEST_WORD)).collect()})
+    known = {r["word"]: r["count"] for r in counted.filter(
+        (F.col("count") >= LEAST_SHARE * total) & (F.length("word") <= LONGEST_WORD)).collect()}
+    # The rules gave the verdicts to learn from, so their own names would only repeat them.
+    named = frozenset(name for text, _ in rules for name in _NAME.findall(text.lower()))
+    lexicon = context.broadcast((known, named))
 
     host, path = host_and_path(F.col(url_col))
     parsed = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
@@ -128,16 +138,14 @@ def judged_urls(pages: DataFrame, lexicon_text: Column, id_col: str = "page_id",
     # The tokens are lexicon words and single letters, so their counts are bounded too.
     seen = (parsed.filter("verdict is not null").select("host", "path", "verdict")
             .mapInArrow(_tokenise(lexicon), "verdict string, tokens array<string>"))
-    urls = dict(seen.groupBy("verdict").count().collect())
     blocked, allowed = {}, {}
     for row in (seen.select("verdict", F.explode("tokens").alias("token"))
                 .groupBy("token").pivot("verdict", ["block", "allow"]).count().fillna(0).collect()):
         blocked[row["token"]], allowed[row["token"]] = row["block"], row["allow"]
     sizes = [sum(c.values()) + len(blocked) + 1 for c in (blocked, allowed)]
     weights = {t: math.log((blocked[t] + 1) / sizes[0]) - math.log((allowed[t] + 1) / sizes[1]) for t in blocked}
-    prior = math.log((urls.get("block", 0) + 1) / (urls.get("allow", 0) + 1))
     kind = parsed.schema["page_id"].dataType.simpleString()
-    return (parsed.mapInArrow(_judge(lexicon, context.broadcast((prior, weights))),
+    return (parsed.mapInArrow(_judge(lexicon, context.broadcast(weights)),
                               f"page_id {kind}, host string, path string, rule string, verdict string, "
                               "block_score double, words array<string>")
             .withColumn("verdict", F.coalesce("verdict", F.when(F.col("block_score") > 0, "block").otherwise("allow")))
@@ -145,6 +153,6 @@ def judged_urls(pages: DataFrame, lexicon_text: Column, id_col: str = "page_id",
 
 
 def page_verdicts(spark, folder: str) -> DataFrame:
-    """Verdicts on the URLs of the pages table, with page titles as the lexicon."""
-    title = F.regexp_extract(F.coalesce("html", F.lit("")), r"(?is)<title>(.*?)</title>", 1)
-    return judged_urls(spark.read.parquet(f"{folder}/pages.parquet"), title)
+    """Verdicts on the URLs of the pages table, with the words of all pages as the lexicon."""
+    text = F.regexp_replace(F.coalesce("html", F.lit("")), r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>", " ")
+    return judged_urls(spark.read.parquet(f"{folder}/pages.parquet"), text)

@@ -211,6 +211,8 @@ def test_url_rules_and_parsing(spark):
         ("example.com", "/en/a", "example.com/en/"), ("www.example.com", "/en/", "www.example.com/en/"),
         ("notexample.com", "", None), ("a.net", "/es/", "net/es/"), ("", "", None), ("", "", None), ("a.org", "/en/x", None)]
     assert [r["verdict"] for r in rows][:2] == ["block", "allow"]
+    assert rows[0]["words"] == ["a"]  # names that stand in a rule are left out
+    assert (rows[4]["verdict"], rows[4]["block_score"]) == ("allow", 0)
     assert url_filter.Segmenter({"cheap": 5, "pills": 5, "che": 1}).split("cheappills") == ("cheap", "pills")
 
 
@@ -224,6 +226,10 @@ def test_url_rules_and_parsing(spark):
     ('<ol title="start=5"><li>a</ol>', "1. a"),
     ("<head><title>T</title><p>Hello", "Hello"), ("<head><meta x>\n<title>T</title>Hello", "Hello"),
     ("<p>a<table><td>b</p>c</table>", "a\n\nbc"),
+    ("<table><tr><th colspan=2>a long heading<th>N<tr><td rowspan=2>x<td>y<td>1<tr><td>z<td>2</table>",
+     "a long heading  N\nx  y  1\n   z  2"),
+    ("<table><tr><td colspan=0>a<td rowspan=x>b</table>", "a  b"), ("a<p>b<!-- c <i>d</i> e", "a\n\nb"),
+    ("<table>" + "<tr><td colspan=1000 rowspan=1000>x" * 3_000 + "</table>", "\n".join("x" * 3_000)),
     ("<table><td>" + "<b>x</i>" * 30_000 + "</table>", "x" * 30_000)])
 def test_visible_text(page, text):
     assert html_text.visible_text(page) == text
