@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 
+from sedimart.llm.storage import written
+
 # Host and path of a rule with its verdict. The longest fitting rule decides.
 RULES = (
     ("com/", "allow"),
@@ -123,7 +125,7 @@ def judged_urls(pages: DataFrame, lexicon_text: Column, id_col: str = "page_id",
     """
     context = pages.sparkSession.sparkContext
     words = F.explode(F.split(F.lower(lexicon_text), r"[^\p{L}]+")).alias("word")
-    counted = pages.select(words).filter("word != ''").groupBy("word").count()
+    counted = written(pages.select(words).filter("word != ''").groupBy("word").count(), "word-counts")
     total = counted.agg(F.sum("count")).first()[0] or 0
     known = {r["word"]: r["count"] for r in counted.filter(
         (F.col("count") >= LEAST_SHARE * total) & (F.length("word") <= LONGEST_WORD)).collect()}
