@@ -100,7 +100,8 @@ def _kept_batches(stream: DataFrame, location: str, checkpoint: str, reduce=lamb
     _run(stream.writeStream.foreachBatch(write), checkpoint)
     stored = _stored(spark, location, S.StructType([
         *stream.schema.fields, S.StructField("batch_id", S.LongType()), S.StructField("attempt", S.LongType())]))
-    last = stored.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    # One row per micro-batch. Joined by a shuffle, all rows of a micro-batch would meet in one task.
+    last = F.broadcast(stored.groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
     return stored.join(last, ["batch_id", "attempt"]).drop("attempt")
 
 

@@ -72,6 +72,21 @@ def test_latest_orders_survive_a_restart(spark, tiny):
     assert out.count() == of.where("order_id IS NOT NULL").select("order_id").distinct().count()
 
 
+def test_stored_micro_batches_are_read_without_a_shuffle_of_their_rows(spark, tiny):
+    root = new_storage_root(spark, "test-stream-kept")
+    SJ.stage_by_run(feeds.order_feed(spark, tiny), f"{root}/landing")
+    stream = SJ.read_stream(spark, f"{root}/landing", S.ORDER_FEED)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as if the stored rows were too many for Spark to guess the join
+    try:
+        kept = SJ._kept_batches(stream, f"{root}/kept", f"{root}/chk")
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert kept.count() == feeds.order_feed(spark, tiny).count()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def test_late_parts_of_a_run_and_order_only_runs_reach_the_mart(spark, tiny):
     # Made up for the test: one run landing in two parts and one without customers.
     first, second = "2030-01-07-02-00", "2030-01-14-02-00"
