@@ -231,22 +231,44 @@ def stale_rows(feed: DataFrame, dim: DataFrame) -> DataFrame:
         "run_id", "id", "datetime_updated", F.col("prev_max").alias("current_updated"))
 
 
-def _covering(orders: DataFrame, seg: DataFrame, how: str) -> DataFrame:
+def _covering(orders: DataFrame, seg: DataFrame, how: str, *also: str) -> DataFrame:
+    """Orders joined to their customer's segments that cover their run, equal in the columns ``also``."""
     o = orders.alias("o")
     s = seg.alias("s")
     cond = ((F.col("o.customer_id") == F.col("s.id"))
             & (F.col("s.seg_from").isNull() | (F.col("s.seg_from") <= F.col("o.run_id")))
             & (F.col("s.seg_to").isNull() | (F.col("o.run_id") < F.col("s.seg_to"))))
+    for column in also:
+        cond = cond & (F.col(f"o.{column}") == F.col(f"s.{column}"))
     return o.join(s, cond, how)
 
 
-def facts_all_runs(orders_feed: DataFrame, seg: DataFrame) -> DataFrame:
+def shared_out(orders: DataFrame, seg: DataFrame, most: int = 100_000) -> tuple[DataFrame, DataFrame]:
+    """Orders and segments with a ``share``, so that about ``most`` orders have the same customer and share.
+
+    The segments of a customer with more orders are repeated for each of its shares.
+    Orders without a customer match nothing and are spread as well.
+    """
+    # At most one row per ``most`` orders.
+    heavy = F.broadcast(orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+                        .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most)
+                        .select(F.col("customer_id").alias("__heavy"), F.ceil(F.col("n") / most).alias("__shares")))
+    shares = F.when(F.col("customer_id").isNull(), F.lit(1024)).otherwise(F.coalesce("__shares", F.lit(1)))
+    dealt = F.pmod(F.xxhash64(*S.names(S.ORDER_SOURCE)), shares)
+    o = orders.join(heavy, orders["customer_id"] == F.col("__heavy"), "left").withColumn("share", dealt)
+    s = seg.join(heavy, seg["id"] == F.col("__heavy"), "left").withColumn(
+        "share", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("__shares", F.lit(1)) - 1)))
+    return o.drop("__heavy", "__shares"), s.drop("__heavy", "__shares")
+
+
+def facts_all_runs(orders_feed: DataFrame, seg: DataFrame, most: int = 100_000) -> DataFrame:
     """Every order row with the key current after its own run (null when none).
 
     Row-level output: an equi-join on the customer with the run range as a
-    residual; adaptive skew handling splits a customer owning many orders.
+    residual. A customer with more than ``most`` orders is joined in several shares,
+    so that no task has to sort all of them.
     """
-    j = _covering(orders_feed, seg, "left")
+    j = _covering(*shared_out(orders_feed, seg, most), "left", "share")
     return j.select(*[F.col(f"o.{c}") for c in S.names(S.ORDER_SOURCE)],
                     F.col("s.customer_sur_id"), F.col("s.state_id"),
                     F.col("o.run_id").alias("partition"))

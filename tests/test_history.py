@@ -76,3 +76,12 @@ def test_per_run_marts_sum_to_orders(spark, tiny):
     marts = H.marts_all_runs(of, seg).groupBy("partition").agg(F.sum("num_orders").alias("n"))
     facts = H.facts_all_runs(of, seg).groupBy("partition").count()
     assert rows_of(marts) == rows_of(facts)
+
+
+def test_facts_of_a_customer_with_many_orders_are_joined_in_shares(spark, tiny):
+    of = feeds.order_feed(spark, tiny)
+    seg = H.segments(H.timeline(feeds.customer_feed(spark, tiny), feeds.dim_customer_base(spark, tiny)))
+    orders, shared = H.shared_out(of, seg, 50)
+    assert orders.where("customer_id IS NOT NULL").groupBy("customer_id", "share").count().agg({"count": "max"}).first()[0] < 100
+    assert rows_of(H.facts_all_runs(of, seg, 50)) == rows_of(H.facts_all_runs(of, seg))
+    assert shared.select(seg.columns).distinct().count() == seg.distinct().count()
