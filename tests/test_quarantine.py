@@ -55,6 +55,17 @@ def test_runs_carry_waiting_orders_on(spark, odd):
     assert sum(r.orders_waiting for r in found.collect()) > 0
 
 
+def test_all_runs_are_merged_by_one_commit(spark, odd):
+    # A merge per run would write the current versions once for every run.
+    cf, of = feeds.customer_feed(spark, odd), feeds.order_feed(spark, odd)
+    runs = feeds.run_ids(cf, of)[:4]
+    wh = C.new_warehouse(spark, new_storage_root(spark, "test-quarantine-once"), dim_base=feeds.dim_customer_base(spark, odd))
+    job = QuarantineJob(spark, wh, cf, of)
+    first = rows_of(job.run_all(runs))
+    assert [r.run_id for r in wh.dimension.commit_log().orderBy("commit_id").collect()] == [None, runs[-1]]
+    assert rows_of(job.run_all(runs[:0])) == [] and rows_of(job.summary(runs)) == first
+
+
 def test_run_without_an_id_stamps_all_tables_alike(spark, tiny):
     rows = {r.dataset: r for r in jobs.run_without_id(spark, tiny).collect()}
     assert set(rows) == {"customer", "orders", "dim_customer", "fct_orders", "sales_mart"}
