@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,6 +37,8 @@ class TokenCoder(dict):
     def __init__(self, ranks: dict[bytes, int], added: dict[str, int] | None = None):
         super().__init__()
         self.coder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added or {})
+        # Without added tokens of letters, the split leaves a word of letters whole.
+        self.whole_words = not any(token.strip().isalpha() for token in added or {})
 
     def _whole(self, text: str) -> bytes:
         # A long run of white space would exhaust the stack of the coder's pattern.
@@ -56,7 +59,10 @@ class TokenCoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self[word] = self._whole(" " + word)
+        if self.whole_words and word.isascii() and word.isalpha():
+            ids = self[word] = array("I", self.coder._encode_single_piece(" " + word)).tobytes()
+        else:
+            ids = self[word] = self._whole(" " + word)
         return ids
 
     def encode(self, text: str) -> bytes:

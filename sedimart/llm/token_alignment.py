@@ -1,12 +1,8 @@
 """Align the tokens that two tokenizers cut the same texts into.
 
-Both tokenise the whole text. Wherever a token of each ends at the same byte and the
-next token of each begins with a space, the text falls into windows that can be aligned
-on their own. Most windows are words that occur again and again, so each task gives the
-links of a window once and remembers the window by its token ids.
-
-Counts over the corpus go by distinct windows too: how often two ids are linked follows
-from the windows that link them and from how often those occur.
+Both tokenise the whole text. Every stretch of bytes between neighbouring token ends, of
+either tokenizer, links one token of each. A text is stored with its distinct pairs of
+linked ids and how often each occurs, so counts over the corpus never see single links.
 """
 
 from __future__ import annotations
@@ -25,37 +21,30 @@ from pyspark.sql import DataFrame, functions as F
 
 from sedimart.llm.packing import TokenCoder, vocabulary
 from sedimart.llm.storage import written
-from sedimart.llm.text import mix, text_slices
+from sedimart.llm.text import text_slices
 
 PIECES = "piece_bpe_32k.model"
-# Distinct windows that a task remembers.
-REMEMBERED_WINDOWS = 1 << 20
-# Windows holding at least this share of all are looked up in a broadcast table, which
+# Pairs holding at least this share of all links are looked up in a broadcast table, which
 # therefore has at most 1 / share rows.
-FREQUENT_SHARE = 1 / 65536
+FREQUENT_SHARE = 1 / (1 << 20)
 
 _PARSED = ("row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
-           "windows array<long>, times array<int>, window long, links array<long>, occurrences long")
-_PARSED_ARROW = pa.schema([
-    *((name, pa.int64()) for name in ("row", "doc_id", "n_a", "n_b", "n_groups", "n_links")),
-    ("groups_sha256", pa.string()), ("windows", pa.list_(pa.int64())), ("times", pa.list_(pa.int32())),
-    ("window", pa.int64()), ("links", pa.list_(pa.int64())), ("occurrences", pa.int64())])
+           "a array<int>, b array<int>, times array<int>")
 
 
 class Vocabulary:
-    """Bytes of every id, whether they begin with a space, and the id as text with what follows it."""
+    """Bytes of every id, and the id as text with what follows it."""
 
     def __init__(self, tokens: list[bytes], group_end: str):
         self.tokens = tokens
         self.lengths = np.array([len(token) for token in tokens])
-        self.spaced = np.array([token[:1] == b" " for token in tokens])
         # The second half is for the last token of a side of a group.
         self.names = np.array([f"{i}{mark}" for mark in (",", group_end) for i in range(len(tokens))], object)
 
 
 @dataclass
 class Alignment:
-    """Groups, links and windows of token lists ``a`` and ``b`` that cover the same bytes.
+    """Groups and links of token lists ``a`` and ``b`` that cover the same bytes.
 
     Texts may follow each other: ``a_texts`` and ``b_texts`` hold the places at which
     each ends. Two tokens are linked if their bytes overlap, and every stretch between
@@ -64,16 +53,17 @@ class Alignment:
 
     groups: list[str]  # per text
     n_groups: np.ndarray
-    links: np.ndarray  # as a << 32 | b
+    links: tuple[np.ndarray, np.ndarray]  # ids of both sides
     link_texts: np.ndarray  # links up to the end of each text
-    window_starts: np.ndarray  # first link of each window
 
     @classmethod
     def of(cls, a: np.ndarray, b: np.ndarray, a_texts: np.ndarray, b_texts: np.ndarray,
            a_side: Vocabulary, b_side: Vocabulary) -> Alignment:
         a_ends, b_ends = np.cumsum(a_side.lengths[a]), np.cumsum(b_side.lengths[b])
-        ends = np.union1d(a_ends, b_ends)
-        links = a[np.searchsorted(a_ends, ends)].astype(np.int64) << 32 | b[np.searchsorted(b_ends, ends)]
+        is_end = np.zeros(a_ends[-1] + 1, bool)
+        is_end[a_ends] = is_end[b_ends] = True
+        ends = np.flatnonzero(is_end)
+        links = a[np.searchsorted(a_ends, ends)], b[np.searchsorted(b_ends, ends)]
 
         # Groups end where a token of each does.
         at = np.searchsorted(b_ends, a_ends)
@@ -90,25 +80,29 @@ class Alignment:
         bounds = [0, *(a_texts + b_texts).tolist()]
         groups = ["".join(names[start:end].tolist())[:-1] for start, end in zip(bounds, bounds[1:])]
 
-        # Windows end at anchors: shared ends before tokens that both begin with a space.
-        inner = np.flatnonzero(a_last + 1 < len(a))
-        anchors = inner[a_side.spaced[a[a_last[inner] + 1]] & b_side.spaced[b[b_last[inner] + 1]]]
-        stops = np.searchsorted(ends, np.union1d(group_ends[anchors], text_ends)) + 1
         n_groups = np.diff(np.searchsorted(group_ends, text_ends) + 1, prepend=0)
-        return cls(groups, n_groups, links, np.searchsorted(ends, text_ends) + 1, np.append(0, stops[:-1]))
-
+        return cls(groups, n_groups, links, np.searchsorted(ends, text_ends) + 1)
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
+    def pairs(self, b_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct linked ids below ``b_size`` on the second side, text by text, and how often each
+        pair occurs in its text; last, how many pairs each text has."""
+        per_text = np.diff(self.link_texts, prepend=0)
+        a_size = int(self.links[0].max()) + 1
+        keys = (np.repeat(np.arange(len(per_text)), per_text) * a_size + self.links[0]) * b_size + self.links[1]
+        keys, times = np.unique(keys, return_counts=True)
+        rest, b = np.divmod(keys, b_size)
+        text, a = np.divmod(rest, a_size)
+        return a, b, times, np.bincount(text, minlength=len(per_text))
 
 
-def _rows(**columns) -> pa.RecordBatch:
-    size = len(next(iter(columns.values())))
-    return pa.record_batch([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type)
-                            for f in _PARSED_ARROW], schema=_PARSED_ARROW)
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
+                                    pa.array(values.astype(np.int32)))
 
 
 def _parse(ranks: Broadcast, model: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    names = [column.split()[0] for column in _PARSED.split(", ")]
+
     def run(batches):
         coder = TokenCoder(ranks.value)
         a_side = Vocabulary(sorted(ranks.value, key=ranks.value.get), "|")
@@ -117,49 +111,19 @@ def _parse(ranks: Broadcast, model: Broadcast) -> Callable[[Iterator[pa.RecordBa
             bytes([int(piece[3:5], 16)]) if pieces.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))], ";")
         row = TaskContext.get().partitionId() << 40
-        known: dict[int, int] = {}  # windows whose links were given, and how often they occurred since
 
-        def again():
-            if known:
-                yield _rows(window=list(known), occurrences=list(known.values()))
-
-        def aligned(rows: np.ndarray, ids: list, a_ids: list[bytes], b_ids: list[list[int]]):
-            a = np.frombuffer(b"".join(a_ids), "<u4")
-            b = np.fromiter(chain.from_iterable(b_ids), np.uint32)
+        def aligned(rows: np.ndarray, ids: list, a_ids: list[bytes], b_ids: list[list[int]]) -> pa.RecordBatch:
+            a = np.frombuffer(b"".join(a_ids), "<u4").astype(np.int64)
+            b = np.fromiter(chain.from_iterable(b_ids), np.int64)
             n_a, n_b = np.array([len(x) // 4 for x in a_ids]), np.array([len(x) for x in b_ids])
             found = Alignment.of(a, b, np.cumsum(n_a), np.cumsum(n_b), a_side, b_side)
-            # A window's key: its links, weighted by their places in it.
-            sizes = np.diff(found.window_starts, append=len(found.links))
-            place = np.arange(len(found.links)) - np.repeat(found.window_starts, sizes)
-            while place.max() >= len(powers[0]):
-                powers[0] = _powers(2 * len(powers[0]))
-            keys = mix(np.add.reduceat(mix(found.links.view(np.uint64)) * powers[0][place], found.window_starts))
-            keys = keys.view(np.int64)
-
-            text_of = np.searchsorted(found.link_texts, found.window_starts, "right")
-            order = np.lexsort((keys, text_of))
-            new = np.append(True, (np.diff(keys[order]) != 0) | (np.diff(text_of[order]) != 0))
-            first = np.flatnonzero(new)
-            per_text = np.bincount(text_of[order[first]], minlength=len(rows))
-            yield _rows(row=rows, doc_id=ids, n_a=n_a, n_b=n_b, n_groups=found.n_groups,
-                        n_links=np.diff(found.link_texts, prepend=0),
-                        groups_sha256=[hashlib.sha256(text.encode()).hexdigest() for text in found.groups],
-                        windows=_lists(keys[order[first]], per_text),
-                        times=_lists(np.diff(first, append=len(order)).astype(np.int32), per_text))
-
-            distinct, where, times = np.unique(keys, return_index=True, return_counts=True)
-            fresh = np.zeros(len(distinct), bool)
-            for i, (key, n) in enumerate(zip(distinct.tolist(), times.tolist())):
-                if key in known:
-                    known[key] += n
-                else:
-                    known[key], fresh[i] = 0, True
-            where, length = where[fresh], sizes[where[fresh]]
-            if len(where):
-                taken = np.repeat(found.window_starts[where] - np.cumsum(length) + length, length) + np.arange(length.sum())
-                yield _rows(window=distinct[fresh], links=_lists(found.links[taken], length), occurrences=times[fresh])
-
-        powers = [_powers(1 << 10)]
+            *columns, sizes = found.pairs(len(b_side.tokens))
+            hashes = [hashlib.sha256(text.encode()).hexdigest() for text in found.groups]
+            return pa.record_batch([
+                pa.array(rows), pa.array(ids, pa.int64()), pa.array(n_a), pa.array(n_b), pa.array(found.n_groups),
+                pa.array(np.diff(found.link_texts, prepend=0)), pa.array(hashes),
+                *(_lists(column, sizes) for column in columns)], names)
+
         for batch in batches:
             for part in text_slices(batch, "text"):
                 texts = [text or "" for text in part.column("text").to_pylist()]
@@ -169,26 +133,19 @@ def _parse(ranks: Broadcast, model: Broadcast) -> Callable[[Iterator[pa.RecordBa
                 kept = [i for i, text in enumerate(texts) if text and b"".join(
                     map(b_side.tokens.__getitem__, b_ids[i])) == b" " + text.encode()]
                 if kept:
-                    yield from aligned(row + np.array(kept), [doc_ids[i] for i in kept],
-                                       [coder.encode(" " + texts[i]) for i in kept], [b_ids[i] for i in kept])
+                    yield aligned(row + np.array(kept), [doc_ids[i] for i in kept],
+                                  [coder.encode(" " + texts[i]) for i in kept], [b_ids[i] for i in kept])
                 rest = sorted(set(range(len(texts))) - set(kept))
                 if rest:
-                    none = np.zeros(len(rest), np.int64)
-                    yield _rows(row=row + np.array(rest), doc_id=[doc_ids[i] for i in rest], n_a=none, n_b=none,
-                                n_groups=none, n_links=none, groups_sha256=[""] * len(rest))
+                    none = pa.array(np.zeros(len(rest), np.int64))
+                    no_pairs = _lists(np.empty(0), np.zeros(len(rest), np.int64))
+                    yield pa.record_batch([
+                        pa.array(row + np.array(rest)), pa.array([doc_ids[i] for i in rest], pa.int64()), *[none] * 4,
+                        pa.array([""] * len(rest)), *[no_pairs] * 3], names)
                 row += len(texts)
-                if len(known) >= REMEMBERED_WINDOWS:
-                    yield from again()
-                    known.clear()
-        yield from again()
     return run
 
 
-def _powers(size: int) -> np.ndarray:
-    factors = np.full(size, 0x9E3779B97F4A7C15, np.uint64)
-    return np.cumprod(factors, dtype=np.uint64)
-
-
 def align_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  tokenizer_dir: str | None = None) -> DataFrame:
     """Token groups and links of every text under a byte-level and a piece vocabulary.
@@ -209,29 +166,23 @@ def align_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     parsed = written(texts.mapInArrow(_parse(ranks, pieces), _PARSED), "aligned")
 
-    windows = written(parsed.filter("window IS NOT NULL").groupBy("window")
-                      .agg(F.sum("occurrences").alias("occurrences"), F.first("links", ignorenulls=True).alias("links")), "windows")
-    linked = windows.select("window", "occurrences", F.explode("links").alias("pair"))
-    pairs = linked.groupBy("pair").agg(F.sum("occurrences").alias("n"))
-    other = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).alias("b")
-    best = pairs.groupBy(other).agg(F.max("n").alias("most"))
-    rated = pairs.withColumn("b", other).join(best, "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
-    values = written(linked.join(rated, "pair").groupBy("window", "occurrences")
-                     .agg(F.sum("n").alias("count_sum"), F.count_if("best").alias("n_best")), "values")
-
-    # Frequent windows are few, whatever the corpus, and rare ones cannot crowd one task.
-    total = values.agg(F.sum("occurrences")).first()[0] or 0
-    is_frequent = F.col("occurrences") >= total * FREQUENT_SHARE
-    used = (parsed.filter("window IS NULL").select("row", F.explode(F.arrays_zip("windows", "times")).alias("used"))
-            .select("row", F.col("used.windows").alias("window"), F.col("used.times").alias("times")))
-    frequent = F.broadcast(values.filter(is_frequent).drop("occurrences"))
-    sums = [F.sum(F.col("times") * F.col(c)).alias(c) for c in ("n_best", "count_sum")]
-    scored = (used.join(frequent, "window").groupBy("row").agg(*sums)
-              .union(used.join(frequent.select("window"), "window", "left_anti")
-                     .join(values.filter(~is_frequent).drop("occurrences"), "window").groupBy("row").agg(*sums))
+    used = parsed.select("row", F.explode(F.arrays_zip("a", "b", "times")).alias("used")).select("row", "used.*")
+    pairs = used.groupBy("a", "b").agg(F.sum("times").alias("n"))
+    best = pairs.groupBy("b").agg(F.max("n").alias("most"))
+    rated = written(pairs.join(best, "b").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best")), "pairs")
+
+    # Frequent pairs are few, whatever the corpus, and rare ones cannot crowd one task.
+    total = rated.agg(F.sum("n")).first()[0] or 0
+    is_frequent = F.col("n") >= total * FREQUENT_SHARE
+    frequent = F.broadcast(rated.filter(is_frequent))
+    sums = [F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
+            F.sum(F.col("times") * F.col("n")).alias("count_sum")]
+    scored = (used.join(frequent, ["a", "b"]).groupBy("row").agg(*sums)
+              .union(used.join(frequent.select("a", "b"), ["a", "b"], "left_anti")
+                     .join(rated.filter(~is_frequent), ["a", "b"]).groupBy("row").agg(*sums))
               .groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum")))
     none = F.lit(0).cast("long")
-    return (parsed.filter("window IS NULL").join(scored, "row", "left")
+    return (parsed.join(scored, "row", "left")
             .select(F.col("doc_id").alias(id_col), "n_a", "n_b", "n_groups", "n_links",
                     F.coalesce("n_best", none).alias("n_best"), F.coalesce("count_sum", none).alias("count_sum"),
                     "groups_sha256"))

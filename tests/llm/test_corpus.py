@@ -116,9 +116,9 @@ def test_added_tokens_keep_their_ids(make_docs):
 def test_words_merge_alone_only_where_the_split_allows(odd_docs):
     with open(__import__("os").environ["TOKENIZER_DIR"] + "/" + packing.VOCABULARY, "rb") as lines:
         import base64
-        words = packing._WordIds({base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)})
+        words = packing.TokenCoder({base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)})
     for text in ("a  b", " a", "a ", "a \n b", "a\n\nb c", "it's 12 o'clock", "x\u00a0 y", "", " "):
-        assert packing._encode(words, text) == words.encode(text)
+        assert words.encode(text) == words._whole(text)
 
 
 def test_contamination_by_window_and_share(spark, make_docs):

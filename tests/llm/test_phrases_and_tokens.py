@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from sedimart.llm import storage, token_alignment
 from sedimart.llm.collocations import collocations
 from sedimart.llm.token_alignment import align_tokens
 from sedimart.llm.vector_packing import Example, ExamplePool, Limits, fill_sequence, pack_examples
@@ -113,6 +114,18 @@ def test_alignment_equals_overlap_of_bytes(texts, byte_coder):
     assert sorted(map(tuple, align_tokens(texts).collect())) == expected
 
 
+def test_alignment_stores_one_row_per_text(texts, monkeypatch):
+    stored = {}
+
+    def written(frame, purpose):
+        stored[purpose] = storage.written(frame, purpose)
+        return stored[purpose]
+
+    monkeypatch.setattr(token_alignment, "written", written)
+    align_tokens(texts)
+    assert stored["aligned"].count() == len(TEXTS)
+
+
 def _mined_by_hand(rows, least, top):
     counts, total = defaultdict(Counter), Counter()
     for lang, text in rows:
