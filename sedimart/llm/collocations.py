@@ -67,7 +67,7 @@ def chunks(text: bytes, longest: int = LONGEST, chunk_words: int = CHUNK_WORDS)
     words = data[keep].tobytes()
     ends = np.flatnonzero(~inside[keep])
     starts = np.concatenate([[0], ends[:-1] + 1])
-    breaks = np.cumsum(kind == _BREAK)[last]
+    breaks = np.searchsorted(np.flatnonzero(kind == _BREAK), last)
     hashes, _ = word_hashes(pa.array([words], pa.large_binary()), _INSIDE)
     new_piece = np.concatenate([[True], breaks[1:] != breaks[:-1]])
     first = np.flatnonzero(new_piece | (hashes % np.uint64(chunk_words) == 0))
@@ -82,7 +82,7 @@ def chunks(text: bytes, longest: int = LONGEST, chunk_words: int = CHUNK_WORDS)
 def _parse(longest: int, chunk_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         for batch in batches:
-            for part in text_slices(batch, "text", COUNTED_BYTES):
+            for part in text_slices(batch, "text"):
                 texts: dict[str, list[bytes]] = {}
                 for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
                     if text:
@@ -118,14 +118,14 @@ class _ChunkPhrases:
         self.batch, self.bits = batch, bits
         self.words, bounds = word_hashes(batch.column("chunk"), _INSIDE)
         lengths = np.diff(bounds)
-        self.rows = np.repeat(np.arange(len(lengths)), lengths)
-        self.begins = np.arange(len(self.words)) - bounds[self.rows]
-        self.left = lengths[self.rows] - self.begins
+        self.rows = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        self.begins = np.arange(len(self.words), dtype=np.int32) - bounds.astype(np.int32)[self.rows]
+        self.left = lengths.astype(np.int32)[self.rows] - self.begins
         self.own = self.begins < batch.column("own").to_numpy()[self.rows]
         self.times = batch.column("n").to_numpy()
         langs = batch.column("lang").dictionary_encode()
         seeds = [zlib.crc32(lang.encode()) for lang in langs.dictionary.to_pylist()]
-        self.seeds = np.array(seeds, np.uint64)[langs.indices.to_numpy()][self.rows]
+        self.seeds = np.array(seeds, np.uint32)[langs.indices.to_numpy()][self.rows]
 
     def hashes(self, size: int) -> np.ndarray:
         found = window_hashes(self.words, size)

@@ -104,13 +104,18 @@ def word_hashes(texts: pa.Array, inside: np.ndarray = SPACED,
     data, offsets, starts, ends = _word_places(texts, inside)
     if not len(starts):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    size = len(data)
     if first:
         ends = np.minimum(ends, starts + first)
-    powers, inverses = _powers(size)
-    sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(_VALUES[data] * powers[:size], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts]), np.searchsorted(starts, offsets)
+    hashes = np.empty(len(starts), np.uint64)
+    # The words of about SLICE_BYTES at a time, as every byte takes 24 here.
+    blocks = np.append(np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1)), len(starts)).tolist()
+    for i, j in zip(blocks, blocks[1:]):
+        begin, end = int(starts[i]), int(ends[j - 1])
+        powers, inverses = _powers(end - begin)
+        sums = np.zeros(end - begin + 1, np.uint64)
+        np.cumsum(_VALUES[data[begin:end]] * powers[:end - begin], out=sums[1:])
+        hashes[i:j] = (sums[ends[i:j] - begin] - sums[starts[i:j] - begin]) * inverses[starts[i:j] - begin]
+    return mix(hashes), np.searchsorted(starts, offsets)
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
