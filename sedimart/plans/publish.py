@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+OPEN_FILES = 100
+
+
 class AmbiguousMerge(ValueError):
     """Several source rows match one target row in an upsert."""
 
@@ -64,16 +67,21 @@ def overwrite_present_partitions(spark: SparkSession, table: str, rows: DataFram
     """Replace exactly the partitions that ``rows`` hold (dynamic partition overwrite).
 
     ``insertInto`` takes the overwrite mode from the session, so it is
-    switched to dynamic for this one write and restored afterwards.
+    switched to dynamic for this one write and restored afterwards. A task keeps
+    the files of up to ``OPEN_FILES`` partitions open, instead of sorting all of
+    its rows by partition in memory.
     """
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
+    settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic",
+                "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         target_cols = [f.name for f in spark.table(table).schema.fields]
         rows.select(target_cols).write.insertInto(table, overwrite=True)
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def append_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sedimart.plans import catalog as C
-from sedimart.plans.publish import AmbiguousMerge, audit_stamp, merge_into, replace_partition
+from sedimart.plans.publish import (AmbiguousMerge, audit_stamp, merge_into, overwrite_present_partitions,
+                                    replace_partition)
 from sedimart.session import new_storage_root
 from sedimart.sources import schemas as S
 
@@ -105,3 +106,21 @@ def test_overwrite_present_partitions_leaves_others(spark):
     overwrite_present_partitions(spark, wh.table(C.ORDERS), rows)
     assert stored(wh) == [("a", "2024-01-01-00-00"), ("c", "2024-02-01-00-00"), ("d", "2024-02-01-00-00")]
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "static"
+
+
+def test_partitions_are_written_without_sorting_by_them(spark):
+    spark.range(1).createOrReplaceTempView("partitions_target")
+    key, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+
+    class Rows:
+        write = property(lambda self: self)
+
+        def select(self, columns):
+            return self
+
+        def insertInto(self, table, overwrite):
+            seen.append(int(spark.conf.get(key)))
+
+    before = spark.conf.get(key)
+    overwrite_present_partitions(spark, "partitions_target", Rows())
+    assert seen[0] > 0 and spark.conf.get(key) == before
