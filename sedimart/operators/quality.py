@@ -63,7 +63,8 @@ def not_null_counts(df: DataFrame, column: str, by: list[str] | None = None) ->
 def unique_counts(df: DataFrame, column: str, by: list[str] | None = None) -> DataFrame:
     """Per group: rows, null rows, rows whose non-null value repeats, success."""
     by = by or []
-    per_value = df.groupBy(*by, column).agg(F.count(F.lit(1)).alias("n"))
+    # Most values occur once. Counted before the shuffle too, a task would hold all of its own in memory.
+    per_value = df.select(*by, column).repartition(*by, column).groupBy(*by, column).agg(F.count(F.lit(1)).alias("n"))
     v = F.col(column)
     agg = per_value.groupBy(*by).agg(
         F.sum("n").alias("n"),

@@ -45,3 +45,12 @@ def test_summary_counts_latest_result_once(spark):
                                      "success boolean, validated_at timestamp")
     got = {(r.dataset): (r.rules, r.failed, r.success, r.unexpected_total) for r in Q.summary(df).collect()}
     assert got == {"orders": (1, 0, True, 0), "customer": (1, 1, False, 1)}
+
+
+def test_distinct_values_are_not_gathered_before_the_shuffle(spark):
+    rows = spark.createDataFrame([("a", "x"), ("a", "x"), ("a", None), ("b", "x")], "run_id string, v string")
+    counts = Q.unique_counts(rows, "v", ["run_id"])
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange hashpartitioning")
+    assert {(r.run_id, r.element_count, r.missing_count, r.unexpected_count) for r in counts.collect()} == {
+        ("a", 3, 1, 2), ("b", 1, 0, 0)}
