@@ -270,6 +270,20 @@ def merge_changes(dim: DataFrame, changes: DataFrame) -> DataFrame:
     return S.bind(kept, S.DIMENSION).unionByName(inserts)
 
 
+def replace_changed(dim: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of :func:`merge_changes`, for ``changes`` that are stored.
+
+    Stored rows whose key has a change row give way to it, and all change rows are
+    appended. Only the changed keys meet the dimension: Spark broadcasts them
+    when they are small, so that the dimension is not shuffled.
+    """
+    replaced = changes.where(~F.col("__insert")).select("customer_sur_id")
+    kept = dim.select(S.names(S.DIMENSION)).join(replaced, "customer_sur_id", "left_anti")
+    # A change to a row without a key finds nothing to replace.
+    found = changes.where(F.col("__insert") | F.col("customer_sur_id").isNotNull())
+    return S.bind(kept, S.DIMENSION).unionByName(S.bind(found, S.DIMENSION))
+
+
 def apply_batch(dim: DataFrame, batch: DataFrame, run_id: str, check: BatchCheck | None = None) -> DataFrame:
     """The dimension after merging one batch, computed where it is used.
 

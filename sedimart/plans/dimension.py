@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sedimart.operators import history as H
-from sedimart.operators.scd2 import BatchCheck, checked, dimension_changes, merge_changes
+from sedimart.operators.scd2 import BatchCheck, checked, dimension_changes, replace_changed
 from sedimart.plans.publish import checked_run_id
 from sedimart.session import remove_folder
 from sedimart.sources import schemas as S
@@ -118,7 +118,8 @@ class SplitDimension:
         """
         changes = changes.persist()
         try:
-            return self._write(merge_changes(self.rows(None, CURRENT), changes),
+            changes.count()  # once stored, Spark knows their size when it plans the joins with the dimension
+            return self._write(replace_changed(self.rows(None, CURRENT), changes),
                                self._delivered_anew(changes.where("__insert")))
         finally:
             changes.unpersist()

@@ -435,6 +435,11 @@ def replay_customer_runs(spark: SparkSession, wh: C.Warehouse, customer_feed: Da
     for run_id in runs:
         check = checks[run_id]
         if check.fit:
-            wh.dimension.commit(wh.dimension.merge(feeds.customer_batch(customer_feed, run_id), run_id, check), run_id)
+            batch = feeds.customer_batch(customer_feed, run_id).persist()
+            try:
+                batch.count()  # read once, and of known size in the joins
+                wh.dimension.commit(wh.dimension.merge(batch, run_id, check), run_id)
+            finally:
+                batch.unpersist()
         log.append((run_id, check.fit, None if check.fit else ",".join(check.reasons())))
     return spark.createDataFrame(log, "run_id string, applied boolean, reason string")

@@ -86,3 +86,22 @@ def test_batch_rejects_reasons(spark):
     got = sorted((str(r.id), r.reason) for r in scd2.batch_rejects(feed).collect())
     assert got == sorted([("1", "repeated_id"), ("1", "repeated_id"), ("None", "null_id"),
                           ("None", "null_updated")])
+
+
+def test_merge_joins_the_stored_rows_with_changed_keys_only(spark):
+    stored = scd2.apply_batch(dimension(spark, []), customers(spark, [(i, "CA", T("2024-01-01 00:00:00")) for i in range(500)]), "r0")
+    batch = customers(spark, [(i, "NY", T("2024-02-01 00:00:00")) for i in range(300)])
+    changes = scd2.dimension_changes(batch, stored, "r1").persist()
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    try:
+        assert changes.count() == 600
+        # Whole change rows are too large to broadcast, their keys are not.
+        size = changes._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        spark.conf.set(limit, str(int(size) // 2))
+        merged = scd2.replace_changed(stored, changes)
+        assert "LeftAnti, BuildRight" in merged._jdf.queryExecution().sparkPlan().toString()
+        assert merged.count() == 800
+    finally:
+        spark.conf.set(limit, before)
+        changes.unpersist()
