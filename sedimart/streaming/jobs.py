@@ -20,6 +20,7 @@ from sedimart.operators import history as H
 from sedimart.operators.fact import sales_mart
 from sedimart.operators.scd2 import check_batch
 from sedimart.plans import catalog as C
+from sedimart.plans.dimension import CURRENT
 from sedimart.plans.publish import replace_partition
 from sedimart.sources import feeds
 from sedimart.sources import schemas as S
@@ -261,5 +262,5 @@ def sales_mart_runs(spark: SparkSession, customer_stream: DataFrame, orders_loca
     for run_id in runs[len(past):]:
         reason = _merge_run(landed, wh, run_id) if run_id in customers else None
         rows = ingested.where(F.col("partition") == run_id).select(S.names(S.ORDER_SOURCE))
-        publish(run_id, sales_mart(rows, wh.read(C.DIM_CUSTOMER)), reason)
+        publish(run_id, sales_mart(rows, wh.dimension.rows(None, CURRENT)), reason)
     return wh.read(C.SALES_MART).select("partition", "deliver_date", "state_id", "num_orders")
