@@ -330,17 +330,18 @@ class SalesMartJob(LayeredJob):
         """The customers' timeline over the runs whose silver suites pass, and all silver results.
 
         A run that fails is not merged, which changes the runs after it, so those
-        are evaluated again without it. That takes a customer with several current
-        versions, as only damaged data has.
+        are evaluated again without it; what was found of earlier ones stands. That
+        takes a customer with several current versions, as only damaged data has.
         """
         store, results = self.wh.dimension, {}
         counts = store.rows().agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("id").isNull()).alias("nulls")).first()
+        pending = merged
         while True:
             customers = self.customer_feed.where(F.col("run_id").isin(merged))
             path = new_storage_root(self.spark, "timeline")
             H.timeline(customers, store.rows(None, CURRENT)).write.parquet(path)
             history = self.spark.read.parquet(path)
-            facts = H.facts_all_runs(self.order_feed.where(F.col("run_id").isin(merged)), H.segments(history))
+            facts = H.facts_all_runs(self.order_feed.where(F.col("run_id").isin(pending)), H.segments(history))
             fact = {r.partition: r for r in Q.evaluate_suite(facts, C.FCT_ORDERS, SUITES[C.FCT_ORDERS], ["partition"])
                     .collect()}
             added = {r.run_id: r.n for r in H.delivered_keys(history).join(
@@ -349,12 +350,15 @@ class SalesMartJob(LayeredJob):
             rows = counts.n
             for run_id in merged:
                 rows += added.get(run_id, 0)
+                if run_id not in pending:
+                    continue
                 results[run_id] = [
                     _result(run_id, "silver", C.DIM_CUSTOMER, Row(
                         element_count=rows, missing_count=counts.nulls, unexpected_count=counts.nulls)),
                     _result(run_id, "silver", C.FCT_ORDERS, fact.get(run_id))]
                 if not all(row[-2] for row in results[run_id]):
                     merged = [r for r in merged if r != run_id]
+                    pending = pending[pending.index(run_id) + 1:]
                     break
             else:
                 return history, results

@@ -3,14 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sedimart.operators import history as H
 from sedimart.operators import quality as Q
 from sedimart.operators.scd2 import BatchRejected
 from sedimart.plans import catalog as C
 from sedimart.plans.layers import MissingInput, SalesMartJob
 from sedimart.session import new_storage_root
 from sedimart.sources import feeds
+from sedimart.sources import schemas as S
 
-from helpers import rows_of
+from helpers import T, dimension, rows_of
 
 
 def _job(spark, d, purpose):
@@ -82,3 +84,24 @@ def test_run_found_in_the_order_feed_only_is_published(spark, tiny):
         except Q.QualityGateFailed:
             expected = f"{layer}_failed"
         assert together[run_id] == expected
+
+
+def test_failed_run_leaves_the_results_of_earlier_runs_as_they_are(spark, monkeypatch):
+    # Made up for the test: customer 1 has two current versions, so its order in run r2 gives two fact rows.
+    at, far = T("2024-01-01 00:00:00"), T("2099-01-01 12:00:00")
+    dim = dimension(spark, [(i, key, "first", "last", "CA", at, at, True, at, far, "r0")
+                            for i, key in ((1, "a"), (1, "b"), (2, "c"))])
+    orders = spark.createDataFrame([(f"order{n}", customer, "item", "name", at, at, f"r{n}", at)
+                                    for n, customer in ((1, 2), (2, 1), (3, 2))], S.ORDER_FEED)
+    wh = C.new_warehouse(spark, new_storage_root(spark, "test-layers-again"), dim_base=dim)
+    job = SalesMartJob(spark, wh, spark.createDataFrame([], S.CUSTOMER_FEED), orders)
+    joined, facts_all_runs = [], H.facts_all_runs
+
+    def recorded(feed, *args):
+        joined.append(feeds.run_ids(feed))
+        return facts_all_runs(feed, *args)
+
+    monkeypatch.setattr(H, "facts_all_runs", recorded)
+    _, results = job._silver_history(["r1", "r2", "r3"])
+    assert {r: all(row[-2] for row in rows) for r, rows in results.items()} == {"r1": True, "r2": False, "r3": True}
+    assert joined == [["r1", "r2", "r3"], ["r3"]]
