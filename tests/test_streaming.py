@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from sedimart import jobs
 from sedimart.operators import history as H
 from sedimart.plans import catalog as C
 from sedimart.session import new_storage_root
@@ -154,3 +155,11 @@ def test_late_rows_count_as_if_they_had_come_in_time(spark, tiny):
         assert rows_of(mart) == rows_of(H.marts_all_runs(orders, held).select(mart.columns))
         assert rows_of(wh.read(C.DIM_CUSTOMER)) == rows_of(H.final_dimension(customers, base))
     assert {r.state_id for r in mart.where(F.col("partition") == first).collect()} == {None}
+
+
+def test_customer_stream_needs_no_orders(spark, tiny, tmp_path):
+    feed, base = feeds.customer_feed(spark, tiny), feeds.dim_customer_base(spark, tiny)
+    feed = feed.where(F.col("run_id") == feeds.run_ids(feed)[0])
+    feed.write.parquet(f"{tmp_path}/customer_feed.parquet")
+    base.write.parquet(f"{tmp_path}/dim_customer_base.parquet")
+    assert rows_of(jobs.streaming_customer_scd2(spark, str(tmp_path))) == rows_of(H.final_dimension(feed, base))
