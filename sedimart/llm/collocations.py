@@ -9,8 +9,10 @@ occurs. Text that is copied a thousand times costs no more than text that occurs
 
 A phrase is frequent only if the phrases inside it are. Phrases are therefore counted
 by length, shortest first, and a longer one is looked at only where both phrases of one
-word less passed. Those are told by their bits in a bitmap of fixed size; a hash that
-two phrases share lets a rare one through, whose exact count then drops it.
+word less passed. Those are told by their bits in a bitmap of fixed size; a bit that
+two phrases share lets a rare one through, whose count then drops it. Phrases are
+counted by hashes of 64 bits. Each count names one chunk that holds the phrase, and
+the text of a frequent phrase is taken from there, once, however often it occurs.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
+from sedimart.llm.hash_filter import hash_filter, passes
 from sedimart.llm.storage import written
 from sedimart.llm.text import mix, text_slices, window_hashes, word_hashes
 
@@ -122,7 +126,7 @@ class _ChunkPhrases:
         self.begins = np.arange(len(self.words), dtype=np.int32) - bounds.astype(np.int32)[self.rows]
         self.left = lengths.astype(np.int32)[self.rows] - self.begins
         self.own = self.begins < batch.column("own").to_numpy()[self.rows]
-        self.times = batch.column("n").to_numpy()
+        self.times, self.places = batch.column("n").to_numpy(), batch.column("place").to_numpy()
         langs = batch.column("lang").dictionary_encode()
         seeds = [zlib.crc32(lang.encode()) for lang in langs.dictionary.to_pylist()]
         self.seeds = np.array(seeds, np.uint32)[langs.indices.to_numpy()][self.rows]
@@ -135,23 +139,28 @@ class _ChunkPhrases:
         place = hashes >> np.uint64(64 - FILTER_BITS)
         return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-    def counted(self, size: int, inner: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct phrases of ``size`` words: their hashes, the place of one, and how often they occur.
+    def counted(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct phrases of ``size`` words: their hashes, the place of a chunk with each, and how often they occur.
 
-        With ``inner`` only those whose phrases of one word less passed, else only
-        those that passed themselves.
+        Only those whose phrases of one word less passed.
         """
         hashes = self.hashes(size)
         valid = (self.own & (self.left >= size))[:len(hashes)]
-        if not inner:
-            valid &= self.passed(hashes)
-        elif size > 1:
+        if size > 1:
             shorter = self.passed(self.hashes(size - 1))
             valid &= shorter[:len(hashes)] & shorter[1:len(hashes) + 1]
-        places = np.flatnonzero(valid)
-        found, where, which = np.unique(hashes[places], return_index=True, return_inverse=True)
-        times = np.bincount(which, self.times[self.rows[places]], len(found)).astype(np.int64)
-        return found, places[where], times
+        rows = self.rows[:len(hashes)][valid]
+        found, where, which = np.unique(hashes[valid], return_index=True, return_inverse=True)
+        return found, self.places[rows[where]], np.bincount(which, self.times[rows], len(found)).astype(np.int64)
+
+    def wanted(self, size: int, wanted: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes and positions of the phrases of ``size`` words whose text is wanted from their chunk."""
+        hashes = self.hashes(size)
+        at = np.flatnonzero((self.own & (self.left >= size))[:len(hashes)] & self.passed(hashes))
+        keys = hashes[at].view(np.int64) ^ self.places[self.rows[at]]
+        hit = passes(keys, wanted)
+        at = at[hit][np.unique(keys[hit], return_index=True)[1]]
+        return hashes[at], at
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], passed: Broadcast | None) -> Iterator[_ChunkPhrases]:
@@ -170,26 +179,28 @@ def _gathered(batches: Iterator[pa.RecordBatch], passed: Broadcast | None) -> It
 def _hash_counts(size: int, passed: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         for phrases in _gathered(batches, passed):
-            found, _, times = phrases.counted(size, inner=True)
-            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(times)], ["hash", "n"])
+            found, places, times = phrases.counted(size)
+            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(places), pa.array(times)],
+                                  ["hash", "place", "n"])
     return run
 
 
-def _text_counts(longest: int, passed: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _texts(longest: int, passed: Broadcast,
+           wanted: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         for phrases in _gathered(batches, passed):
             chunk_words: dict[int, list[str]] = {}
             texts, langs = phrases.batch.column("chunk"), phrases.batch.column("lang")
             for size in range(1, longest + 1):
-                _, places, times = phrases.counted(size, inner=False)
-                rows, found = phrases.rows[places], []
-                for row, begin in zip(rows.tolist(), phrases.begins[places].tolist()):
+                hashes, at = phrases.wanted(size, wanted)
+                rows, found = phrases.rows[at], []
+                for row, begin in zip(rows.tolist(), phrases.begins[at].tolist()):
                     if row not in chunk_words:
                         chunk_words[row] = texts[row].as_py().split(" ")
                     found.append(" ".join(chunk_words[row][begin:begin + size]))
-                yield pa.record_batch([langs.take(pa.array(rows)), pa.array(found, pa.string()),
-                                       pa.array(np.full(len(found), size, np.int32)), pa.array(times)],
-                                      ["lang", "phrase", "words", "n"])
+                yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(phrases.places[rows]),
+                                       langs.take(pa.array(rows)), pa.array(found, pa.string())],
+                                      ["hash", "place", "lang", "phrase"])
     return run
 
 
@@ -207,17 +218,22 @@ def _bitmap(phrases: DataFrame) -> np.ndarray:
 def frequent_phrases(dictionary: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST) -> DataFrame:
     """``lang, phrase, words, n`` of all phrases that occur ``min_count`` times or more, single words included.
 
-    Phrases are first counted by their hashes alone. The texts of those that pass are
-    then counted, which is exact: hashes that phrases share only let more of them pass.
+    ``dictionary`` is a stored :func:`chunk_dictionary` with a ``place``, a different
+    integer for every chunk.
     """
-    context, passed = dictionary.sparkSession.sparkContext, None
+    context, passed, frequent = dictionary.sparkSession.sparkContext, None, []
     bits = np.zeros(1 << FILTER_BITS - 6, "<i8")
     for size in range(1, longest + 1):
-        counts = dictionary.mapInArrow(_hash_counts(size, passed), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-        bits |= _bitmap(counts.filter(F.col("n") >= min_count))
+        counts = (dictionary.mapInArrow(_hash_counts(size, passed), "hash long, place long, n long")
+                  .groupBy("hash").agg(F.min("place").alias("place"), F.sum("n").alias("n")))
+        frequent.append(written(counts.filter(F.col("n") >= min_count).withColumn("words", F.lit(size)), "counts"))
+        bits |= _bitmap(frequent[-1])
         passed = context.broadcast(bits.tobytes())
-    return (dictionary.mapInArrow(_text_counts(longest, passed), "lang string, phrase string, words int, n long")
-            .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count))
+    found = reduce(DataFrame.unionByName, frequent)
+    wanted = hash_filter(found.select(F.col("hash").bitwiseXOR(F.col("place"))))
+    # A few more texts pass the filter; they match no count.
+    texts = dictionary.mapInArrow(_texts(longest, passed, wanted), "hash long, place long, lang string, phrase string")
+    return found.join(texts, ["hash", "place"]).select("lang", "phrase", "words", "n")
 
 
 def _part(first: int | Column, size: Column) -> Column:
@@ -234,7 +250,8 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, lo
     longer frequent phrase is left out. Null and empty texts hold no phrases, and
     repeated rows count each time. Returns ``lang, rank, phrase, a, l, r, n, score``.
     """
-    dictionary = written(chunk_dictionary(docs, text_col, lang_col, longest), "chunks")
+    dictionary = written(chunk_dictionary(docs, text_col, lang_col, longest)
+                         .withColumn("place", F.monotonically_increasing_id()), "chunks")
     phrases = written(frequent_phrases(dictionary, min_count, longest), "frequent")
     totals = dictionary.groupBy("lang").agg(F.sum(F.col("n") * F.col("own")).alias("n"))
     found = (phrases.filter("words > 1")

@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from sedimart.llm import collocations as mining
 from sedimart.llm import storage, token_alignment
 from sedimart.llm.collocations import collocations
 from sedimart.llm.token_alignment import align_tokens
@@ -149,3 +150,15 @@ def _mined_by_hand(rows, least, top):
 def test_phrases_equal_counting_them_all(texts, least):
     expected = sorted(_mined_by_hand([("en" if i % 5 else None, t) for i, t in enumerate(TEXTS)], least, 30))
     assert expected and sorted(map(tuple, collocations(texts, least, 30).collect())) == expected
+
+
+def test_text_of_a_frequent_phrase_is_taken_once(spark, monkeypatch):
+    # Made up for the test: chunks that all hold the same few phrases, counted in many batches.
+    monkeypatch.setattr(mining, "_texts", lambda *args, make=mining._texts: made.append(make(*args)) or made[-1])
+    made = []
+    chunks = spark.createDataFrame([("en", f"a b c w{i}", 4, 1, i) for i in range(400)],
+                                   "lang string, chunk string, own int, n long, place long").repartition(20).localCheckpoint()
+    found = mining.frequent_phrases(chunks, 100)
+    assert sorted(map(tuple, found.collect())) == sorted(
+        ("en", phrase, phrase.count(" ") + 1, 400) for phrase in ("a", "b", "c", "a b", "b c", "a b c"))
+    assert chunks.mapInArrow(made[0], "hash long, place long, lang string, phrase string").count() < 2 * 6
